@@ -1,0 +1,8 @@
+"""Independent SQL statements of what the jobs return, for cross-checking in DuckDB."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to DuckDB SQL over the raw tables registered under their own names."""
+    return {}
