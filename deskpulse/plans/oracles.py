@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from deskpulse.plans.oracle_sql import ORACLES
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw tables registered under their own names."""
-    return {}
+    return dict(ORACLES)
