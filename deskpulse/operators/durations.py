@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.operators.business_time import slot_arrays, with_business_minutes
+from deskpulse.operators.business_time import with_business_minutes
 from deskpulse.operators.timelines import (first_reply_at, schedule_as_of, schedule_segments,
                                            schedule_timeline, solve_milestones,
                                            status_schedule_intervals, status_timeline)
@@ -70,7 +70,7 @@ def single_schedule_duration(t: HelpDeskTables, metric: str) -> DataFrame:
     sched = schedule_as_of(t.ticket_schedule, stops, stop_col).select("ticket_id", "schedule_id")
     with_sched = base.join(sched, "ticket_id", "left")
     out = with_business_minutes(with_sched, "created_at", "calendar", "schedule_id",
-                                slot_arrays(t.schedule), "business")
+                                t.slot_arrays, "business")
     return out.select("ticket_id",
                       F.col("calendar").alias(f"{metric}_in_calendar_minutes"),
                       F.col("business").alias(f"{metric}_in_business_minutes"))
@@ -84,7 +84,7 @@ def multi_schedule_duration(t: HelpDeskTables, metric: str) -> DataFrame:
     stops, stop_col = _stops(t, metric)
     segments = schedule_segments(schedule_timeline(t.ticket_schedule), stops, stop_col)
     measured = with_business_minutes(segments, "start_time", "calendar_minutes", "schedule_id",
-                                     slot_arrays(t.schedule), "business")
+                                     t.slot_arrays, "business")
     totals = measured.groupBy("ticket_id").agg(
         F.sum("calendar_minutes").cast("long").alias(f"{metric}_in_calendar_minutes"),
         F.sum("business").cast("long").alias(f"{metric}_in_business_minutes"))
@@ -151,7 +151,7 @@ def wait_times_single(t: HelpDeskTables, as_of: str) -> DataFrame:
     pieces = (timeline.withColumn("calendar", minutes_between("start_time", "end_time"))
               .join(sched, "ticket_id", "left"))
     measured = with_business_minutes(pieces, "start_time", "calendar", "schedule_id",
-                                     slot_arrays(t.schedule), "business")
+                                     t.slot_arrays, "business")
     sums = measured.groupBy("ticket_id").agg(*_wait_sums(measured))
     return _tickets(t).select("ticket_id").join(sums, "ticket_id", "left").select(*_wait_columns())
 
@@ -165,6 +165,6 @@ def wait_times_multi(t: HelpDeskTables, as_of: str) -> DataFrame:
                                        schedule_timeline(t.ticket_schedule))
     pieces = pieces.withColumn("calendar", minutes_between("piece_start", "piece_end"))
     measured = with_business_minutes(pieces, "piece_start", "calendar", "schedule_id",
-                                     slot_arrays(t.schedule), "business")
+                                     t.slot_arrays, "business")
     sums = measured.groupBy("ticket_id").agg(*_wait_sums(measured))
     return sums.select(*_wait_columns())

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.materialize import materialize
 from deskpulse.functions.ordered import with_neighbours
 from deskpulse.functions.timecalc import (add_minutes, earlier_of_open, sunday_week_start,
                                           truncate_to_minute, truncated_minutes_between)
@@ -108,24 +109,22 @@ def sla_target_point_in_time(t: HelpDeskTables) -> DataFrame:
                       (~F.col("target").eqNullSafe(F.col("current_target"))).alias("changed"))
 
 
-def sla_pauses(t: HelpDeskTables, instances: DataFrame) -> DataFrame:
-    """Pause sessions of the pausable metrics from runs of paused statuses.
+def pause_sessions(history: DataFrame) -> DataFrame:
+    """Pause sessions of both pausable metrics for every ticket with status changes.
 
     ``requester_wait_time`` pauses in 'pending'; ``agent_work_time`` in
     'pending', 'hold', and in a 'solved' that precedes the ticket's latest
     status other than solved or closed.  A session runs from its first paused
     change to the next unpaused one (NULL while still paused).
     """
-    changes = field_changes(t.history, "status").select("ticket_id", "value", "updated")
+    changes = field_changes(history, "status").select("ticket_id", "value", "updated")
     last_active = (changes.where(F.col("value").isNotNull() & ~F.col("value").isin(SOLVED, "closed"))
                    .groupBy("ticket_id").agg(F.max("updated").alias("__last_active")))
-    wanted = (instances.where(F.col("metric").isin(*PAUSABLE_METRICS))
-              .select("ticket_id", "metric").distinct())
     v = F.col("value")
     agent_paused = (v.isin("pending", "hold")
                     | ((v == F.lit(SOLVED)) & (F.col("updated") < F.col("__last_active"))))
     per_metric = (changes.join(last_active, "ticket_id", "left")
-                  .join(wanted, "ticket_id")
+                  .withColumn("metric", F.explode(F.array(*[F.lit(m) for m in PAUSABLE_METRICS])))
                   .withColumn("paused", F.coalesce(
                       F.when(F.col("metric") == "requester_wait_time", v == F.lit("pending"))
                       .otherwise(agent_paused), F.lit(False)))
@@ -139,6 +138,13 @@ def sla_pauses(t: HelpDeskTables, instances: DataFrame) -> DataFrame:
         *keys, F.col("updated").alias("pause_time"), F.col("next_updated").alias("resume_time"))
 
 
+def sla_pauses(t: HelpDeskTables, instances: DataFrame) -> DataFrame:
+    """Pause sessions of the (ticket, metric) pairs that have a pausable SLA instance."""
+    wanted = (instances.where(F.col("metric").isin(*PAUSABLE_METRICS))
+              .select("ticket_id", "metric").distinct())
+    return pause_sessions(t.history).join(wanted, ["ticket_id", "metric"], "left_semi")
+
+
 def sla_total_paused(pauses: DataFrame, as_of: str) -> DataFrame:
     """Whole paused minutes (truncated) per ticket and metric; open sessions end at ``as_of``."""
     cutoff = F.to_timestamp(F.lit(as_of))
@@ -228,8 +234,8 @@ def business_breach_times(ledger: DataFrame) -> DataFrame:
 def sla_response_time_targets(t: HelpDeskTables, as_of: str,
                               instances: DataFrame | None = None) -> DataFrame:
     """The deadline of every SLA instance, in business or calendar time."""
-    inst = instances if instances is not None else sla_metric_by_ticket(t)
-    pauses = sla_pauses(t, inst)
+    inst = materialize(instances if instances is not None else sla_metric_by_ticket(t))
+    pauses = materialize(sla_pauses(t, inst))
     paused = sla_total_paused(pauses, as_of)
     horizon = sla_horizon(inst, t, paused)
     ledger = sla_time_left(t, inst, horizon, pauses)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from deskpulse.functions.broadcast import bounded_broadcast
+from deskpulse.functions.business import schedule_slot_arrays
 from deskpulse.session import prepare_session
 from deskpulse.sources.schemas import SCHEMAS
 
@@ -177,6 +178,11 @@ class HelpDeskTables:
     def policy_history_dim(self) -> DataFrame:
         return bounded_broadcast(self.sla_policy_metric_history)
 
+    @cached_property
+    def slot_arrays(self) -> DataFrame:
+        """Each schedule's weekly slots as one array, for the closed-form business minutes."""
+        return bounded_broadcast(schedule_slot_arrays(self.schedule))
+
 
 def load_tables(spark: SparkSession, location: str, names: dict[str, str] | None = None) -> HelpDeskTables:
     """Bind the help-desk tables stored under ``location`` (a folder or a namespace)."""
