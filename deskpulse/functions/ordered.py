@@ -73,3 +73,55 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         f"{prefix}exists": F.when(at_edge, outer.isNotNull()).otherwise(F.lit(True)),
     })
     return result.drop(_CHUNK, _EDGE, _OUTER)
+
+
+def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+              forward: bool = True, out: str | None = None,
+              chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Fill NULLs of ``value`` from the nearest non-NULL row of the same key.
+
+    Forward: the last non-NULL value at or before each row.  Backward: the
+    first non-NULL value at or after each row.  Chunked like
+    ``with_neighbours``, so a hot key does not land in one task.  To tell a
+    cleared value from a row that carries none, wrap the value in a struct.
+    """
+    keys, order = list(keys), list(order)
+    out = out or f"filled_{value}"
+    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
+    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    if forward:
+        inner = F.last(value, ignorenulls=True).over(inner_w.rowsBetween(Window.unboundedPreceding, 0))
+        edge = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__v"))))
+        carry_frame = (Window.unboundedPreceding, -1)
+        pick = F.last
+    else:
+        inner = F.first(value, ignorenulls=True).over(inner_w.rowsBetween(0, Window.unboundedFollowing))
+        edge = F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__v"))))
+        carry_frame = (1, Window.unboundedFollowing)
+        pick = F.first
+    filled = chunked.withColumn("__inner", inner)
+    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(*carry_frame)
+    summary = (chunked.groupBy(*keys, _CHUNK).agg(edge.alias("__edge"))
+               .select(*keys, _CHUNK, pick(F.col("__edge.__v"), ignorenulls=True).over(outer_w).alias(_OUTER)))
+    joined = filled.join(summary, on=[*keys, _CHUNK], how="left")
+    return (joined.withColumn(out, F.coalesce(F.col("__inner"), F.col(_OUTER)))
+            .drop(_CHUNK, "__inner", _OUTER))
+
+
+def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "seq",
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order``, chunked so a hot key spreads over tasks.
+
+    Rows within a chunk are numbered by a window; each chunk's offset is the
+    row count of the key's earlier chunks, from a per-chunk summary.
+    """
+    keys, order = list(keys), list(order)
+    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
+    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    numbered = chunked.withColumn("__rn", F.row_number().over(inner_w))
+    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("__n"))
+               .select(*keys, _CHUNK, F.coalesce(F.sum("__n").over(outer_w), F.lit(0)).alias(_OUTER)))
+    joined = numbered.join(offsets, on=[*keys, _CHUNK], how="left")
+    return (joined.withColumn(out, (F.col(_OUTER) + F.col("__rn")).cast("long"))
+            .drop(_CHUNK, "__rn", _OUTER))

@@ -9,13 +9,15 @@ Nothing here collects data to the driver; every result is a lazy plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.operators import business_time as BT
 from deskpulse.operators import durations as D
 from deskpulse.operators import sla as S
+from deskpulse.operators import reports as R
 from deskpulse.operators import timelines as TL
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
-from deskpulse.plans.ticket_metrics import ticket_metrics
+from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, ticket_metrics
 from deskpulse.session import evaluation_time
 from deskpulse.sources.tables import load_tables
 
@@ -260,3 +262,134 @@ def sla_attainment_by_policy_month(spark: SparkSession, location: str, as_of: st
     """Share of reply-time SLA instances met, per policy, metric and start month."""
     return S.sla_attainment_by_policy_month(
         S.sla_instance_outcomes(_t(spark, location), evaluation_time(spark, as_of)))
+
+
+# Reports ---------------------------------------------------------------------------
+
+#: Default day range of the daily backlog and default instant of the state snapshot.
+DEFAULT_FIRST_DAY = "2024-01-01"
+DEFAULT_LAST_DAY = "2025-01-31"
+DEFAULT_STATE_AT = "2024-07-01 00:00:00"
+
+
+def status_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """How often tickets move from each status to each other status."""
+    return R.status_transition_matrix(_t(spark, location))
+
+
+def group_handoff_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of ticket transfers between support groups."""
+    return R.group_handoff_matrix(_t(spark, location))
+
+
+def status_time_by_group(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Calendar time spent in each status while owned by each group."""
+    return R.status_time_by_group(_t(spark, location), evaluation_time(spark, as_of))
+
+
+def solve_reopen_cycles(spark: SparkSession, location: str) -> DataFrame:
+    """Each run of a ticket being solved, and whether it ended in a reopen."""
+    return R.solve_reopen_cycles(_t(spark, location))
+
+
+def first_contact_resolution(spark: SparkSession, location: str) -> DataFrame:
+    """Solved tickets resolved with at most one public staff reply and no reopen."""
+    return R.first_contact_resolution(_t(spark, location))
+
+
+def comment_response_intervals(spark: SparkSession, location: str) -> DataFrame:
+    """For every requester comment, how long until staff next replied publicly."""
+    return R.comment_response_intervals(_t(spark, location))
+
+
+def comment_wait_business_minutes(spark: SparkSession, location: str) -> DataFrame:
+    """Business minutes each requester waited for the next public staff reply."""
+    return R.comment_wait_business_minutes(_t(spark, location))
+
+
+def agent_daily_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Per staff member and UTC day: changes, solves, public replies and private notes."""
+    return R.agent_daily_activity(_t(spark, location))
+
+
+def agent_activity_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Work sessions of each staff member, split by gaps over 30 minutes."""
+    return R.agent_activity_sessions(_t(spark, location))
+
+
+def comment_volume_by_hour_of_week(spark: SparkSession, location: str) -> DataFrame:
+    """Comment volume by UTC weekday and hour, by kind of author."""
+    return R.comment_volume_by_hour_of_week(_t(spark, location))
+
+
+def top_agents_by_replies_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Top ten staff members by public replies in each month."""
+    return R.top_agents_by_replies_monthly(_t(spark, location))
+
+
+def priority_escalations(spark: SparkSession, location: str) -> DataFrame:
+    """Priority rises and falls per ticket, and its highest priority."""
+    return R.priority_escalations(_t(spark, location))
+
+
+def daily_status_backlog(spark: SparkSession, location: str, first_day: str = DEFAULT_FIRST_DAY,
+                         last_day: str = DEFAULT_LAST_DAY, as_of: str | None = None) -> DataFrame:
+    """Tickets in each status at the end of each UTC day."""
+    return R.daily_status_backlog(_t(spark, location), first_day, last_day, evaluation_time(spark, as_of))
+
+
+def open_ticket_aging(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Unsolved tickets with their current status and age bucket."""
+    return R.open_ticket_aging(_t(spark, location), evaluation_time(spark, as_of))
+
+
+def ticket_state_as_of(spark: SparkSession, location: str, at: str = DEFAULT_STATE_AT) -> DataFrame:
+    """Each ticket's status, priority, assignee and group as they stood at an instant."""
+    return R.ticket_state_as_of(_t(spark, location), at)
+
+
+def ticket_lifecycle_log(spark: SparkSession, location: str) -> DataFrame:
+    """One ordered event log per ticket across changes, comments, schedules and SLA events."""
+    return R.ticket_lifecycle_log(_t(spark, location))
+
+
+def monthly_ticket_kpis(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Monthly volume, solves, median reply and resolution minutes, and reopen share."""
+    t = _t(spark, location)
+    return R.monthly_ticket_kpis(ticket_metrics(t, "single", evaluation_time(spark, as_of)), t.ticket)
+
+
+def ticket_metrics_by_group_month(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """The wide metrics rolled up by current group and creation month."""
+    t = _t(spark, location)
+    return R.ticket_metrics_by_group_month(ticket_metrics(t, "multi", evaluation_time(spark, as_of)), t.ticket)
+
+
+def ticket_metrics_mode_diff(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Where the single- and multi-schedule duration metrics disagree."""
+    t = _t(spark, location)
+    when = evaluation_time(spark, as_of)
+    return R.ticket_metrics_mode_diff(ticket_metrics(t, "single", when), ticket_metrics(t, "multi", when),
+                                      DURATION_COLUMNS)
+
+
+def approx_distinct_requesters_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets and approximate distinct requesters per creation month."""
+    return R.approx_distinct_requesters_monthly(_t(spark, location).ticket)
+
+
+def approx_reply_time_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median, p90 and p99 of first-reply minutes per current ticket priority."""
+    t = _t(spark, location)
+    values = D.reply_time_single(t).join(t.ticket.select(F.col("id").alias("ticket_id"), "priority"), "ticket_id")
+    return R.approx_quantiles(values, "priority", "reply_time_in_calendar_minutes", "answered",
+                              {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def approx_resolution_time_quantiles_by_group(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and p90 of full-resolution business minutes per current group."""
+    t = _t(spark, location)
+    values = D.full_resolution_time_multi(t).join(t.ticket.select(F.col("id").alias("ticket_id"), "group_id"),
+                                                  "ticket_id")
+    return R.approx_quantiles(values, "group_id", "full_resolution_time_in_business_minutes", "solved",
+                              {"p50": 0.5, "p90": 0.9})

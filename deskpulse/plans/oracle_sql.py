@@ -408,32 +408,40 @@ activity AS (
 TICKET_ACTIVITY_METRICS_SQL = _with(CLEAN_HISTORY, COMMENTS_ONCE, STAFF, ACTIVITY) + "SELECT * FROM activity"
 
 
-def _wide(mode: str) -> str:
+def _wide_ctes(mode: str, name: str) -> list[str]:
+    """CTEs ending in ``name``: the 24-column wide table of ``mode``."""
+    m = "s" if mode == "single" else "m"
     if mode == "single":
-        parts = [_single("reply_time", *_REPLY_STOP, prefix="r"),
-                 _single("first_resolution_time", *_FIRST_STOP, prefix="f1"),
-                 _single("full_resolution_time", *_FULL_STOP, prefix="f2"),
-                 _wait_single("w")]
+        parts = [_single("reply_time", *_REPLY_STOP, prefix=f"r{m}"),
+                 _single("first_resolution_time", *_FIRST_STOP, prefix=f"f1{m}"),
+                 _single("full_resolution_time", *_FULL_STOP, prefix=f"f2{m}"),
+                 _wait_single(f"w{m}")]
     else:
-        parts = [_multi("reply_time", *_REPLY_STOP, all_tickets=True, prefix="r"),
-                 _multi("first_resolution_time", *_FIRST_STOP, all_tickets=False, prefix="f1"),
-                 _multi("full_resolution_time", *_FULL_STOP, all_tickets=False, prefix="f2"),
-                 _wait_multi("w")]
+        parts = [_multi("reply_time", *_REPLY_STOP, all_tickets=True, prefix=f"r{m}"),
+                 _multi("first_resolution_time", *_FIRST_STOP, all_tickets=False, prefix=f"f1{m}"),
+                 _multi("full_resolution_time", *_FULL_STOP, all_tickets=False, prefix=f"f2{m}"),
+                 _wait_multi(f"w{m}")]
     ctes = [ACTIVITY]
     for c, _ in parts:
         ctes.extend(c)
-    cols = ", ".join(f"{m}_in_{k}_minutes" for m in ("reply_time", "first_resolution_time",
+    cols = ", ".join(f"{x}_in_{k}_minutes" for x in ("reply_time", "first_resolution_time",
                                                        "full_resolution_time", "agent_wait_time",
                                                        "requester_wait_time", "on_hold_time")
                      for k in ("calendar", "business"))
-    final = f"""
-SELECT a.*, {cols}
-FROM activity a
-LEFT JOIN r_result USING (ticket_id)
-LEFT JOIN f1_result USING (ticket_id)
-LEFT JOIN f2_result USING (ticket_id)
-LEFT JOIN w_result USING (ticket_id)"""
-    return _with(*_dedupe(_BASE + ctes)) + final
+    ctes.append(f"""
+{name} AS (
+  SELECT a.*, {cols}
+  FROM activity a
+  LEFT JOIN r{m}_result USING (ticket_id)
+  LEFT JOIN f1{m}_result USING (ticket_id)
+  LEFT JOIN f2{m}_result USING (ticket_id)
+  LEFT JOIN w{m}_result USING (ticket_id)
+)""")
+    return ctes
+
+
+def _wide(mode: str) -> str:
+    return _with(*_dedupe(_BASE + _wide_ctes(mode, "wide"))) + "SELECT * FROM wide"
 
 
 TICKET_METRICS_SINGLE_SQL = _wide("single")
@@ -614,3 +622,288 @@ ORACLES: dict[str, str] = {
     "sla_horizon": SLA_HORIZON_SQL,
     "sla_target_point_in_time": SLA_TARGET_POINT_IN_TIME_SQL,
 }
+
+# Reports -------------------------------------------------------------------------------------
+
+STATUS_TRANSITION_MATRIX_SQL = _with(STATUS_TL) + """
+SELECT prev_status, status, count(*) AS transitions, count(DISTINCT ticket_id) AS tickets
+FROM (SELECT ticket_id, value AS status,
+             lag(value) OVER (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST) AS prev_status
+      FROM status_changes) tr
+GROUP BY prev_status, status"""
+
+_INT = "CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+GROUP_HANDOFF_MATRIX_SQL = f"""
+WITH gc AS (SELECT DISTINCT ticket_id, value, updated FROM ticket_field_history WHERE field_name = 'group_id'),
+pr AS (
+  SELECT ticket_id, value, lag(value) OVER (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST) AS prev
+  FROM gc
+),
+v AS (SELECT ticket_id, {_INT.format(x='prev')} AS from_group, {_INT.format(x='value')} AS to_group FROM pr)
+SELECT from_group, to_group, count(*) AS handoffs, count(DISTINCT ticket_id) AS tickets
+FROM v WHERE from_group IS NOT NULL AND to_group IS NOT NULL AND from_group <> to_group
+GROUP BY from_group, to_group"""
+
+STATUS_TIME_BY_GROUP_SQL = _with(STATUS_TL, f"""
+gc AS (SELECT DISTINCT ticket_id, value, updated FROM ticket_field_history WHERE field_name = 'group_id'),
+group_tl AS (
+  SELECT ticket_id, {_INT.format(x='value')} AS group_id, updated AS start_time,
+         coalesce(lead(updated) OVER (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST), {AS_OF}) AS end_time
+  FROM gc
+),
+ov AS (
+  SELECT s.ticket_id, g.group_id, s.status,
+         epoch_us(least(s.end_time, g.end_time)) - epoch_us(greatest(s.start_time, g.start_time)) AS us
+  FROM status_tl s JOIN group_tl g
+    ON g.ticket_id = s.ticket_id AND s.start_time < g.end_time AND g.start_time < s.end_time
+)""") + """
+SELECT group_id, status, sum(us) / 60000000.0 AS minutes, count(DISTINCT ticket_id) AS tickets
+FROM ov WHERE us > 0 GROUP BY group_id, status"""
+
+SOLVE_REOPEN_CYCLES_SQL = _with(STATUS_TL, """
+o AS (
+  SELECT ticket_id, value, updated,
+         row_number() OVER w AS rn, lead(value) OVER w AS nxt, lead(updated) OVER w AS nxt_at
+  FROM status_changes
+  WINDOW w AS (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST)
+),
+s AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST) AS grp
+  FROM o WHERE value = 'solved'
+),
+runs AS (SELECT ticket_id, grp, min(updated) AS solved_at, max(rn) AS last_rn FROM s GROUP BY ticket_id, grp)""") + """
+SELECT r.ticket_id, row_number() OVER (PARTITION BY r.ticket_id ORDER BY r.solved_at) AS cycle_number,
+       r.solved_at, o.nxt AS next_status, o.nxt_at AS next_at, coalesce(o.nxt = 'open', false) AS reopened
+FROM runs r JOIN o ON o.ticket_id = r.ticket_id AND o.rn = r.last_rn"""
+
+REPLIES = """
+replies AS (
+  SELECT c.id, c.ticket_id, c.user_id, c.created
+  FROM comments_once c JOIN staff s ON s.id = c.user_id WHERE c.public
+)"""
+
+FIRST_CONTACT_RESOLUTION_SQL = _with(CLEAN_HISTORY, COMMENTS_ONCE, STAFF, ACTIVITY, SOLVES, REPLIES) + """
+SELECT t.id AS ticket_id, s.first_solved_at, coalesce(r.n, 0) AS public_replies, coalesce(ro.n, 0) AS reopens,
+       coalesce(r.n, 0) <= 1 AND coalesce(ro.n, 0) = 0 AS one_touch
+FROM ticket t JOIN solves s ON s.ticket_id = t.id
+LEFT JOIN (SELECT p.ticket_id, count(*) AS n FROM replies p JOIN solves s2 ON s2.ticket_id = p.ticket_id
+           WHERE p.created <= s2.first_solved_at GROUP BY p.ticket_id) r ON r.ticket_id = t.id
+LEFT JOIN reopens ro ON ro.ticket_id = t.id"""
+
+RESPONSES = f"""
+responses AS (
+  SELECT c.id AS comment_id, c.ticket_id, c.created,
+         (SELECT min(p.created) FROM replies p WHERE p.ticket_id = c.ticket_id AND p.created > c.created) AS replied_at
+  FROM comments_once c JOIN ticket t ON t.id = c.ticket_id
+  WHERE c.user_id = t.requester_id
+)"""
+
+COMMENT_RESPONSE_INTERVALS_SQL = _with(COMMENTS_ONCE, STAFF, REPLIES, RESPONSES) + f"""
+SELECT comment_id, ticket_id, created, replied_at,
+       CASE WHEN replied_at IS NOT NULL THEN {_mins('created', 'replied_at')} END AS wait_minutes
+FROM responses"""
+
+COMMENT_WAIT_BUSINESS_MINUTES_SQL = _with(COMMENTS_ONCE, STAFF, REPLIES, RESPONSES, ASSIGNMENTS, f"""
+first_sched AS (
+  SELECT ticket_id, schedule_id FROM assignments
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY created_at, schedule_id) = 1
+),
+waits AS (
+  SELECT r.comment_id, r.ticket_id, f.schedule_id, {_mins('r.created', 'r.replied_at')} AS wait_minutes,
+         r.created AS bm_start, {_mins('r.created', 'r.replied_at')} AS bm_len
+  FROM responses r LEFT JOIN first_sched f ON f.ticket_id = r.ticket_id
+  WHERE r.replied_at IS NOT NULL
+)""", _business("waits", ["comment_id"])) + """
+SELECT w.comment_id, w.ticket_id, w.schedule_id, w.wait_minutes, CAST(b.business AS BIGINT) AS business_minutes
+FROM waits w LEFT JOIN waits_b b ON b.comment_id = w.comment_id"""
+
+AGENT_DAILY_ACTIVITY_SQL = _with(CLEAN_HISTORY, COMMENTS_ONCE, STAFF) + """
+SELECT user_id, day, sum(c) AS changes, sum(s) AS status_changes, sum(v) AS solves,
+       sum(pub) AS public_replies, sum(priv) AS private_notes
+FROM (
+  SELECT h.user_id, CAST(h.updated AS DATE) AS day, 1 AS c,
+         CASE WHEN h.field_name = 'status' THEN 1 ELSE 0 END AS s,
+         CASE WHEN h.field_name = 'status' AND h.value = 'solved' THEN 1 ELSE 0 END AS v, 0 AS pub, 0 AS priv
+  FROM clean_history h WHERE h.user_id IN (SELECT id FROM staff)
+  UNION ALL
+  SELECT c.user_id, CAST(c.created AS DATE), 0, 0, 0,
+         CASE WHEN c.public THEN 1 ELSE 0 END, CASE WHEN NOT c.public THEN 1 ELSE 0 END
+  FROM comments_once c WHERE c.user_id IN (SELECT id FROM staff)
+) x
+GROUP BY user_id, day"""
+
+AGENT_ACTIVITY_SESSIONS_SQL = _with(CLEAN_HISTORY, COMMENTS_ONCE, STAFF, """
+ev AS (
+  SELECT h.user_id, h.ticket_id, h.updated AS ev_at FROM clean_history h JOIN staff s ON s.id = h.user_id
+  UNION ALL
+  SELECT c.user_id, c.ticket_id, c.created FROM comments_once c JOIN staff s ON s.id = c.user_id
+),
+g AS (
+  SELECT *, lag(ev_at) OVER (PARTITION BY user_id ORDER BY ev_at) AS prev_at FROM ev
+),
+f AS (
+  SELECT *, CASE WHEN prev_at IS NULL OR epoch_us(ev_at) - epoch_us(prev_at) > 1800000000 THEN 1 ELSE 0 END AS st FROM g
+),
+s AS (
+  SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ev_at, st DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f
+)""") + """
+SELECT user_id, min(ev_at) AS session_start, max(ev_at) AS session_end, count(*) AS events,
+       count(DISTINCT ticket_id) AS tickets
+FROM s GROUP BY user_id, sid"""
+
+COMMENT_VOLUME_BY_HOUR_OF_WEEK_SQL = _with(COMMENTS_ONCE, STAFF) + """
+SELECT CAST(dayofweek(c.created) + 1 AS INTEGER) AS weekday, CAST(hour(c.created) AS INTEGER) AS hour,
+       CASE WHEN c.user_id IN (SELECT id FROM staff) THEN 'staff'
+            WHEN c.user_id = t.requester_id THEN 'requester' ELSE 'other' END AS author_kind,
+       count(*) AS comments, count(DISTINCT c.ticket_id) AS tickets
+FROM comments_once c LEFT JOIN ticket t ON t.id = c.ticket_id
+GROUP BY ALL"""
+
+TOP_AGENTS_BY_REPLIES_MONTHLY_SQL = _with(COMMENTS_ONCE, STAFF, REPLIES) + """
+SELECT month, CAST(rnk AS INTEGER) AS rank, user_id, replies, tickets FROM (
+  SELECT month, user_id, replies, tickets,
+         row_number() OVER (PARTITION BY month ORDER BY replies DESC, user_id) AS rnk
+  FROM (SELECT CAST(date_trunc('month', created) AS DATE) AS month, user_id, count(*) AS replies,
+               count(DISTINCT ticket_id) AS tickets
+        FROM replies GROUP BY ALL) m
+) r WHERE rnk <= 10"""
+
+PRIORITY_ESCALATIONS_SQL = """
+WITH pc AS (SELECT DISTINCT ticket_id, value, updated FROM ticket_field_history WHERE field_name = 'priority'),
+r AS (
+  SELECT ticket_id, value,
+         CASE value WHEN 'low' THEN 1 WHEN 'normal' THEN 2 WHEN 'high' THEN 3 WHEN 'urgent' THEN 4 END AS rk,
+         lag(value) OVER (PARTITION BY ticket_id ORDER BY updated, value NULLS FIRST) AS prev
+  FROM pc
+),
+q AS (
+  SELECT *, CASE prev WHEN 'low' THEN 1 WHEN 'normal' THEN 2 WHEN 'high' THEN 3 WHEN 'urgent' THEN 4 END AS prk FROM r
+)
+SELECT ticket_id, count(CASE WHEN rk > prk THEN 1 END) AS escalations,
+       count(CASE WHEN rk < prk THEN 1 END) AS de_escalations, arg_max(value, rk) AS max_priority
+FROM q GROUP BY ticket_id"""
+
+DAILY_STATUS_BACKLOG_SQL = _with(STATUS_TL, """
+days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-31', INTERVAL 1 DAY) g(d)
+)""") + """
+SELECT d.day, s.status, count(DISTINCT s.ticket_id) AS tickets
+FROM days d JOIN status_tl s
+  ON s.start_time < CAST(d.day + 1 AS TIMESTAMPTZ) AND s.end_time >= CAST(d.day + 1 AS TIMESTAMPTZ)
+GROUP BY d.day, s.status"""
+
+OPEN_TICKET_AGING_SQL = _with(STATUS_TL) + f"""
+SELECT t.id AS ticket_id, l.value AS status, {_mins('t.created_at', AS_OF)} AS age_minutes,
+       CASE WHEN {_mins('t.created_at', AS_OF)} < 1440 THEN 'under_1d'
+            WHEN {_mins('t.created_at', AS_OF)} < 10080 THEN 'under_7d'
+            WHEN {_mins('t.created_at', AS_OF)} < 43200 THEN 'under_30d' ELSE 'older' END AS bucket
+FROM ticket t JOIN (
+  SELECT ticket_id, value FROM status_changes
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated DESC, value DESC NULLS LAST) = 1
+) l ON l.ticket_id = t.id
+WHERE l.value NOT IN ('solved', 'closed')"""
+
+_AT = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+
+TICKET_STATE_AS_OF_SQL = f"""
+WITH last AS (
+  SELECT ticket_id, field_name, value FROM (SELECT DISTINCT ticket_id, field_name, value, updated
+                                            FROM ticket_field_history
+                                            WHERE field_name IN ('status', 'priority', 'assignee_id', 'group_id')
+                                              AND updated <= {_AT}) x
+  QUALIFY row_number() OVER (PARTITION BY ticket_id, field_name ORDER BY updated DESC, value DESC NULLS LAST) = 1
+)
+SELECT t.id AS ticket_id,
+       max(CASE WHEN l.field_name = 'status' THEN l.value END) AS status,
+       max(CASE WHEN l.field_name = 'priority' THEN l.value END) AS priority,
+       max(CASE WHEN l.field_name = 'assignee_id' THEN {_INT.format(x='l.value')} END) AS assignee_id,
+       max(CASE WHEN l.field_name = 'group_id' THEN {_INT.format(x='l.value')} END) AS group_id
+FROM ticket t LEFT JOIN last l ON l.ticket_id = t.id
+WHERE t.created_at <= {_AT}
+GROUP BY t.id"""
+
+TICKET_LIFECYCLE_LOG_SQL = _with(COMMENTS_ONCE, ASSIGNMENTS, """
+ev AS (
+  SELECT ticket_id, updated AS event_time, 'change' AS event_type, field_name AS name, value, user_id AS actor_id
+  FROM (SELECT DISTINCT ticket_id, field_name, value, updated, user_id FROM ticket_field_history) h
+  UNION ALL
+  SELECT ticket_id, created, 'comment', CASE WHEN public THEN 'public' WHEN NOT public THEN 'private' END,
+         CAST(id AS VARCHAR), user_id
+  FROM comments_once
+  UNION ALL
+  SELECT ticket_id, created_at, 'schedule', NULL, CAST(schedule_id AS VARCHAR), NULL FROM assignments
+  UNION ALL
+  SELECT ticket_id, time, 'sla', metric, CAST(instance_id AS VARCHAR), NULL
+  FROM (SELECT DISTINCT ticket_id, instance_id, metric, sla_policy_id, time FROM sla_policy_event) e
+)""") + """
+SELECT ticket_id,
+       row_number() OVER (PARTITION BY ticket_id ORDER BY event_time, event_type NULLS FIRST, name NULLS FIRST,
+                                                      value NULLS FIRST, actor_id NULLS FIRST) AS seq,
+       event_time, event_type, name, value, actor_id
+FROM ev"""
+
+
+def _median_cte(name: str, src: str, col: str) -> str:
+    return f"""
+{name} AS (
+  SELECT month, {col} AS v FROM (
+    SELECT month, {col}, row_number() OVER (PARTITION BY month ORDER BY {col}) AS rn,
+           count(*) OVER (PARTITION BY month) AS n
+    FROM {src} WHERE {col} IS NOT NULL
+  ) x WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)
+)"""
+
+
+MONTHLY_TICKET_KPIS_SQL = _with(*_dedupe(_BASE + _wide_ctes("single", "wide_s") + [f"""
+base AS (
+  SELECT w.*, CAST(date_trunc('month', t.created_at) AS DATE) AS month
+  FROM wide_s w JOIN ticket t ON t.id = w.ticket_id
+)""", _median_cte("med_reply", "base", "reply_time_in_calendar_minutes"),
+    _median_cte("med_full", "base", "full_resolution_time_in_calendar_minutes")])) + """
+SELECT b.month, count(*) AS tickets, count(b.solved_at) AS solved_tickets,
+       any_value(r.v) AS median_reply_minutes, any_value(f.v) AS median_full_resolution_minutes,
+       count(CASE WHEN b.reopens > 0 THEN 1 END) / count(*)::DOUBLE AS reopened_share
+FROM base b LEFT JOIN med_reply r ON r.month = b.month LEFT JOIN med_full f ON f.month = b.month
+GROUP BY b.month"""
+
+TICKET_METRICS_BY_GROUP_MONTH_SQL = _with(*_dedupe(_BASE + _wide_ctes("multi", "wide_m"))) + """
+SELECT t.group_id, CAST(date_trunc('month', t.created_at) AS DATE) AS month, count(*) AS tickets,
+       CAST(sum(w.reopens) AS BIGINT) AS reopens, CAST(sum(w.replies) AS BIGINT) AS replies,
+       avg(w.reply_time_in_business_minutes) AS avg_reply_business_minutes,
+       CAST(sum(w.requester_wait_time_in_business_minutes) AS BIGINT) AS total_requester_wait_business_minutes
+FROM wide_m w JOIN ticket t ON t.id = w.ticket_id
+GROUP BY ALL"""
+
+_DURATION_COLUMNS = [f"{x}_in_{k}_minutes" for x in ("reply_time", "first_resolution_time", "full_resolution_time",
+                                                     "agent_wait_time", "requester_wait_time", "on_hold_time")
+                     for k in ("calendar", "business")]
+
+TICKET_METRICS_MODE_DIFF_SQL = _with(*_dedupe(_BASE + _wide_ctes("single", "wide_s") + _wide_ctes("multi", "wide_m"))) + \
+    "\nUNION ALL\n".join(f"""
+SELECT coalesce(s.ticket_id, m.ticket_id) AS ticket_id, '{c}' AS metric_column,
+       s.{c} AS single_value, m.{c} AS multi_value
+FROM wide_s s FULL JOIN wide_m m ON m.ticket_id = s.ticket_id
+WHERE s.{c} IS DISTINCT FROM m.{c}""" for c in _DURATION_COLUMNS)
+
+ORACLES.update({
+    "status_transition_matrix": STATUS_TRANSITION_MATRIX_SQL,
+    "group_handoff_matrix": GROUP_HANDOFF_MATRIX_SQL,
+    "status_time_by_group": STATUS_TIME_BY_GROUP_SQL,
+    "solve_reopen_cycles": SOLVE_REOPEN_CYCLES_SQL,
+    "first_contact_resolution": FIRST_CONTACT_RESOLUTION_SQL,
+    "comment_response_intervals": COMMENT_RESPONSE_INTERVALS_SQL,
+    "comment_wait_business_minutes": COMMENT_WAIT_BUSINESS_MINUTES_SQL,
+    "agent_daily_activity": AGENT_DAILY_ACTIVITY_SQL,
+    "agent_activity_sessions": AGENT_ACTIVITY_SESSIONS_SQL,
+    "comment_volume_by_hour_of_week": COMMENT_VOLUME_BY_HOUR_OF_WEEK_SQL,
+    "top_agents_by_replies_monthly": TOP_AGENTS_BY_REPLIES_MONTHLY_SQL,
+    "priority_escalations": PRIORITY_ESCALATIONS_SQL,
+    "daily_status_backlog": DAILY_STATUS_BACKLOG_SQL,
+    "open_ticket_aging": OPEN_TICKET_AGING_SQL,
+    "ticket_state_as_of": TICKET_STATE_AS_OF_SQL,
+    "ticket_lifecycle_log": TICKET_LIFECYCLE_LOG_SQL,
+    "monthly_ticket_kpis": MONTHLY_TICKET_KPIS_SQL,
+    "ticket_metrics_by_group_month": TICKET_METRICS_BY_GROUP_MONTH_SQL,
+    "ticket_metrics_mode_diff": TICKET_METRICS_MODE_DIFF_SQL,
+})

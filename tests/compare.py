@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
@@ -38,10 +41,9 @@ def _norm_value(v):
     if hasattr(v, "item"):
         v = v.item()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        import datetime as _dt
-        v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else round(v, 6)
     return v
 
 
