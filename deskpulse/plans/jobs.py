@@ -17,8 +17,12 @@ from deskpulse.operators import sla as S
 from deskpulse.operators import reports as R
 from deskpulse.operators import timelines as TL
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
-from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, ticket_metrics
-from deskpulse.session import evaluation_time
+from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, duration_views, ticket_metrics
+from deskpulse.session import evaluation_time, warehouse_root
+from deskpulse.sources import incremental as INC
+from deskpulse.sources import quality as Q
+from deskpulse.sources.schemas import TABLE_NAMES
+from deskpulse.sources.store import TableStore, source_tag
 from deskpulse.sources.tables import load_tables
 
 #: Default week range of the dated opening-hours calendar (Sundays, inclusive).
@@ -30,6 +34,12 @@ def _t(spark: SparkSession, location: str):
     return load_tables(spark, location)
 
 
+def _view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` (replacing any earlier one) and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 # Timelines and milestones -------------------------------------------------------------
 
 def status_timeline(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
@@ -157,22 +167,22 @@ def wait_times_single(spark: SparkSession, location: str, as_of: str | None = No
 
 def reply_time_multi(spark: SparkSession, location: str) -> DataFrame:
     """Time to first staff reply, split over every schedule the ticket had."""
-    return D.reply_time_multi(_t(spark, location))
+    return _view(D.reply_time_multi(_t(spark, location)), "reply_time")
 
 
 def first_resolution_time_multi(spark: SparkSession, location: str) -> DataFrame:
     """Time to first solve, split over every schedule; solved tickets only."""
-    return D.first_resolution_time_multi(_t(spark, location))
+    return _view(D.first_resolution_time_multi(_t(spark, location)), "first_resolution_time")
 
 
 def full_resolution_time_multi(spark: SparkSession, location: str) -> DataFrame:
     """Time to last solve, split over every schedule; solved tickets only."""
-    return D.full_resolution_time_multi(_t(spark, location))
+    return _view(D.full_resolution_time_multi(_t(spark, location)), "full_resolution_time")
 
 
 def wait_times_multi(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """Wait times with each status piece on the schedule in force then."""
-    return D.wait_times_multi(_t(spark, location), evaluation_time(spark, as_of))
+    return _view(D.wait_times_multi(_t(spark, location), evaluation_time(spark, as_of)), "wait_times")
 
 
 # Activity and wide metrics -----------------------------------------------------------
@@ -182,14 +192,25 @@ def ticket_activity_metrics(spark: SparkSession, location: str) -> DataFrame:
     return _activity(_t(spark, location))
 
 
-def ticket_metrics_single(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
-    """The wide 24-column metrics table in single-schedule mode."""
-    return ticket_metrics(_t(spark, location), "single", evaluation_time(spark, as_of))
+def _store(spark: SparkSession, location: str, root: str | None) -> TableStore:
+    """The result store of a source: ``root``, or a folder per source in the warehouse."""
+    if root:
+        return TableStore(spark, root)
+    return TableStore(spark, f"{warehouse_root(spark)}/{source_tag(location)}")
+
+
+def ticket_metrics_single(spark: SparkSession, location: str, as_of: str | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """The wide 24-column metrics table in single-schedule mode, stored and published as ``ticket_metrics``."""
+    df = ticket_metrics(_t(spark, location), "single", evaluation_time(spark, as_of))
+    return _store(spark, location, store_root).publish(df, "ticket_metrics_single", view="ticket_metrics")
 
 
-def ticket_metrics_multi(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
-    """The wide 24-column metrics table in multi-schedule mode."""
-    return ticket_metrics(_t(spark, location), "multi", evaluation_time(spark, as_of))
+def ticket_metrics_multi(spark: SparkSession, location: str, as_of: str | None = None,
+                         store_root: str | None = None) -> DataFrame:
+    """The wide 24-column metrics table in multi-schedule mode, stored and published as ``ticket_metrics``."""
+    df = ticket_metrics(_t(spark, location), "multi", evaluation_time(spark, as_of))
+    return _store(spark, location, store_root).publish(df, "ticket_metrics_multi", view="ticket_metrics")
 
 
 # SLA -------------------------------------------------------------------------------
@@ -205,8 +226,8 @@ def current_sla_targets(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sla_metric_by_ticket(spark: SparkSession, location: str) -> DataFrame:
-    """Each SLA instance with the priority in force at its start and that priority's target."""
-    return S.sla_metric_by_ticket(_t(spark, location))
+    """Each SLA instance with the priority in force at its start and that priority's target (view of that name)."""
+    return _view(S.sla_metric_by_ticket(_t(spark, location)), "sla_metric_by_ticket")
 
 
 def sla_pauses(spark: SparkSession, location: str) -> DataFrame:
@@ -238,9 +259,11 @@ def sla_time_left(spark: SparkSession, location: str, as_of: str | None = None)
     return S.sla_time_left(t, inst, horizon, pauses)
 
 
-def sla_response_time_targets(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
-    """The deadline of every SLA instance."""
-    return S.sla_response_time_targets(_t(spark, location), evaluation_time(spark, as_of))
+def sla_response_time_targets(spark: SparkSession, location: str, as_of: str | None = None,
+                              store_root: str | None = None) -> DataFrame:
+    """The deadline of every SLA instance, stored and published under its own name."""
+    df = S.sla_response_time_targets(_t(spark, location), evaluation_time(spark, as_of))
+    return _store(spark, location, store_root).publish(df, "sla_response_time_targets")
 
 
 def sla_policy_target_timeline(spark: SparkSession, location: str) -> DataFrame:
@@ -393,3 +416,99 @@ def approx_resolution_time_quantiles_by_group(spark: SparkSession, location: str
                                                   "ticket_id")
     return R.approx_quantiles(values, "group_id", "full_resolution_time_in_business_minutes", "solved",
                               {"p50": 0.5, "p90": 0.9})
+
+
+# Loading, cleaning and data quality -------------------------------------------------
+
+def clean_field_history(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """The de-duplicated change log with first delivery time and copies, stored as a table."""
+    raw = _t(spark, location).raw("ticket_field_history")
+    return INC.rebuild_clean_field_history(raw, _store(spark, location, store_root))
+
+
+def clean_ticket_comments(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """The de-duplicated comments (latest delivery wins), stored as a table."""
+    df = Q.clean_ticket_comments(_t(spark, location).raw("ticket_comment"))
+    return _store(spark, location, store_root).publish(df, "clean_ticket_comments")
+
+
+def load_help_desk_tables(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Read the ten raw tables with declared schemas, store each without copies, report counts."""
+    t = _t(spark, location)
+    store = _store(spark, location, store_root)
+    reports = []
+    for table in TABLE_NAMES:
+        raw = t.raw(table)
+        kept = store.write(Q.clean_table(raw, table), f"clean/{table}")
+        tally = (raw.select(F.lit(1).alias("r"), F.lit(0).alias("k"))
+                 .unionByName(kept.select(F.lit(0).alias("r"), F.lit(1).alias("k"))))
+        reports.append(tally.agg(F.sum("r").cast("long").alias("rows_read"), F.sum("k").cast("long").alias("rows_kept"))
+                       .select(F.lit(table).alias("table_name"), "rows_read", "rows_kept"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def quarantine_history_rows(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Changes that cannot be used, with the reason; stored as the quarantine table."""
+    _, failing = Q.quarantine_history(_t(spark, location))
+    return _store(spark, location, store_root).publish(failing, "quarantine_history")
+
+
+def history_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per-field profile of the change log: copies, cleared values, conflicts, late rows."""
+    return Q.history_quality_report(_t(spark, location))
+
+
+def orphan_reference_report(spark: SparkSession, location: str) -> DataFrame:
+    """References that point at rows missing from the referenced table."""
+    return Q.orphan_reference_report(_t(spark, location))
+
+
+def schedule_slot_check(spark: SparkSession, location: str) -> DataFrame:
+    """Consistency of each weekly schedule slot: UTC shift, week overflow, overlap."""
+    t = _t(spark, location)
+    return Q.schedule_slot_check(t.schedule, t.time_zone)
+
+
+# Incremental maintenance and published views -----------------------------------------
+
+def merge_field_history_increments(spark: SparkSession, location: str, cutoff: str | None = None,
+                                   store_root: str | None = None) -> DataFrame:
+    """Merge change-log rows delivered since the stored watermark (up to ``cutoff``) into the clean log."""
+    return INC.merge_field_history_increments(_t(spark, location), _store(spark, location, store_root),
+                                              cutoff=cutoff)
+
+
+INCREMENTAL_COLUMNS = ["ticket_id", "reopens", "replies", "solved_at", "reply_time_in_calendar_minutes",
+                       "reply_time_in_business_minutes", "full_resolution_time_in_calendar_minutes",
+                       "requester_wait_time_in_business_minutes"]
+
+
+def incremental_ticket_metrics(spark: SparkSession, location: str, cutoff: str | None = None,
+                               as_of: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Upsert the stored multi-mode metrics for tickets with rows delivered since the watermark."""
+    stored = INC.incremental_ticket_metrics(_t(spark, location), _store(spark, location, store_root),
+                                            evaluation_time(spark, as_of), cutoff=cutoff)
+    return stored.select(*INCREMENTAL_COLUMNS)
+
+
+def publish_metric_views(spark: SparkSession, location: str, mode: str = "multi",
+                         as_of: str | None = None) -> DataFrame:
+    """Register the seven metric views for one mode and evaluation time; report each view's rows."""
+    t = _t(spark, location)
+    when = evaluation_time(spark, as_of)
+    views = dict(duration_views(t, mode, when))
+    views["ticket_metrics"] = ticket_metrics(t, mode, when, durations=views)
+    views["sla_metric_by_ticket"] = S.sla_metric_by_ticket(t)
+    views["sla_response_time_targets"] = S.sla_response_time_targets(t, when)
+    counts = []
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("view_name"), F.lit(mode).alias("mode"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -907,3 +907,106 @@ ORACLES.update({
     "ticket_metrics_by_group_month": TICKET_METRICS_BY_GROUP_MONTH_SQL,
     "ticket_metrics_mode_diff": TICKET_METRICS_MODE_DIFF_SQL,
 })
+
+# Cleaning and data quality ---------------------------------------------------------------------
+
+CLEAN_FIELD_HISTORY_SQL = """
+SELECT ticket_id, field_name, value, updated, user_id, min(_synced_at) AS first_synced_at, count(*) AS copies
+FROM ticket_field_history GROUP BY ALL"""
+
+CLEAN_TICKET_COMMENTS_SQL = """
+SELECT c.id, c.ticket_id, c.user_id, c.public, c.created, c.body, c.via_channel, a.first_synced_at, a.copies
+FROM (SELECT * FROM ticket_comment QUALIFY row_number() OVER (PARTITION BY id ORDER BY _synced_at DESC) = 1) c
+JOIN (SELECT id, min(_synced_at) AS first_synced_at, count(*) AS copies FROM ticket_comment GROUP BY id) a
+  ON a.id = c.id"""
+
+LOAD_HELP_DESK_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {name}) x) AS rows_kept"
+    for name, cols in [
+        ("ticket", "*"), ("ticket_field_history", "ticket_id, field_name, value, updated, user_id"),
+        ("ticket_comment", "id"), ("desk_user", "*"),
+        ("ticket_schedule", "ticket_id, schedule_id, created_at"), ("schedule", "*"), ("time_zone", "*"),
+        ("daylight_time", "*"), ("sla_policy_event", "ticket_id, instance_id, metric, sla_policy_id, time"),
+        ("sla_policy_metric_history", "*")])
+
+QUARANTINE_HISTORY_ROWS_SQL = _with(CLEAN_HISTORY) + """
+SELECT * FROM (
+  SELECT h.ticket_id, h.field_name, h.value, h.updated, h.user_id,
+         CASE WHEN t.id IS NULL THEN 'unknown_ticket'
+              WHEN h.field_name = 'status' AND (h.value IS NULL OR h.value NOT IN
+                   ('new', 'open', 'pending', 'hold', 'solved', 'closed')) THEN 'bad_status'
+              WHEN h.field_name = 'priority' AND h.value IS NOT NULL AND h.value NOT IN
+                   ('low', 'normal', 'high', 'urgent') THEN 'bad_priority'
+              WHEN h.updated < t.created_at THEN 'before_creation' END AS reason
+  FROM clean_history h LEFT JOIN ticket t ON t.id = h.ticket_id
+) q WHERE reason IS NOT NULL"""
+
+HISTORY_QUALITY_REPORT_SQL = """
+WITH changes AS (SELECT DISTINCT ticket_id, field_name, value, updated, user_id FROM ticket_field_history),
+tied AS (
+  SELECT field_name, count(*) AS n FROM (
+    SELECT field_name, ticket_id, updated FROM (SELECT DISTINCT field_name, ticket_id, updated, value FROM changes) d
+    GROUP BY ALL HAVING count(*) >= 2) x
+  GROUP BY field_name
+)
+SELECT r.field_name, r.rows, c.changes, c.null_values, coalesce(tied.n, 0) AS tied_instants, r.late_rows, r.tickets
+FROM (SELECT field_name, count(*) AS rows,
+             count(CASE WHEN epoch_us(_synced_at) - epoch_us(updated) > 86400000000 THEN 1 END) AS late_rows,
+             count(DISTINCT ticket_id) AS tickets
+      FROM ticket_field_history GROUP BY field_name) r
+JOIN (SELECT field_name, count(*) AS changes, count(CASE WHEN value IS NULL THEN 1 END) AS null_values
+      FROM changes GROUP BY field_name) c ON c.field_name = r.field_name
+LEFT JOIN tied ON tied.field_name = r.field_name"""
+
+_REFS = [
+    ("ticket_field_history.ticket_id", "ticket_field_history", "ticket_id", "ticket", "id"),
+    ("ticket_comment.ticket_id", "ticket_comment", "ticket_id", "ticket", "id"),
+    ("ticket_schedule.ticket_id", "ticket_schedule", "ticket_id", "ticket", "id"),
+    ("sla_policy_event.ticket_id", "sla_policy_event", "ticket_id", "ticket", "id"),
+    ("ticket.assignee_id", "ticket", "assignee_id", "desk_user", "id"),
+    ("ticket.requester_id", "ticket", "requester_id", "desk_user", "id"),
+    ("ticket_field_history.user_id", "ticket_field_history", "user_id", "desk_user", "id"),
+    ("ticket_comment.user_id", "ticket_comment", "user_id", "desk_user", "id"),
+    ("ticket_schedule.schedule_id", "ticket_schedule", "schedule_id", "schedule", "id"),
+    ("sla_policy_event.sla_policy_id", "sla_policy_event", "sla_policy_id", "sla_policy_metric_history",
+     "sla_policy_id"),
+    ("schedule.time_zone", "schedule", "time_zone", "time_zone", "time_zone"),
+]
+
+ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{ref}' AS reference, count(*) AS checked,
+       count(CASE WHEN s.{col} NOT IN (SELECT {key} FROM {dst} WHERE {key} IS NOT NULL) THEN 1 END) AS missing,
+       count(DISTINCT CASE WHEN s.{col} NOT IN (SELECT {key} FROM {dst} WHERE {key} IS NOT NULL) THEN s.{col} END)
+         AS distinct_missing
+FROM {src} s WHERE s.{col} IS NOT NULL""" for ref, src, col, dst, key in _REFS)
+
+SCHEDULE_SLOT_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT id, start_time, end_time, start_time_utc, end_time_utc, time_zone FROM schedule)
+SELECT s.id AS schedule_id, s.start_time,
+       CAST(round(s.start_time - 60 * z.standard_offset) AS BIGINT) AS expected_utc_start,
+       CASE WHEN z.standard_offset IS NOT NULL THEN
+            s.start_time_utc = CAST(round(s.start_time - 60 * z.standard_offset) AS BIGINT)
+            AND s.end_time_utc = CAST(round(s.end_time - 60 * z.standard_offset) AS BIGINT) END AS utc_consistent,
+       s.start_time_utc < 0 OR s.end_time_utc > 10080 AS outside_week,
+       EXISTS (SELECT 1 FROM s o WHERE o.id = s.id AND o.start_time <> s.start_time
+               AND s.start_time < o.end_time AND o.start_time < s.end_time) AS overlaps,
+       s.end_time - s.start_time AS slot_minutes
+FROM s LEFT JOIN time_zone z ON z.time_zone = s.time_zone"""
+
+INCREMENTAL_TICKET_METRICS_SQL = _with(*_dedupe(_BASE + _wide_ctes("multi", "wide_m"))) + """
+SELECT ticket_id, reopens, replies, solved_at, reply_time_in_calendar_minutes, reply_time_in_business_minutes,
+       full_resolution_time_in_calendar_minutes, requester_wait_time_in_business_minutes
+FROM wide_m"""
+
+ORACLES.update({
+    "clean_field_history": CLEAN_FIELD_HISTORY_SQL,
+    "merge_field_history_increments": CLEAN_FIELD_HISTORY_SQL,
+    "clean_ticket_comments": CLEAN_TICKET_COMMENTS_SQL,
+    "load_help_desk_tables": LOAD_HELP_DESK_TABLES_SQL,
+    "quarantine_history_rows": QUARANTINE_HISTORY_ROWS_SQL,
+    "history_quality_report": HISTORY_QUALITY_REPORT_SQL,
+    "orphan_reference_report": ORPHAN_REFERENCE_REPORT_SQL,
+    "schedule_slot_check": SCHEDULE_SLOT_CHECK_SQL,
+    "incremental_ticket_metrics": INCREMENTAL_TICKET_METRICS_SQL,
+})
