@@ -153,7 +153,9 @@ def daily_status_backlog(t: HelpDeskTables, first_day: str, last_day: str, as_of
               .groupBy("status", "day").agg(F.sum("delta").alias("delta")))
     grid = deltas.select("status").distinct().select("status", F.explode(F.sequence(first, last)).alias("day"))
     w = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    counts = (grid.join(deltas, ["status", "day"], "left")
+    d = deltas.select(F.col("status").alias("__s"), F.col("day").alias("__d"), "delta")
+    cond = F.col("status").eqNullSafe(F.col("__s")) & (F.col("day") == F.col("__d"))
+    counts = (grid.join(d, cond, "left")
               .withColumn("tickets", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w).cast("long")))
     return counts.where(F.col("tickets") > 0).select("day", "status", "tickets")
 
