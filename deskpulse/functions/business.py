@@ -20,7 +20,7 @@ The cost is constant per span, whatever its length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timecalc import WEEK_MINUTES
@@ -45,28 +45,26 @@ def schedule_slot_arrays(schedule: DataFrame) -> DataFrame:
                  .cast("long").alias("week_total")))
 
 
-def _overlap_sum(slots: Column, lo: Column, hi: Column) -> Column:
-    return F.aggregate(slots, F.lit(0).cast("long"),
-                       lambda acc, x: acc + F.greatest(F.lit(0).cast("long"),
-                                                       F.least(hi, x["e"]) - F.greatest(lo, x["s"])))
+def _overlap_sum_sql(slots: str, lo: str, hi: str) -> str:
+    return (f"aggregate({slots}, CAST(0 AS BIGINT), (acc, x) -> acc + "
+            f"greatest(CAST(0 AS BIGINT), least({hi}, x.e) - greatest({lo}, x.s)))")
 
 
-def _touches(slots: Column, lo: Column, hi: Column) -> Column:
-    return F.exists(slots, lambda x: (x["s"] <= hi) & (x["e"] >= lo))
+def _touches_sql(slots: str, lo: str, hi: str) -> str:
+    return f"exists({slots}, x -> x.s <= {hi} AND x.e >= {lo})"
 
 
-def business_minutes_expr(offset: Column, length: Column, slots: Column,
-                          week_total: Column) -> Column:
-    """Business minutes of a span, NULL when it touches no slot or the schedule is unknown."""
-    end = offset + length
-    weeks = F.floor(end / F.lit(WEEK_MINUTES)).cast("long")
-    rest = end - weeks * F.lit(WEEK_MINUTES)
-    first_hi = F.least(end, F.lit(WEEK_MINUTES))
-    zero = F.lit(0).cast("long")
-    total = (_overlap_sum(slots, offset, first_hi)
-             + F.greatest(weeks - 1, zero) * week_total
-             + F.when(weeks >= 1, _overlap_sum(slots, zero, rest)).otherwise(zero))
-    touched = (_touches(slots, offset, first_hi)
-               | ((weeks >= 2) & (F.size(slots) > 0))
-               | ((weeks >= 1) & _touches(slots, zero, rest)))
-    return F.when(slots.isNotNull() & offset.isNotNull() & length.isNotNull() & touched, total)
+def business_minutes_sql(offset: str, length: str, slots: str, week_total: str) -> str:
+    """SQL text of the business minutes of a span, given column names (see module docstring)."""
+    w = WEEK_MINUTES
+    end = f"({offset} + {length})"
+    weeks = f"CAST(floor({end} / {w}) AS BIGINT)"
+    rest = f"({end} - {weeks} * {w})"
+    first_hi = f"least({end}, CAST({w} AS BIGINT))"
+    zero = "CAST(0 AS BIGINT)"
+    total = (f"({_overlap_sum_sql(slots, offset, first_hi)} + greatest({weeks} - 1, {zero}) * {week_total} + "
+             f"CASE WHEN {weeks} >= 1 THEN {_overlap_sum_sql(slots, zero, rest)} ELSE {zero} END)")
+    touched = (f"({_touches_sql(slots, offset, first_hi)} OR ({weeks} >= 2 AND size({slots}) > 0) OR "
+               f"({weeks} >= 1 AND {_touches_sql(slots, zero, rest)}))")
+    return (f"CASE WHEN {slots} IS NOT NULL AND {offset} IS NOT NULL AND {length} IS NOT NULL AND {touched} "
+            f"THEN {total} END")

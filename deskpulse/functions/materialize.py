@@ -3,19 +3,41 @@
 When one intermediate feeds several branches of a plan, each branch prunes it
 differently, so Spark cannot reuse a single exchange for all of them and
 recomputes the whole sub-plan per branch.  ``materialize`` writes the result
-once to the session's checkpoint folder (``spark.checkpoint.dir``, shared
-storage on a cluster) and continues from there, which also cuts the lineage
-so a lost executor does not replay the upstream work.
+once as Parquet under the session's checkpoint folder (``spark.checkpoint.dir``,
+shared storage on a cluster) and continues from the written files.  Reads of
+it keep column pruning and filter pushdown, and the lineage is cut, so a lost
+executor does not replay the upstream work.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from deskpulse.session import checkpoint_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return a DataFrame reading it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/deskpulse-{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+#: Size of input above which an intermediate shared by many branches is written once
+#: (session setting ``deskpulse.materialize.minBytes``).  Below it, recomputing is cheaper
+#: than a write and a read.
+DEFAULT_MATERIALIZE_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for file scans: the bytes of the files read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def worth_materializing(df: DataFrame) -> bool:
+    """True when ``df``'s input is large enough that writing it once pays off."""
+    threshold = int(df.sparkSession.conf.get("deskpulse.materialize.minBytes", str(DEFAULT_MATERIALIZE_BYTES)))
+    return estimated_bytes(df) >= threshold

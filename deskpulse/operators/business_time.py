@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.broadcast import bounded_broadcast
-from deskpulse.functions.business import business_minutes_expr, schedule_slot_arrays
+from deskpulse.functions.business import business_minutes_sql, schedule_slot_arrays
 from deskpulse.functions.timecalc import (WEEK_MINUTES, minutes_between, sunday_week_start,
                                           week_offset_minutes)
 
@@ -32,10 +32,10 @@ def with_business_minutes(df: DataFrame, start_col: str, minutes_col: str, sched
     NULL when the schedule is NULL or unknown, or the span touches no slot.
     """
     s = slots.withColumnRenamed("schedule_id", "__sid")
-    joined = df.join(s, F.col(schedule_col) == F.col("__sid"), "left")
-    expr = business_minutes_expr(week_offset_minutes(start_col), F.col(minutes_col),
-                                 F.col("slots"), F.col("week_total"))
-    return joined.withColumn(out_col, expr).drop("__sid", "slots", "week_total")
+    joined = (df.join(s, F.col(schedule_col) == F.col("__sid"), "left")
+              .withColumn("__offset", week_offset_minutes(start_col)))
+    expr = F.expr(business_minutes_sql("__offset", f"`{minutes_col}`", "slots", "week_total"))
+    return joined.withColumn(out_col, expr).drop("__sid", "slots", "week_total", "__offset")
 
 
 PIECE_KEY = ["ticket_id", "piece_start", "status", "schedule_id"]

@@ -234,8 +234,8 @@ def business_breach_times(ledger: DataFrame) -> DataFrame:
 def sla_response_time_targets(t: HelpDeskTables, as_of: str,
                               instances: DataFrame | None = None) -> DataFrame:
     """The deadline of every SLA instance, in business or calendar time."""
-    inst = materialize(instances if instances is not None else sla_metric_by_ticket(t))
-    pauses = materialize(sla_pauses(t, inst))
+    inst = materialize(instances if instances is not None else sla_metric_by_ticket(t), "sla_instances")
+    pauses = materialize(sla_pauses(t, inst), "sla_pauses")
     paused = sla_total_paused(pauses, as_of)
     horizon = sla_horizon(inst, t, paused)
     ledger = sla_time_left(t, inst, horizon, pauses)

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 
 from deskpulse.functions.broadcast import bounded_broadcast
 from deskpulse.functions.business import schedule_slot_arrays
+from deskpulse.functions.materialize import materialize
 from deskpulse.session import prepare_session
 from deskpulse.sources.schemas import SCHEMAS
 
@@ -78,6 +79,7 @@ class HelpDeskTables:
         self.location = location
         self.names = dict(names or {})
         self._raw: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "HelpDeskTables":
@@ -87,6 +89,19 @@ class HelpDeskTables:
             tables._raw[table] = validate_schema(df, table)
         return tables
 
+    def materialized(self, names: tuple[str, ...] = ("history",)) -> "HelpDeskTables":
+        """A copy whose de-duplicated tables ``names`` are computed once and read back from files.
+
+        Worth it when one job reads the clean change log from many branches
+        (the wide metrics table): one de-duplicating shuffle and one write
+        replace a shuffle per branch.
+        """
+        copy = HelpDeskTables(self.spark, self.location, self.names)
+        copy._raw = dict(self._raw)
+        for name in names:
+            copy._clean[name] = materialize(getattr(self, name), name)
+        return copy
+
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = read_table(self.spark, self.location, table, self.names.get(table))
@@ -121,6 +136,8 @@ class HelpDeskTables:
     @property
     def history(self) -> DataFrame:
         """Change log, one row per distinct change (copies differing only in ``_synced_at`` merged)."""
+        if "history" in self._clean:
+            return self._clean["history"]
         return (self.raw("ticket_field_history")
                 .select("ticket_id", "field_name", "value", "updated", "user_id")
                 .distinct())
@@ -137,6 +154,8 @@ class HelpDeskTables:
     @property
     def comment_events(self) -> DataFrame:
         """Comments once per id without bodies: id, ticket, author, visibility and time."""
+        if "comment_events" in self._clean:
+            return self._clean["comment_events"]
         c = self.raw("ticket_comment")
         cols = ["ticket_id", "user_id", "public", "created"]
         latest = F.max_by(F.struct(*cols), F.col("_synced_at"))
@@ -146,12 +165,16 @@ class HelpDeskTables:
     @property
     def ticket_schedule(self) -> DataFrame:
         """Schedule assignments, one row per distinct (ticket, schedule, time)."""
+        if "ticket_schedule" in self._clean:
+            return self._clean["ticket_schedule"]
         return (self.raw("ticket_schedule")
                 .select("ticket_id", "schedule_id", "created_at").distinct())
 
     @property
     def sla_events(self) -> DataFrame:
         """SLA events, one row per distinct event."""
+        if "sla_events" in self._clean:
+            return self._clean["sla_events"]
         return (self.raw("sla_policy_event")
                 .select("ticket_id", "instance_id", "metric", "sla_policy_id", "time").distinct())
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.functions.business import business_minutes_expr, schedule_slot_arrays
+from deskpulse.functions.business import business_minutes_sql, schedule_slot_arrays
 
 WEEK = 10080
 
@@ -39,8 +39,7 @@ def test_closed_form_equals_brute_force(spark, cases):
     spans = spark.createDataFrame(span_rows, "schedule_id long, o long, l long")
     arrays = schedule_slot_arrays(schedule)
     got = (spans.join(arrays, "schedule_id", "left")
-           .select("schedule_id", business_minutes_expr(F.col("o"), F.col("l"), F.col("slots"),
-                                                        F.col("week_total")).alias("b"))
+           .select("schedule_id", F.expr(business_minutes_sql("o", "l", "slots", "week_total")).alias("b"))
            .collect())
     result = {r.schedule_id: r.b for r in got}
     for i, (offset, length, slots) in enumerate(cases):
@@ -52,6 +51,6 @@ def test_unknown_schedule_is_null(spark):
     spans = spark.createDataFrame([(2, 100, 50)], T.StructType([
         T.StructField("schedule_id", T.LongType()), T.StructField("o", T.LongType()), T.StructField("l", T.LongType())]))
     row = (spans.join(schedule_slot_arrays(schedule), "schedule_id", "left")
-           .select(business_minutes_expr(F.col("o"), F.col("l"), F.col("slots"), F.col("week_total")).alias("b"))
+           .select(F.expr(business_minutes_sql("o", "l", "slots", "week_total")).alias("b"))
            .first())
     assert row.b is None
