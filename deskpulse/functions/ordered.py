@@ -22,6 +22,7 @@ DEFAULT_CHUNK_SECONDS = 24 * 60 * 60
 
 _CHUNK = "__chunk"
 _EDGE = "__edge"
+_HEAD = "__head"
 _OUTER = "__outer"
 
 
@@ -51,18 +52,21 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
     inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     shift = F.lead if forward else F.lag
+    back = F.lag if forward else F.lead
     inner = chunked.withColumns({
         _EDGE: shift(F.lit(True)).over(inner_w).isNull(),
+        _HEAD: back(F.lit(True)).over(inner_w).isNull(),
         **{f"{prefix}{v}": shift(F.col(v)).over(inner_w) for v in values},
     })
 
-    # The row a chunk hands to its neighbour: its first row for the chunk
-    # before it, or its last row for the chunk after it.
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"v_{i}") for i, v in enumerate(values)])
-    pick = F.min if forward else F.max
-    summary = chunked.groupBy(*keys, _CHUNK).agg(pick(packed).alias("__row"))
+    # The row a chunk hands to its neighbour (its first row for the chunk
+    # before it, its last row for the chunk after it) is flagged by the same
+    # window, so the per-chunk summary is a filter on data already
+    # partitioned by (key, chunk); only the summary itself is shuffled.
+    packed = F.struct(*[F.col(v).alias(f"v_{i}") for i, v in enumerate(values)])
+    heads = inner.where(F.col(_HEAD)).select(*keys, _CHUNK, packed.alias("__row"))
     outer_w = Window.partitionBy(*keys).orderBy(_CHUNK)
-    summary = summary.select(*keys, _CHUNK, shift(F.col("__row")).over(outer_w).alias(_OUTER))
+    summary = heads.select(*keys, _CHUNK, shift(F.col("__row")).over(outer_w).alias(_OUTER))
 
     joined = inner.join(summary, on=[*keys, _CHUNK], how="left")
     outer = F.col(_OUTER)
@@ -72,7 +76,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
            for i, v in enumerate(values)},
         f"{prefix}exists": F.when(at_edge, outer.isNotNull()).otherwise(F.lit(True)),
     })
-    return result.drop(_CHUNK, _EDGE, _OUTER)
+    return result.drop(_CHUNK, _EDGE, _HEAD, _OUTER)
 
 
 def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -82,7 +86,9 @@ def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
 
     Forward: the last non-NULL value at or before each row.  Backward: the
     first non-NULL value at or after each row.  Chunked like
-    ``with_neighbours``, so a hot key does not land in one task.  To tell a
+    ``with_neighbours``, so a hot key does not land in one task: the chunk's
+    last (forward) or first (backward) row already holds the chunk's fill,
+    and a window over those rows alone carries it across chunks.  To tell a
     cleared value from a row that carries none, wrap the value in a struct.
     """
     keys, order = list(keys), list(order)
@@ -91,21 +97,19 @@ def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     if forward:
         inner = F.last(value, ignorenulls=True).over(inner_w.rowsBetween(Window.unboundedPreceding, 0))
-        edge = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__v"))))
-        carry_frame = (Window.unboundedPreceding, -1)
-        pick = F.last
+        tail = F.lead(F.lit(True)).over(inner_w).isNull()
+        carry_frame, pick = (Window.unboundedPreceding, -1), F.last
     else:
         inner = F.first(value, ignorenulls=True).over(inner_w.rowsBetween(0, Window.unboundedFollowing))
-        edge = F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__v"))))
-        carry_frame = (1, Window.unboundedFollowing)
-        pick = F.first
-    filled = chunked.withColumn("__inner", inner)
+        tail = F.lag(F.lit(True)).over(inner_w).isNull()
+        carry_frame, pick = (1, Window.unboundedFollowing), F.first
+    filled = chunked.withColumns({"__inner": inner, _HEAD: tail})
     outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(*carry_frame)
-    summary = (chunked.groupBy(*keys, _CHUNK).agg(edge.alias("__edge"))
-               .select(*keys, _CHUNK, pick(F.col("__edge.__v"), ignorenulls=True).over(outer_w).alias(_OUTER)))
+    summary = (filled.where(F.col(_HEAD)).select(*keys, _CHUNK, "__inner")
+               .select(*keys, _CHUNK, pick(F.col("__inner"), ignorenulls=True).over(outer_w).alias(_OUTER)))
     joined = filled.join(summary, on=[*keys, _CHUNK], how="left")
     return (joined.withColumn(out, F.coalesce(F.col("__inner"), F.col(_OUTER)))
-            .drop(_CHUNK, "__inner", _OUTER))
+            .drop(_CHUNK, "__inner", _HEAD, _OUTER))
 
 
 def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "seq",
@@ -113,15 +117,16 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     """Number each key's rows 1, 2, ... in ``order``, chunked so a hot key spreads over tasks.
 
     Rows within a chunk are numbered by a window; each chunk's offset is the
-    row count of the key's earlier chunks, from a per-chunk summary.
+    row count of the key's earlier chunks, read from each chunk's last row.
     """
     keys, order = list(keys), list(order)
     chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
     inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    numbered = chunked.withColumn("__rn", F.row_number().over(inner_w))
+    numbered = chunked.withColumns({"__rn": F.row_number().over(inner_w),
+                                    _HEAD: F.lead(F.lit(True)).over(inner_w).isNull()})
     outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("__n"))
-               .select(*keys, _CHUNK, F.coalesce(F.sum("__n").over(outer_w), F.lit(0)).alias(_OUTER)))
+    offsets = (numbered.where(F.col(_HEAD)).select(*keys, _CHUNK, "__rn")
+               .select(*keys, _CHUNK, F.coalesce(F.sum("__rn").over(outer_w), F.lit(0)).alias(_OUTER)))
     joined = numbered.join(offsets, on=[*keys, _CHUNK], how="left")
     return (joined.withColumn(out, (F.col(_OUTER) + F.col("__rn")).cast("long"))
-            .drop(_CHUNK, "__rn", _OUTER))
+            .drop(_CHUNK, "__rn", _HEAD, _OUTER))
