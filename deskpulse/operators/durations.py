@@ -161,8 +161,7 @@ def wait_times_multi(t: HelpDeskTables, as_of: str) -> DataFrame:
 
     One row per ticket with at least one status-and-schedule piece.
     """
-    pieces = status_schedule_intervals(status_timeline(t.history, as_of),
-                                       schedule_timeline(t.ticket_schedule))
+    pieces = status_schedule_intervals(t.history, t.ticket_schedule, as_of)
     pieces = pieces.withColumn("calendar", minutes_between("piece_start", "piece_end"))
     measured = with_business_minutes(pieces, "piece_start", "calendar", "schedule_id",
                                      t.slot_arrays, "business")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordered import with_neighbours
+from deskpulse.functions.ordered import with_fill, with_neighbours
 from deskpulse.functions.timecalc import earlier_of_open, minutes_between, whole_seconds_between
 
 SOLVED = "solved"
@@ -119,20 +119,34 @@ def schedule_segments(timeline: DataFrame, stops: DataFrame, stop_col: str) -> D
                       .alias("calendar_minutes"))
 
 
-def status_schedule_intervals(status_tl: DataFrame, schedule_tl: DataFrame) -> DataFrame:
-    """Interval join: each status interval cut by the schedule assignments in force.
+def status_schedule_intervals(history: DataFrame, assignments: DataFrame, as_of: str) -> DataFrame:
+    """Status intervals cut by the schedule assignments in force: one piece per pair that overlaps.
 
-    Keeps pieces at least one whole second long.
+    Instead of pairing every status interval of a ticket with every one of
+    its assignment intervals, status changes and assignments are merged into
+    one time-ordered stream per ticket; the status and the schedule in force
+    are carried forward, and each event holds until the next one (the last
+    until ``as_of``).  The result equals the pairwise intersection, in time
+    linear in the number of events.  Ties at one instant follow the timeline
+    order (status value, then schedule id); pieces shorter than one whole
+    second are dropped.
     """
-    s = status_tl.select("ticket_id", "status", F.col("start_time").alias("s_start"),
-                         F.col("end_time").alias("s_end"))
-    a = schedule_tl.select("ticket_id", "schedule_id", F.col("start_time").alias("a_start"),
-                           F.col("end_time").alias("a_end"))
-    cond = ((s.ticket_id == a.ticket_id) & (s.s_end > a.a_start)
-            & (a.a_end.isNull() | (a.a_end > s.s_start)))
-    pairs = s.join(a, cond).select(s.ticket_id, "status", "schedule_id", "s_start", "s_end", "a_start", "a_end")
-    piece_start = F.greatest("s_start", "a_start")
-    piece_end = earlier_of_open(F.col("s_end"), F.col("a_end"))
-    pieces = pairs.select("ticket_id", "status", "schedule_id", piece_start.alias("piece_start"),
-                          piece_end.alias("piece_end"))
+    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+    statuses = field_changes(history, "status").select(
+        "ticket_id", F.col("updated").alias("at"), F.lit(1).alias("kind"), F.col("value").alias("sv"),
+        none_l.alias("sid"), F.struct(F.col("value").alias("v")).alias("st"),
+        F.lit(None).cast("struct<v:bigint>").alias("sc"))
+    schedules = assignments.select("ticket_id", "schedule_id", "created_at").distinct().select(
+        "ticket_id", F.col("created_at").alias("at"), F.lit(0).alias("kind"), none_s.alias("sv"),
+        F.col("schedule_id").alias("sid"), F.lit(None).cast("struct<v:string>").alias("st"),
+        F.struct(F.col("schedule_id").alias("v")).alias("sc"))
+    events = statuses.unionByName(schedules)
+    keys, order = ["ticket_id"], ["at", "kind", "sv", "sid"]
+    filled = with_fill(with_fill(events, keys, order, "st", out="cur_st"), keys, order, "sc", out="cur_sc")
+    linked = with_neighbours(filled, keys, order, ["at"], direction="next")
+    cutoff = F.to_timestamp(F.lit(as_of))
+    pieces = (linked.where(F.col("cur_st").isNotNull() & F.col("cur_sc").isNotNull())
+              .select("ticket_id", F.col("cur_st.v").alias("status"), F.col("cur_sc.v").alias("schedule_id"),
+                      F.col("at").alias("piece_start"),
+                      F.least(F.coalesce(F.col("next_at"), cutoff), cutoff).alias("piece_end")))
     return pieces.where(whole_seconds_between("piece_start", "piece_end") >= 1)

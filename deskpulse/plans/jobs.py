@@ -99,8 +99,7 @@ def schedule_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def _pieces(spark: SparkSession, location: str, as_of: str | None) -> DataFrame:
     t = _t(spark, location)
-    return TL.status_schedule_intervals(TL.status_timeline(t.history, evaluation_time(spark, as_of)),
-                                        TL.schedule_timeline(t.ticket_schedule))
+    return TL.status_schedule_intervals(t.history, t.ticket_schedule, evaluation_time(spark, as_of))
 
 
 def status_schedule_intervals(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
