@@ -189,6 +189,28 @@ def active_intervals(pauses: DataFrame, keys_df: DataFrame) -> DataFrame:
     return before.unionByName(last).unionByName(unpaused)
 
 
+_WEEK_SECONDS = 7 * 86400
+_FIRST_SUNDAY_SECONDS = 3 * 86400
+
+
+def _week_index(ts):
+    """Number of the Sunday-based UTC week holding ``ts`` (NULL stays NULL)."""
+    return F.floor((F.unix_seconds(ts) - F.lit(_FIRST_SUNDAY_SECONDS)) / F.lit(_WEEK_SECONDS)).cast("long")
+
+
+def _just_before(ts):
+    return F.timestamp_micros(F.unix_micros(ts) - F.lit(1))
+
+
+def _by_week(df: DataFrame, start: str, end: str, out: str) -> DataFrame:
+    """Cut each ``[start, end)`` at Sunday week boundaries: one row per week, bounds clipped."""
+    exploded = df.withColumn(out, F.explode(F.sequence(_week_index(F.col(start)),
+                                                       _week_index(_just_before(F.col(end))))))
+    week_start = F.timestamp_seconds(F.col(out) * F.lit(_WEEK_SECONDS) + F.lit(_FIRST_SUNDAY_SECONDS))
+    week_end = F.timestamp_seconds((F.col(out) + 1) * F.lit(_WEEK_SECONDS) + F.lit(_FIRST_SUNDAY_SECONDS))
+    return exploded.withColumns({start: F.greatest(F.col(start), week_start), end: F.least(F.col(end), week_end)})
+
+
 def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
                   pauses: DataFrame) -> DataFrame:
     """The business-hours ledger: active opening-hour pieces with the running balance.
@@ -210,11 +232,23 @@ def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
               .select(*INSTANCE_KEY, "target", F.greatest("slot_start", "__start").alias("o_start"),
                       F.col("slot_end").alias("o_end"))
               .where(F.col("o_end") > F.col("o_start")))
-    active = active_intervals(pauses, biz).withColumnsRenamed({"ticket_id": "__t", "metric": "__m"})
+    # Join opening-hour pieces with active intervals week by week: both are
+    # cut at Sunday week boundaries and matched on (ticket, metric, week), so
+    # a ticket with many pauses is never paired piece-by-interval as a whole.
+    pieces_w = _by_week(pieces, "o_start", "o_end", "__wk")
+    span = pieces_w.groupBy("ticket_id", "metric").agg(F.min("__wk").alias("__lo"), F.max("__wk").alias("__hi"))
+    active = active_intervals(pauses, biz).join(span, ["ticket_id", "metric"])
+    first_wk = F.greatest(F.coalesce(_week_index(F.col("active_start")), F.col("__lo")), F.col("__lo"))
+    last_wk = F.least(F.coalesce(_week_index(_just_before(F.col("active_end"))), F.col("__hi")), F.col("__hi"))
+    active_w = (active.where(first_wk <= last_wk)
+                .withColumn("__wk", F.explode(F.sequence(first_wk, last_wk)))
+                .select(F.col("ticket_id").alias("__t"), F.col("metric").alias("__m"), F.col("__wk").alias("__awk"),
+                        "active_start", "active_end"))
     cond = ((F.col("ticket_id") == F.col("__t")) & (F.col("metric") == F.col("__m"))
+            & (F.col("__wk") == F.col("__awk"))
             & (F.col("active_start").isNull() | (F.col("active_start") < F.col("o_end")))
             & (F.col("active_end").isNull() | (F.col("active_end") > F.col("o_start"))))
-    cut = pieces.join(active, cond).select(
+    cut = pieces_w.join(active_w, cond).select(
         *INSTANCE_KEY, "target",
         F.when(F.col("active_start").isNull(), F.col("o_start"))
         .otherwise(F.greatest("o_start", "active_start")).alias("piece_start"),
