@@ -1010,3 +1010,28 @@ ORACLES.update({
     "schedule_slot_check": SCHEDULE_SLOT_CHECK_SQL,
     "incremental_ticket_metrics": INCREMENTAL_TICKET_METRICS_SQL,
 })
+
+# Dated opening hours -----------------------------------------------------------------------------
+
+DATED_SLOTS_SQL = """
+WITH weeks AS (
+  SELECT w AS week_start
+  FROM generate_series(TIMESTAMPTZ '2023-12-31 00:00:00+00', TIMESTAMPTZ '2025-02-02 00:00:00+00',
+                       INTERVAL 7 DAY) g(w)
+),
+slots AS (SELECT DISTINCT id, start_time, end_time, time_zone FROM schedule),
+offsets AS (
+  SELECT s.id, s.start_time, s.end_time, w.week_start,
+         coalesce((SELECT max(d.daylight_offset) FROM daylight_time d
+                   WHERE d.time_zone = s.time_zone
+                     AND w.week_start + INTERVAL 1 DAY BETWEEN d.daylight_start AND d.daylight_end),
+                  z.standard_offset) AS offset_hours
+  FROM slots s JOIN time_zone z ON z.time_zone = s.time_zone, weeks w
+)
+SELECT id AS schedule_id, week_start,
+       to_timestamp(epoch(week_start) + (start_time - 60 * offset_hours) * 60) AS slot_start,
+       to_timestamp(epoch(week_start) + (end_time - 60 * offset_hours) * 60) AS slot_end,
+       offset_hours
+FROM offsets"""
+
+ORACLES["dated_slots"] = DATED_SLOTS_SQL

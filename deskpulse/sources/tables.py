@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from deskpulse.functions.broadcast import bounded_broadcast
+from deskpulse.functions.broadcast import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from deskpulse.functions.business import schedule_slot_arrays
 from deskpulse.functions.materialize import materialize
 from deskpulse.session import prepare_session
 from deskpulse.sources.schemas import SCHEMAS
 
+#: Size proofs of dimension tables, per (location, table), taken once per process.
+_SMALL_DIMENSIONS: dict[tuple[str, str], bool] = {}
+
 #: Roles whose public comments count as staff replies.
 STAFF_ROLES = ("agent", "admin")
 
@@ -179,32 +182,45 @@ class HelpDeskTables:
                 .select("ticket_id", "instance_id", "metric", "sla_policy_id", "time").distinct())
 
     # Small dimensions, broadcast behind a size check ---------------------------
+    def _small(self, df: DataFrame, basis: str) -> DataFrame:
+        """``df`` marked for broadcast if the dimension it derives from is proven small.
+
+        The proof (a bounded count) is taken once per location and table in a
+        process; tables bound from DataFrames are always counted.
+        """
+        if self.location == "<frames>":
+            return bounded_broadcast(df)
+        key = (self.location, basis)
+        if key not in _SMALL_DIMENSIONS:
+            _SMALL_DIMENSIONS[key] = row_count_at_most(df, DEFAULT_BROADCAST_ROWS)
+        return F.broadcast(df) if _SMALL_DIMENSIONS[key] else df
+
     @cached_property
     def staff_ids(self) -> DataFrame:
         """Ids of users whose role is exactly 'agent' or 'admin'."""
         staff = self.desk_user.where(F.col("role").isin(*STAFF_ROLES)).select("id").distinct()
-        return bounded_broadcast(staff)
+        return self._small(staff, "staff")
 
     @cached_property
     def schedule_dim(self) -> DataFrame:
-        return bounded_broadcast(self.schedule)
+        return self._small(self.schedule, "schedule")
 
     @cached_property
     def time_zone_dim(self) -> DataFrame:
-        return bounded_broadcast(self.time_zone)
+        return self._small(self.time_zone, "time_zone")
 
     @cached_property
     def daylight_dim(self) -> DataFrame:
-        return bounded_broadcast(self.daylight_time)
+        return self._small(self.daylight_time, "daylight_time")
 
     @cached_property
     def policy_history_dim(self) -> DataFrame:
-        return bounded_broadcast(self.sla_policy_metric_history)
+        return self._small(self.sla_policy_metric_history, "sla_policy_metric_history")
 
     @cached_property
     def slot_arrays(self) -> DataFrame:
         """Each schedule's weekly slots as one array, for the closed-form business minutes."""
-        return bounded_broadcast(schedule_slot_arrays(self.schedule))
+        return self._small(schedule_slot_arrays(self.schedule), "schedule")
 
 
 def load_tables(spark: SparkSession, location: str, names: dict[str, str] | None = None) -> HelpDeskTables:
