@@ -265,11 +265,20 @@ def business_breach_times(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*INSTANCE_KEY).agg(F.min(reached).alias("business_breach"))
 
 
-def sla_response_time_targets(t: HelpDeskTables, as_of: str,
-                              instances: DataFrame | None = None) -> DataFrame:
-    """The deadline of every SLA instance, in business or calendar time."""
+def _no_pauses(t: HelpDeskTables) -> DataFrame:
+    return t.spark.createDataFrame([], "ticket_id long, metric string, pause_time timestamp, resume_time timestamp")
+
+
+def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFrame | None = None,
+                              with_pauses: bool = True) -> DataFrame:
+    """The deadline of every SLA instance, in business or calendar time.
+
+    ``instances`` restricts the instances (default: all of
+    ``sla_metric_by_ticket``); ``with_pauses=False`` skips the pause walk
+    when none of them belongs to a pausable metric.
+    """
     inst = materialize(instances if instances is not None else sla_metric_by_ticket(t), "sla_instances")
-    pauses = materialize(sla_pauses(t, inst), "sla_pauses")
+    pauses = materialize(sla_pauses(t, inst), "sla_pauses") if with_pauses else _no_pauses(t)
     paused = sla_total_paused(pauses, as_of)
     horizon = sla_horizon(inst, t, paused)
     ledger = sla_time_left(t, inst, horizon, pauses)
@@ -289,8 +298,10 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str,
 
 def sla_instance_outcomes(t: HelpDeskTables, as_of: str, targets: DataFrame | None = None) -> DataFrame:
     """Reply-time instances: met, breached, running or without a deadline."""
-    deadlines = targets if targets is not None else sla_response_time_targets(t, as_of)
-    reply = deadlines.where(F.col("metric").isin(*REPLY_METRICS))
+    if targets is None:
+        reply_instances = sla_metric_by_ticket(t).where(F.col("metric").isin(*REPLY_METRICS))
+        targets = sla_response_time_targets(t, as_of, instances=reply_instances, with_pauses=False)
+    reply = targets.where(F.col("metric").isin(*REPLY_METRICS))
     staff_replies = (t.comment_events.where(F.col("public"))
                      .join(t.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
                      .select(F.col("ticket_id").alias("__t"), "created"))
