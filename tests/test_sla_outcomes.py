@@ -1,7 +1,6 @@
 """Reply-time outcomes computed without the pause walk equal those from all deadlines."""
 
 from compare import data_dir
-from pyspark.sql import functions as F
 
 from deskpulse.operators import sla as S
 from deskpulse.sources.tables import load_tables
@@ -20,7 +19,6 @@ def test_reply_outcomes_do_not_depend_on_pauses(spark):
 def test_outcome_rules(spark):
     t = load_tables(spark, data_dir("sf0.001"))
     rows = S.sla_instance_outcomes(t, AS_OF).collect()
-    cutoff = F.to_timestamp(F.lit(AS_OF))
     assert rows
     for r in rows:
         if r.breach_time is None:
@@ -29,4 +27,3 @@ def test_outcome_rules(spark):
             assert r.outcome == ("met" if r.fulfilled_at <= r.breach_time else "breached")
         else:
             assert r.outcome in ("breached", "running")
-    assert cutoff is not None
