@@ -130,3 +130,26 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     joined = numbered.join(offsets, on=[*keys, _CHUNK], how="left")
     return (joined.withColumn(out, (F.col(_OUTER) + F.col("__rn")).cast("long"))
             .drop(_CHUNK, "__rn", _HEAD, _OUTER))
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Running total of ``value`` per key in ``order`` (rows up to and including each row).
+
+    Chunked like the other helpers: a window sums within (key, chunk) and the
+    totals of a key's earlier chunks, read from each chunk's last row, are
+    added, so one key with a very long sequence is spread over many tasks.
+    """
+    keys, order = list(keys), list(order)
+    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
+    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    summed = chunked.withColumns({
+        "__run": F.sum(F.coalesce(F.col(value), F.lit(0))).over(inner_w.rowsBetween(Window.unboundedPreceding, 0)),
+        _HEAD: F.lead(F.lit(True)).over(inner_w).isNull(),
+    })
+    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (summed.where(F.col(_HEAD)).select(*keys, _CHUNK, "__run")
+               .select(*keys, _CHUNK, F.coalesce(F.sum("__run").over(outer_w), F.lit(0)).alias(_OUTER)))
+    joined = summed.join(offsets, on=[*keys, _CHUNK], how="left")
+    return (joined.withColumn(out, F.col(_OUTER) + F.col("__run"))
+            .drop(_CHUNK, "__run", _HEAD, _OUTER))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
-from deskpulse.functions.ordered import with_neighbours
+from deskpulse.functions.ordered import with_neighbours, with_running_sum
 from deskpulse.functions.timecalc import (add_minutes, earlier_of_open, sunday_week_start,
                                           truncate_to_minute, truncated_minutes_between)
 from deskpulse.operators.business_time import dated_slots_for_weeks, weekly_capacity
@@ -255,8 +255,8 @@ def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
         earlier_of_open(F.col("o_end"), F.col("active_end")).alias("piece_end"))
     cut = cut.where(F.col("piece_end") > F.col("piece_start")).withColumn(
         "minutes", truncated_minutes_between("piece_start", "piece_end"))
-    w = Window.partitionBy(*INSTANCE_KEY).orderBy("piece_start").rowsBetween(Window.unboundedPreceding, 0)
-    return cut.withColumn("time_left", F.col("target") - F.sum("minutes").over(w))
+    counted = with_running_sum(cut, INSTANCE_KEY, ["piece_start"], "minutes", "__counted")
+    return counted.withColumn("time_left", F.col("target") - F.col("__counted")).drop("__counted")
 
 
 def business_breach_times(ledger: DataFrame) -> DataFrame:

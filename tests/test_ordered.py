@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordered import with_fill, with_neighbours, with_sequence
+from deskpulse.functions.ordered import with_fill, with_neighbours, with_running_sum, with_sequence
 
 
 def _rows(seed=7):
@@ -60,3 +60,11 @@ def test_sequence_matches_row_number(spark):
     expected = df.select("k", "at", "v", F.row_number().over(w).cast("long").alias("seq"))
     got = with_sequence(df, ["k"], ["at", "v"], chunk_seconds=3600).select("k", "at", "v", "seq")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_running_sum_matches_cumulative_window(spark):
+    df = _frame(spark)
+    w = Window.partitionBy("k").orderBy("at", "v").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.select("k", "at", "v", F.sum("i").over(w).alias("r"))
+    got = with_running_sum(df, ["k"], ["at", "v"], "i", "r", chunk_seconds=3600).select("k", "at", "v", "r")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
