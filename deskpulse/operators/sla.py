@@ -211,13 +211,13 @@ def _by_week(df: DataFrame, start: str, end: str, out: str) -> DataFrame:
     return exploded.withColumns({start: F.greatest(F.col(start), week_start), end: F.least(F.col(end), week_end)})
 
 
-def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
-                  pauses: DataFrame) -> DataFrame:
-    """The business-hours ledger: active opening-hour pieces with the running balance.
+def active_pieces(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame, pauses: DataFrame) -> DataFrame:
+    """Opening-hour minutes each business-hours instance may count, cut into pieces.
 
-    One row per piece of a business-hours instance: ``piece_start``,
-    ``piece_end``, ``minutes`` and ``time_left`` (target minus minutes
-    counted so far, including this piece).
+    Dated slots of the instance's first schedule over its horizon, clipped to
+    the start (truncated to the minute), cut at Sunday week boundaries and by
+    the ticket and metric's pause sessions.  One row per piece with
+    ``piece_start``, ``piece_end``, ``minutes`` and its week number ``week``.
     """
     biz = (instances.where(F.col("business_hours"))
            .join(horizon.select(*INSTANCE_KEY, "schedule_id", "weeks").where(F.col("weeks").isNotNull()),
@@ -236,6 +236,15 @@ def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
     # cut at Sunday week boundaries and matched on (ticket, metric, week), so
     # a ticket with many pauses is never paired piece-by-interval as a whole.
     pieces_w = _by_week(pieces, "o_start", "o_end", "__wk")
+    # Count each opening-hour minute once: slots of adjacent weeks can overlap
+    # where a daylight-saving change moves one week's slots onto the other's.
+    # Within an instance and week, each piece starts no earlier than the
+    # latest end of the pieces before it (a window over one week's slots).
+    earlier = (Window.partitionBy(*INSTANCE_KEY, "__wk").orderBy("o_start", "o_end")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    pieces_w = (pieces_w.withColumn("o_start", F.greatest(F.col("o_start"),
+                                                          F.coalesce(F.max("o_end").over(earlier), F.col("o_start"))))
+                .where(F.col("o_end") > F.col("o_start")))
     span = pieces_w.groupBy("ticket_id", "metric").agg(F.min("__wk").alias("__lo"), F.max("__wk").alias("__hi"))
     active = active_intervals(pauses, biz).join(span, ["ticket_id", "metric"])
     first_wk = F.greatest(F.coalesce(_week_index(F.col("active_start")), F.col("__lo")), F.col("__lo"))
@@ -249,20 +258,47 @@ def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
             & (F.col("active_start").isNull() | (F.col("active_start") < F.col("o_end")))
             & (F.col("active_end").isNull() | (F.col("active_end") > F.col("o_start"))))
     cut = pieces_w.join(active_w, cond).select(
-        *INSTANCE_KEY, "target",
+        *INSTANCE_KEY, "target", F.col("__wk").alias("week"),
         F.when(F.col("active_start").isNull(), F.col("o_start"))
         .otherwise(F.greatest("o_start", "active_start")).alias("piece_start"),
         earlier_of_open(F.col("o_end"), F.col("active_end")).alias("piece_end"))
-    cut = cut.where(F.col("piece_end") > F.col("piece_start")).withColumn(
+    return cut.where(F.col("piece_end") > F.col("piece_start")).withColumn(
         "minutes", truncated_minutes_between("piece_start", "piece_end"))
-    counted = with_running_sum(cut, INSTANCE_KEY, ["piece_start"], "minutes", "__counted")
-    return counted.withColumn("time_left", F.col("target") - F.col("__counted")).drop("__counted")
 
 
-def business_breach_times(ledger: DataFrame) -> DataFrame:
-    """Per instance, the instant the running count reaches the target (if it does)."""
-    reached = F.when(F.col("time_left") <= 0, add_minutes("piece_end", F.col("time_left")))
-    return ledger.groupBy(*INSTANCE_KEY).agg(F.min(reached).alias("business_breach"))
+def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
+                  pauses: DataFrame) -> DataFrame:
+    """The business-hours ledger: active opening-hour pieces with the running balance.
+
+    One row per piece of a business-hours instance: ``piece_start``,
+    ``piece_end``, ``minutes`` and ``time_left`` (target minus minutes
+    counted so far, including this piece).
+    """
+    pieces = active_pieces(t, instances, horizon, pauses)
+    counted = with_running_sum(pieces, INSTANCE_KEY, ["piece_start"], "minutes", "__counted")
+    return (counted.withColumn("time_left", F.col("target") - F.col("__counted"))
+            .drop("__counted", "week"))
+
+
+def business_breach_times(pieces: DataFrame) -> DataFrame:
+    """Per instance, the instant the count of active minutes reaches the target (if it does).
+
+    Week totals and their running sum (at most one row per horizon week)
+    find the week in which the target is reached; only that week's pieces
+    are then ordered, and the deadline lies ``count - target`` minutes before
+    the end of the first piece where the count reaches the target.
+    """
+    weekly = pieces.groupBy(*INSTANCE_KEY, "week").agg(F.sum("minutes").alias("__wm"), F.max("target").alias("target"))
+    by_week = Window.partitionBy(*INSTANCE_KEY).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    weekly = weekly.withColumn("__cum", F.sum("__wm").over(by_week))
+    reached = (weekly.where(F.col("__cum") >= F.col("target")).groupBy(*INSTANCE_KEY)
+               .agg(F.min(F.struct("week", (F.col("__cum") - F.col("__wm")).alias("before"))).alias("__hit"))
+               .select(*INSTANCE_KEY, F.col("__hit.week").alias("week"), F.col("__hit.before").alias("__before")))
+    inside = pieces.join(reached, [*INSTANCE_KEY, "week"])
+    within = Window.partitionBy(*INSTANCE_KEY, "week").orderBy("piece_start").rowsBetween(Window.unboundedPreceding, 0)
+    counted = inside.withColumn("__left", F.col("target") - F.col("__before") - F.sum("minutes").over(within))
+    at = F.when(F.col("__left") <= 0, add_minutes("piece_end", F.col("__left")))
+    return counted.groupBy(*INSTANCE_KEY).agg(F.min(at).alias("business_breach"))
 
 
 def _no_pauses(t: HelpDeskTables) -> DataFrame:
@@ -281,8 +317,7 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFram
     pauses = materialize(sla_pauses(t, inst), "sla_pauses") if with_pauses else _no_pauses(t)
     paused = sla_total_paused(pauses, as_of)
     horizon = sla_horizon(inst, t, paused)
-    ledger = sla_time_left(t, inst, horizon, pauses)
-    breach = business_breach_times(ledger)
+    breach = business_breach_times(active_pieces(t, inst, horizon, pauses))
     firsts = first_schedule(t.ticket_schedule).select("ticket_id", "schedule_id")
     out = (inst.join(firsts, "ticket_id", "left")
            .join(paused, ["ticket_id", "metric"], "left")

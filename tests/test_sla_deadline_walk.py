@@ -2,8 +2,8 @@
 
 The walk reads the instances, pause sessions and horizons from Spark (each
 of which has its own SQL check) and then, independently of the Spark ledger,
-dates every slot minute by minute, skips paused minutes and stops at the
-target.
+dates every slot minute by minute (each minute once, even where slots of
+adjacent weeks overlap), skips paused minutes and stops at the target.
 """
 
 import bisect
@@ -41,9 +41,15 @@ def _expected(start, target, weeks, slots, zone_offset, daylight, pauses):
         offset = next((o for a, b, o in daylight if a <= probe <= b), zone_offset)
         for s, e in slots:
             windows.append((w + timedelta(minutes=s - 60 * offset), w + timedelta(minutes=e - 60 * offset)))
+    merged = []
+    for s, e in sorted(windows):
+        if merged and s <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], e)
+        else:
+            merged.append([s, e])
     starts = [p for p, _ in pauses]
     count = 0
-    for s, e in sorted(windows):
+    for s, e in merged:
         m = max(s, begin)
         while m < e:
             i = bisect.bisect_right(starts, m) - 1
