@@ -305,6 +305,25 @@ def _no_pauses(t: HelpDeskTables) -> DataFrame:
     return t.spark.createDataFrame([], "ticket_id long, metric string, pause_time timestamp, resume_time timestamp")
 
 
+def deadline_inputs(t: HelpDeskTables, as_of: str, instances: DataFrame | None = None,
+                    with_pauses: bool = True) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Instances, pause sessions, total paused minutes and horizons for the deadline steps.
+
+    Instances and pause sessions feed several branches each, so they are
+    written once (``materialize``) rather than recomputed per branch.
+    """
+    inst = materialize(instances if instances is not None else sla_metric_by_ticket(t), "sla_instances")
+    pauses = materialize(sla_pauses(t, inst), "sla_pauses") if with_pauses else _no_pauses(t)
+    paused = sla_total_paused(pauses, as_of)
+    return inst, pauses, paused, sla_horizon(inst, t, paused)
+
+
+def sla_balance(t: HelpDeskTables, as_of: str) -> DataFrame:
+    """The running balance of business minutes per business-hours instance (see ``sla_time_left``)."""
+    inst, pauses, _, horizon = deadline_inputs(t, as_of)
+    return sla_time_left(t, inst, horizon, pauses)
+
+
 def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFrame | None = None,
                               with_pauses: bool = True) -> DataFrame:
     """The deadline of every SLA instance, in business or calendar time.
@@ -313,10 +332,7 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFram
     ``sla_metric_by_ticket``); ``with_pauses=False`` skips the pause walk
     when none of them belongs to a pausable metric.
     """
-    inst = materialize(instances if instances is not None else sla_metric_by_ticket(t), "sla_instances")
-    pauses = materialize(sla_pauses(t, inst), "sla_pauses") if with_pauses else _no_pauses(t)
-    paused = sla_total_paused(pauses, as_of)
-    horizon = sla_horizon(inst, t, paused)
+    inst, pauses, paused, horizon = deadline_inputs(t, as_of, instances, with_pauses)
     breach = business_breach_times(active_pieces(t, inst, horizon, pauses))
     firsts = first_schedule(t.ticket_schedule).select("ticket_id", "schedule_id")
     out = (inst.join(firsts, "ticket_id", "left")

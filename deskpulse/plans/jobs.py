@@ -251,11 +251,7 @@ def sla_horizon(spark: SparkSession, location: str, as_of: str | None = None) ->
 
 def sla_time_left(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """The running balance of business minutes left per business-hours SLA instance."""
-    t = _t(spark, location)
-    inst = S.sla_metric_by_ticket(t)
-    pauses = S.sla_pauses(t, inst)
-    horizon = S.sla_horizon(inst, t, S.sla_total_paused(pauses, evaluation_time(spark, as_of)))
-    return S.sla_time_left(t, inst, horizon, pauses)
+    return S.sla_balance(_t(spark, location), evaluation_time(spark, as_of))
 
 
 def sla_response_time_targets(spark: SparkSession, location: str, as_of: str | None = None,
