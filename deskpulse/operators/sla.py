@@ -10,10 +10,14 @@ force at the start and the newest version of its policy.  Deadlines:
   minute) inside the first schedule's dated opening hours, outside pause
   sessions; the deadline is the instant the count reaches the target.
 
-The business-hours walk is a ledger: opening hours are cut by the active
-(unpaused) intervals into pieces, and a running sum per instance finds the
-piece where the target is reached.  Pieces per instance are bounded by the
-look-ahead horizon (weeks x slots), so no instance grows with the data.
+The business-hours walk works on pieces: the first schedule's dated opening
+hours over the look-ahead horizon, each minute counted once, cut at Sunday
+week boundaries and by the pause sessions (joined per ticket, metric and
+week).  Week totals and their running sum (one row per horizon week) find the
+week in which the target is reached; only that week's pieces are ordered to
+find the instant.  The full running balance (``sla_time_left``) uses the
+chunked running sum, so a ticket with very many pauses still spreads over
+many tasks.
 """
 
 from __future__ import annotations

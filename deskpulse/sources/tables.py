@@ -6,8 +6,9 @@ namespace.  Each table is checked against its declared schema: a missing
 column or a column of another type fails the load.  Only the declared
 columns are selected, so later projections still prune the scan.
 
-The connector redelivers rows; the ``clean_*`` properties give each table
-with copies removed, which is what every metric reads.
+The connector redelivers rows; the ``history``, ``comments``,
+``comment_events``, ``ticket_schedule`` and ``sla_events`` properties give the
+event tables with copies removed, which is what every metric reads.
 """
 
 from __future__ import annotations
