@@ -127,7 +127,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFra
              .dropDuplicates(["node", "fragment"]))
     first = parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"))
     second = parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"))
-    partial = (pairs.join(first, "a").join(second, ["b", "fragment"])
+    # With a row per fragment, both joins keep the partitioning that removing duplicates gave the parts.
+    by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    partial = (by_fragment.join(first, ["a", "fragment"]).join(second, ["b", "fragment"])
                .select("a", "b", "sizes", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
     return (partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
             .where("100 * shared >= 80 * (sizes - shared)").select("a", "b"))
