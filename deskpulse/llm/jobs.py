@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import byte_bpe, exact_dedup, mixing, ngram_join, toxicity
+from deskpulse.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality, secrets, surrogates, toxicity, warc
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -47,3 +47,40 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents connected by at least 80 % shared five-word n-grams."""
     return ngram_join.similar_groups(read_table(spark, location, "documents"))
+
+
+def documents_without_personal_data(spark: SparkSession, location: str, key: bytes = b"documents") -> DataFrame:
+    """Every document's text with personal data replaced by surrogates.  Pass a secret ``key`` where the result is published."""
+    return surrogates.replace_personal_data(read_table(spark, location, "documents").select("doc_id", "text"), key)
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and list each page's record."""
+    records = warc.read_archives(warc.write_archives(read_table(spark, location, "pages")), with_payload=False)
+    page = "cast(regexp_extract({}, 'urn:page:(-?[0-9]+)', 1) as bigint)"
+    number = lambda column: F.expr(f"if({column} like '%urn:page:%', {page.format(column)}, null)")
+    return (records.where("problem is null")
+            .select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")))
+
+
+def secret_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.find_secrets(read_table(spark, location, "documents").select("doc_id", "text"))
+    basic = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, basic), F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+#: Documents whose score reaches this are predicted to be good.
+GOOD_QUALITY = 0.7
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Quality score of every document from a model that never saw the labels of a quarter of the ids."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.train_quality(docs, read_table(spark, location, "labels").where(~held_out))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")))
