@@ -33,11 +33,10 @@ def schedule_slot_arrays(schedule: DataFrame) -> DataFrame:
     the rest are clipped to ``[0, 10080]``, which changes neither the
     qualification test nor any overlap within a week.
     """
-    clipped = (schedule
+    clipped = (schedule.dropDuplicates(["id", "start_time_utc", "end_time_utc"])
                .select(F.col("id").alias("schedule_id"),
                        F.greatest(F.col("start_time_utc"), F.lit(0)).alias("s"),
-                       F.least(F.col("end_time_utc"), F.lit(WEEK_MINUTES)).alias("e"))
-               .dropDuplicates(["schedule_id", "s", "e"]))
+                       F.least(F.col("end_time_utc"), F.lit(WEEK_MINUTES)).alias("e")))
     usable = F.when(F.col("s") <= F.col("e"), F.struct("s", "e"))
     return (clipped.groupBy("schedule_id")
             .agg(F.filter(F.collect_list(usable), lambda x: x.isNotNull()).alias("slots"),

@@ -25,19 +25,3 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
-
-#: Size of input above which an intermediate shared by many branches is written once
-#: (session setting ``deskpulse.materialize.minBytes``).  Below it, recomputing is cheaper
-#: than a write and a read.
-DEFAULT_MATERIALIZE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (for file scans: the bytes of the files read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def worth_materializing(df: DataFrame) -> bool:
-    """True when ``df``'s input is large enough that writing it once pays off."""
-    threshold = int(df.sparkSession.conf.get("deskpulse.materialize.minBytes", str(DEFAULT_MATERIALIZE_BYTES)))
-    return estimated_bytes(df) >= threshold

@@ -94,19 +94,15 @@ def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     keys, order = list(keys), list(order)
     out = out or f"filled_{value}"
     chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
-    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    if forward:
-        inner = F.last(value, ignorenulls=True).over(inner_w.rowsBetween(Window.unboundedPreceding, 0))
-        tail = F.lead(F.lit(True)).over(inner_w).isNull()
-        carry_frame, pick = (Window.unboundedPreceding, -1), F.last
-    else:
-        inner = F.first(value, ignorenulls=True).over(inner_w.rowsBetween(0, Window.unboundedFollowing))
-        tail = F.lag(F.lit(True)).over(inner_w).isNull()
-        carry_frame, pick = (1, Window.unboundedFollowing), F.first
-    filled = chunked.withColumns({"__inner": inner, _HEAD: tail})
-    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(*carry_frame)
+    # A backward fill runs forward over the reversed order: a frame that starts at each row
+    # and reaches to the end would be read anew for every row.
+    towards = [F.col(c).asc_nulls_first() if forward else F.col(c).desc_nulls_last() for c in (*order, _CHUNK)]
+    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*towards[:-1])
+    inner = F.last(value, ignorenulls=True).over(inner_w.rowsBetween(Window.unboundedPreceding, 0))
+    filled = chunked.withColumns({"__inner": inner, _HEAD: F.lead(F.lit(True)).over(inner_w).isNull()})
+    outer_w = Window.partitionBy(*keys).orderBy(towards[-1]).rowsBetween(Window.unboundedPreceding, -1)
     summary = (filled.where(F.col(_HEAD)).select(*keys, _CHUNK, "__inner")
-               .select(*keys, _CHUNK, pick(F.col("__inner"), ignorenulls=True).over(outer_w).alias(_OUTER)))
+               .select(*keys, _CHUNK, F.last("__inner", ignorenulls=True).over(outer_w).alias(_OUTER)))
     joined = filled.join(summary, on=[*keys, _CHUNK], how="left")
     return (joined.withColumn(out, F.coalesce(F.col("__inner"), F.col(_OUTER)))
             .drop(_CHUNK, "__inner", _HEAD, _OUTER))

@@ -175,14 +175,15 @@ def active_intervals(pauses: DataFrame, keys_df: DataFrame) -> DataFrame:
 
     Pairs without pauses get one interval open at both ends.
     """
-    p = pauses.select("ticket_id", "metric", truncate_to_minute("pause_time").alias("p"),
+    # Several pauses can begin in one minute, so they are put in order by the exact time.
+    p = pauses.select("ticket_id", "metric", F.col("pause_time").alias("at"), truncate_to_minute("pause_time").alias("p"),
                       truncate_to_minute("resume_time").alias("r"))
-    linked = with_neighbours(p, ["ticket_id", "metric"], ["p", "r"], ["r"], direction="prev")
+    linked = with_neighbours(p, ["ticket_id", "metric"], ["at", "r"], ["r"], direction="prev")
     # Before each pause: from the previous resume (or open) to the pause.
     before = linked.where(~F.col("prev_exists") | F.col("prev_r").isNotNull()).select(
         "ticket_id", "metric", F.col("prev_r").alias("active_start"), F.col("p").alias("active_end"))
     # After the last pause, if it resumed.
-    last = (p.groupBy("ticket_id", "metric").agg(F.max(F.struct("p", "r")).alias("m"))
+    last = (p.groupBy("ticket_id", "metric").agg(F.max(F.struct("at", "r")).alias("m"))
             .where(F.col("m.r").isNotNull())
             .select("ticket_id", "metric", F.col("m.r").alias("active_start"),
                     F.lit(None).cast("timestamp").alias("active_end")))

@@ -2,7 +2,7 @@
 
 ``location`` is a folder of Parquet tables or a catalog namespace.  Jobs that
 depend on an evaluation time take ``as_of`` (default: the session's
-``deskpulse.as_of`` setting, else ``deskpulse.session.DEFAULT_AS_OF``).
+``deskpulse.as_of`` setting, else the current time).
 Nothing here collects data to the driver; every result is a lazy plan.
 """
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.materialize import worth_materializing
 from deskpulse.operators import durations as D
 from deskpulse.operators.activity import ACTIVITY_COLUMNS, ticket_activity_metrics
 from deskpulse.sources.tables import HelpDeskTables
@@ -48,12 +47,11 @@ def ticket_metrics(t: HelpDeskTables, mode: str, as_of: str,
                    durations: dict[str, DataFrame] | None = None) -> DataFrame:
     """The 24-column wide metrics table for ``mode``; tickets missing from a duration get NULLs.
 
-    The clean change log feeds a dozen branches here; when it is large it is
-    de-duplicated once and read back from files (see ``worth_materializing``).
+    The clean change log feeds a dozen branches here; it is
+    de-duplicated once and read back from files.
     """
     if durations is None:
-        if worth_materializing(t.raw("ticket_field_history")):
-            t = t.materialized()
+        t = t.materialized()
         durations = duration_views(t, mode, as_of)
     wide = ticket_activity_metrics(t)
     for df in durations.values():

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-#: Evaluation time used when a job is not given one: the cut-off that closes
-#: open status intervals and ends open SLA pauses.  Override per call, or for a
-#: whole session with the ``deskpulse.as_of`` setting.
-DEFAULT_AS_OF = "2025-03-01 00:00:00"
+#: Evaluation time of this process for jobs that are given none, see ``use_evaluation_time``.
+_process_as_of: str | None = None
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,11 +51,20 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_evaluation_time(as_of: str | None) -> None:
+    """Evaluate this process's jobs at ``as_of`` where they are given no other time; None: at the current time."""
+    global _process_as_of
+    _process_as_of = as_of
+
+
 def evaluation_time(spark: SparkSession, as_of: str | None = None) -> str:
-    """The evaluation time for a job: the argument, the session setting, or the default."""
-    if as_of:
-        return as_of
-    return spark.conf.get("deskpulse.as_of", DEFAULT_AS_OF) or DEFAULT_AS_OF
+    """The cut-off that closes open status intervals and ends open SLA pauses.
+
+    It is the argument, else the session setting ``deskpulse.as_of``, else the
+    process's time (``use_evaluation_time``), else the current time in UTC.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return as_of or spark.conf.get("deskpulse.as_of", None) or _process_as_of or now
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ def spark():
     session = build_session("local[*]", app_name="deskpulse-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("deskpulse.as_of", "2025-03-01 00:00:00")
     yield session
 
 

@@ -54,3 +54,9 @@ def test_unknown_schedule_is_null(spark):
            .select(F.expr(business_minutes_sql("o", "l", "slots", "week_total")).alias("b"))
            .first())
     assert row.b is None
+
+
+def test_slots_that_differ_only_outside_the_week_count_each(spark):
+    schedule = spark.createDataFrame([(1, -120, 60), (1, -60, 60), (1, -60, 60)], "id long, start_time_utc long, end_time_utc long")
+    spans = spark.createDataFrame([(1, 0, 60)], "schedule_id long, o long, l long").join(schedule_slot_arrays(schedule), "schedule_id")
+    assert spans.select(F.expr(business_minutes_sql("o", "l", "slots", "week_total"))).first()[0] == 120

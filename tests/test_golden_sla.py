@@ -43,6 +43,12 @@ def test_pause_is_subtracted_before_counting(spark):
     assert _deadline(spark, "2024-01-08 09:00", history) == utc("2024-01-08 12:00")
 
 
+def test_two_pauses_in_one_minute_the_second_without_end(spark):
+    history = [status(1, "2024-01-08 10:00:10", "pending"), status(1, "2024-01-08 10:00:20", "open"),
+               status(1, "2024-01-08 10:00:40", "pending")]
+    assert _deadline(spark, "2024-01-08 09:00", history) is None
+
+
 def test_pause_over_night(spark):
     history = [status(1, "2024-01-08 18:00", "pending"), status(1, "2024-01-09 10:00", "open")]
     assert _deadline(spark, "2024-01-08 16:00", history) == utc("2024-01-09 11:00")
