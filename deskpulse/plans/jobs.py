@@ -446,9 +446,14 @@ def load_help_desk_tables(spark: SparkSession, location: str, store_root: str |
 
 
 def quarantine_history_rows(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
-    """Changes that cannot be used, with the reason; stored as the quarantine table."""
-    _, failing = Q.quarantine_history(_t(spark, location))
-    return _store(spark, location, store_root).publish(failing, "quarantine_history")
+    """Changes that cannot be used, with the reason; stored as the quarantine table.
+
+    The other changes are stored as ``usable_history``, from which later jobs read.
+    """
+    usable, failing = Q.quarantine_history(_t(spark, location))
+    store = _store(spark, location, store_root)
+    store.publish(usable, "usable_history")
+    return store.publish(failing, "quarantine_history")
 
 
 def history_quality_report(spark: SparkSession, location: str) -> DataFrame:

@@ -89,6 +89,28 @@ def merge_field_history_increments(t: HelpDeskTables, store: TableStore, name: s
     return store.write(merge_changes(current, delivered), name, watermark=new_watermark)
 
 
+def merge_stream_batch(batch: DataFrame, batch_id: int, stream: str, store: TableStore, name: str) -> None:
+    """Merge one micro-batch of raw change rows into the stored clean log, once.
+
+    The version's writer note holds the stream, the batch and the watermark that
+    the stream found when it took over the table.  Rows delivered up to that
+    watermark are in the table already; later ones may come in any order.
+    """
+    found = store.latest(name)
+    if found is not None and found[1] is None:
+        raise ValueError(f"stored table {name} has no watermark; rebuild it before streaming into it")
+    current, watermark = (store.read(name), found[1]) if found else (None, None)
+    merged_before = watermark
+    owner, *position = (store.writer(name) or "").split(".")
+    if owner == stream:
+        if int(position[0]) >= batch_id:
+            return
+        merged_before = int(position[1]) if position[1] else None
+    delivered = _window(batch, merged_before, None)
+    note = f"{stream}.{batch_id}.{'' if merged_before is None else merged_before}"
+    store.write(merge_changes(current, delivered), name, watermark=_new_watermark(delivered, watermark), writer=note)
+
+
 def changed_tickets(t: HelpDeskTables, after: int | None, cutoff: str | None) -> DataFrame:
     """Ids of tickets with any row delivered in ``(after, cutoff]``."""
     ids = _window(t.raw("ticket"), after, cutoff).select(F.col("id").alias("ticket_id"))

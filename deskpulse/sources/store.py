@@ -1,12 +1,12 @@
 """Writing result tables as versioned Parquet folders.
 
 Each write of table ``name`` goes to a new folder
-``<root>/<name>/v<utc time>_<run id>[_wm<watermark>]``.  Spark marks a folder
+``<root>/<name>/v<utc time>_<run id>[_wm<watermark>][_by<writer>]``.  Spark marks a folder
 complete with ``_SUCCESS`` when the write commits, so a run stopped midway
 leaves an incomplete folder that readers ignore, and a rerun simply writes a
 new one.  Readers take the newest complete version: writing "replaces" a
-table without ever deleting a folder, and a watermark kept in the folder name
-is committed atomically with the data it describes.
+table without ever deleting a folder, and a watermark and writer kept in the folder
+name are committed atomically with the data they describe.
 
 The root defaults to a folder in the session's warehouse
 (``spark.sql.warehouse.dir``), which on a cluster is shared storage.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import warehouse_root
 
-_VERSION = re.compile(r"^v(\d{8}T\d{12})_([0-9a-f]+)(?:_wm(-?\d+))?$")
+_VERSION = re.compile(r"^v(\d{8}T\d{12})_([0-9a-f]+)(?:_wm(-?\d+))?(?:_by([0-9a-z.-]+))?$")
 
 
 def source_tag(location: str) -> str:
@@ -82,12 +82,22 @@ class TableStore:
         found = self.latest(name)
         return None if found is None else found[1]
 
-    def write(self, df: DataFrame, name: str, watermark: int | None = None) -> DataFrame:
-        """Write a new version of ``name`` and return a DataFrame reading it back."""
+    def writer(self, name: str) -> str | None:
+        """What the writer of the newest complete version noted about itself."""
+        found = self.latest(name)
+        return None if found is None else _VERSION.match(found[0].rsplit("/", 1)[1]).group(4)
+
+    def write(self, df: DataFrame, name: str, watermark: int | None = None, writer: str | None = None) -> DataFrame:
+        """Write a new version of ``name`` and return a DataFrame reading it back.
+
+        ``writer`` may hold digits, lower-case letters, dots and hyphens.
+        """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         folder = f"v{stamp}_{uuid.uuid4().hex[:12]}"
         if watermark is not None:
             folder += f"_wm{int(watermark)}"
+        if writer is not None:
+            folder += f"_by{writer}"
         path = f"{self.root}/{name}/{folder}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

@@ -13,17 +13,20 @@ chunked, partitioned operators rather than held in one state entry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.operators.activity import ACTIVITY_COLUMNS, ticket_activity_metrics
 from deskpulse.operators.sla import sla_instance_outcomes
-from deskpulse.sources.incremental import merge_changes
+from deskpulse.sources.incremental import merge_stream_batch
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.store import TableStore
 from deskpulse.sources.tables import HelpDeskTables
-from deskpulse.streaming.micro_batches import BatchLog, last_batch, upsert_by_key
+from deskpulse.streaming.micro_batches import BatchLog, already_applied, upsert_by_key
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str,
@@ -33,15 +36,22 @@ def read_table_stream(spark: SparkSession, folder: str, table: str,
             .parquet(folder))
 
 
-def _start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _start(df: DataFrame, apply: Callable[[DataFrame, int, str], None], checkpoint: str, name: str,
+           available_now: bool) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``apply`` with its id and the stream's.
 
+    The stream's id is kept in its checkpoint, so it stays the same after a restart.
+    """
+    stream: Future[str] = Future()
 
-def _already_applied(store: TableStore, name: str, batch_id: int) -> bool:
-    done = last_batch(store, name)
-    return done is not None and done >= batch_id
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, batch_id, stream.result())
+
+    writer = df.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    stream.set_result(str(query.id))
+    return query
 
 
 # Change-log ingest -------------------------------------------------------------------------
@@ -49,14 +59,16 @@ def _already_applied(store: TableStore, name: str, batch_id: int) -> bool:
 def stream_field_history_ingest(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                                 name: str = "clean_field_history", available_now: bool = True,
                                 max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Upsert delivered change-log rows into the clean change log, by change identity."""
+    """Upsert delivered change-log rows into the clean change log, by change identity.
+
+    The table may also be maintained by ``merge_field_history_increments``, one
+    at a time: each skips the deliveries that the other has merged.  For that,
+    files must arrive in delivery order, with all rows of one instant in one file.
+    """
     stream = read_table_stream(spark, source, "ticket_field_history", max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(store, name, batch_id):
-            return
-        current = store.read(name) if store.exists(name) else None
-        store.write(merge_changes(current, batch), name, watermark=batch_id)
+    def apply(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        merge_stream_batch(batch, batch_id, stream_id, store, name)
 
     return _start(stream, apply, checkpoint, "field_history_ingest", available_now)
 
@@ -77,16 +89,16 @@ def stream_hourly_change_counts(spark: SparkSession, source: str, store: TableSt
     log = BatchLog(store, f"{name}__log", schema)
     stream = read_table_stream(spark, source, "ticket_field_history", max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(store, name, batch_id):
+    def apply(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        if already_applied(store, name, batch_id, stream_id):
             return
-        log.append(batch, batch_id)
+        log.append(batch, batch_id, stream_id)
         windows = (batch.select(F.date_trunc("hour", "updated").alias("window_start"), "field_name").distinct())
         everything = log.read().withColumn("window_start", F.date_trunc("hour", "updated"))
         affected = everything.join(windows, ["window_start", "field_name"], "left_semi").drop("window_start")
         current = store.read(name) if store.exists(name) else None
         merged = upsert_by_key(current, _hourly_counts(affected), windows, ["window_start", "field_name"])
-        store.write(merged, name, watermark=batch_id)
+        store.write(merged, name, watermark=batch_id, writer=stream_id)
 
     return _start(stream, apply, checkpoint, "hourly_change_counts", available_now)
 
@@ -115,11 +127,11 @@ class _TicketRecompute:
         self.store, self.name, self.static = store, name, static
         self.logs = {t: BatchLog(store, f"{name}__{t}", SCHEMAS[t]) for t in tables}
 
-    def log(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def log(self, batch: DataFrame, batch_id: int, stream: str) -> DataFrame:
         touched = None
         for table, log in self.logs.items():
             rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
-            log.append(rows, batch_id)
+            log.append(rows, batch_id, stream)
             ids = rows.select("ticket_id")
             touched = ids if touched is None else touched.unionByName(ids)
         return touched.distinct()
@@ -155,16 +167,16 @@ def stream_ticket_activity(spark: SparkSession, history_source: str, comment_sou
     stream = _envelope(spark, {"ticket_field_history": history_source, "ticket_comment": comment_source},
                        max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(store, name, batch_id):
+    def apply(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        if already_applied(store, name, batch_id, stream_id):
             return
-        touched = job.log(batch, batch_id)
+        touched = job.log(batch, batch_id, stream_id)
         t = job.tables_for(touched)
         seen = (t.raw("ticket_field_history").select("ticket_id")
                 .unionByName(t.raw("ticket_comment").select("ticket_id")).distinct())
         fresh = ticket_activity_metrics(t).join(seen, "ticket_id", "left_semi").select("ticket_id", *ACTIVITY_COLUMNS)
         current = store.read(name) if store.exists(name) else None
-        store.write(upsert_by_key(current, fresh, touched, ["ticket_id"]), name, watermark=batch_id)
+        store.write(upsert_by_key(current, fresh, touched, ["ticket_id"]), name, watermark=batch_id, writer=stream_id)
 
     return _start(stream, apply, checkpoint, "ticket_activity", available_now)
 
@@ -186,15 +198,15 @@ def stream_sla_breach_alerts(spark: SparkSession, sources: dict[str, str], stati
     job = _TicketRecompute(store, name, tables, fixed)
     stream = _envelope(spark, {t: sources[t] for t in tables}, max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(store, name, batch_id):
+    def apply(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        if already_applied(store, name, batch_id, stream_id):
             return
-        touched = job.log(batch, batch_id)
+        touched = job.log(batch, batch_id, stream_id)
         t = job.tables_for(touched)
         outcomes = sla_instance_outcomes(t, as_of)
         alerts = (outcomes.where(F.col("outcome") == "breached")
                   .select("ticket_id", "metric", "instance_id", "breach_time", "fulfilled_at"))
         current = store.read(name) if store.exists(name) else None
-        store.write(upsert_by_key(current, alerts, touched, ["ticket_id"]), name, watermark=batch_id)
+        store.write(upsert_by_key(current, alerts, touched, ["ticket_id"]), name, watermark=batch_id, writer=stream_id)
 
     return _start(stream, apply, checkpoint, "sla_breach_alerts", available_now)
