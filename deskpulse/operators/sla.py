@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
-from deskpulse.functions.ordered import with_neighbours, with_running_sum
+from deskpulse.functions.ordered import with_fill, with_neighbours, with_running_sum
 from deskpulse.functions.timecalc import (add_minutes, earlier_of_open, sunday_week_start,
                                           truncate_to_minute, truncated_minutes_between)
 from deskpulse.operators.business_time import dated_slots_for_weeks, weekly_capacity
@@ -358,13 +358,16 @@ def sla_instance_outcomes(t: HelpDeskTables, as_of: str, targets: DataFrame | No
         reply_instances = sla_metric_by_ticket(t).where(F.col("metric").isin(*REPLY_METRICS))
         targets = sla_response_time_targets(t, as_of, instances=reply_instances, with_pauses=False)
     reply = targets.where(F.col("metric").isin(*REPLY_METRICS))
+    # The first staff reply at or after each start is filled backwards over one sequence per ticket,
+    # so a ticket with many instances and replies is neither joined with itself nor held by one task.
+    starts = reply.select(*INSTANCE_KEY, "sla_policy_id", "sla_start_time", "breach_time",
+                          F.col("sla_start_time").alias("at"), F.lit(False).alias("is_reply"))
     staff_replies = (t.comment_events.where(F.col("public"))
                      .join(t.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-                     .select(F.col("ticket_id").alias("__t"), "created"))
-    cond = (F.col("ticket_id") == F.col("__t")) & (F.col("created") >= F.col("sla_start_time"))
-    fulfilled = (reply.select(*INSTANCE_KEY, "sla_start_time").join(staff_replies, cond)
-                 .groupBy(*INSTANCE_KEY).agg(F.min("created").alias("fulfilled_at")))
-    out = reply.join(fulfilled, INSTANCE_KEY, "left")
+                     .select("ticket_id", F.col("created").alias("at"), F.lit(True).alias("is_reply"),
+                             F.col("created").alias("replied")))
+    out = with_fill(starts.unionByName(staff_replies, allowMissingColumns=True), ["ticket_id"], ["at", "is_reply"],
+                    "replied", forward=False, out="fulfilled_at").where(~F.col("is_reply"))
     cutoff = F.to_timestamp(F.lit(as_of))
     outcome = (F.when(F.col("breach_time").isNull(), F.lit("no_deadline"))
                .when(F.col("fulfilled_at") <= F.col("breach_time"), F.lit("met"))

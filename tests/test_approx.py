@@ -40,3 +40,18 @@ def test_reply_time_quantiles_within_rank_tolerance(spark):
         assert row.answered == len(v)
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert _within(v, q, row[name]), (row.priority, name)
+
+
+def test_resolution_time_quantiles_by_group_within_rank_tolerance(spark):
+    folder = data_dir("sf0.01")
+    t = load_tables(spark, folder)
+    values = {}
+    for r in (D.full_resolution_time_multi(t).join(t.ticket.select(F.col("id").alias("ticket_id"), "group_id"), "ticket_id")
+              .where(F.col("full_resolution_time_in_business_minutes").isNotNull()).collect()):
+        values.setdefault(r.group_id, []).append(r.full_resolution_time_in_business_minutes)
+    rows = jobs.approx_resolution_time_quantiles_by_group(spark, folder).collect()
+    assert {r.group_id for r in rows} == set(values)
+    for row in rows:
+        v = sorted(values[row.group_id])
+        assert row.solved == len(v)
+        assert _within(v, 0.5, row.p50) and _within(v, 0.9, row.p90), row.group_id
