@@ -1,29 +1,30 @@
-"""Previous and next rows within a key, without putting a hot key in one task.
+"""Steps along the ordered rows of a key, without putting a hot key in one task.
 
 A window ``partitionBy(key).orderBy(time)`` sends every row of a key to one
 task.  A change log where one ticket holds a large share of all rows turns
-that task into the whole job.  ``with_neighbours`` splits each key into
-consecutive time chunks: the window runs per ``(key, chunk)`` and only the
-rows at a chunk's edge look further, using a per-chunk summary (one row per
-key and chunk, so small) that is itself windowed by key.  Results equal those
-of the plain window.
+that task into the whole job.  ``ordered_steps`` cuts each key's rows into
+time chunks.  Its windows run per chunk; what a row needs from other chunks
+comes from a summary with one row per chunk, which alone is windowed by key.
+Results equal those of the plain window.
+
+All values that a caller wants (previous, next, filled, numbered, summed) come
+from one call, and so from one shuffle of the rows.  The summary reads the same
+shuffled rows again wherever the caller uses the keys, ordering columns and values
+and no others; else Spark shuffles them twice, each time with the columns needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Default chunk width in seconds.  A key's rows are split at these boundaries
 #: of the first ordering column.
-DEFAULT_CHUNK_SECONDS = 24 * 60 * 60
+DEFAULT_CHUNK_SECONDS = 60 * 60
 
 _CHUNK = "__chunk"
-_EDGE = "__edge"
-_HEAD = "__head"
-_OUTER = "__outer"
 
 
 def time_chunk(ts: Column | str, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -32,120 +33,87 @@ def time_chunk(ts: Column | str, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column
     return F.floor(F.unix_seconds(c) / F.lit(seconds)).cast("long")
 
 
-def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    values: Sequence[str], direction: str = "next", prefix: str | None = None,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add the ``values`` of the next (or previous) row of the same key.
+def ordered_steps(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
+                  following: Mapping[str, str] | None = None, has_next: str | None = None,
+                  preceding: Mapping[str, str] | None = None, has_prev: str | None = None,
+                  filled: Mapping[str, str] | None = None, filled_back: Mapping[str, str] | None = None,
+                  number: str | None = None, totals: Mapping[str, str] | None = None,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``df`` with columns that depend on other rows of the same key.
 
-    ``order`` lists columns sorted ascending with NULLs first; the first must
-    be a timestamp, which decides the chunk.  The new columns are named
-    ``prefix + value`` (prefix defaults to ``next_`` or ``prev_``), plus
-    ``prefix + "exists"`` telling whether such a row exists, so that a NULL
-    value can be told apart from no row.
-    """
-    if direction not in ("next", "prev"):
-        raise ValueError("direction must be 'next' or 'prev'")
-    forward = direction == "next"
-    prefix = prefix if prefix is not None else ("next_" if forward else "prev_")
-    keys, order, values = list(keys), list(order), list(values)
-
-    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
-    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    shift = F.lead if forward else F.lag
-    back = F.lag if forward else F.lead
-    inner = chunked.withColumns({
-        _EDGE: shift(F.lit(True)).over(inner_w).isNull(),
-        _HEAD: back(F.lit(True)).over(inner_w).isNull(),
-        **{f"{prefix}{v}": shift(F.col(v)).over(inner_w) for v in values},
-    })
-
-    # The row a chunk hands to its neighbour (its first row for the chunk
-    # before it, its last row for the chunk after it) is flagged by the same
-    # window, so the per-chunk summary is a filter on data already
-    # partitioned by (key, chunk); only the summary itself is shuffled.
-    packed = F.struct(*[F.col(v).alias(f"v_{i}") for i, v in enumerate(values)])
-    heads = inner.where(F.col(_HEAD)).select(*keys, _CHUNK, packed.alias("__row"))
-    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK)
-    summary = heads.select(*keys, _CHUNK, shift(F.col("__row")).over(outer_w).alias(_OUTER))
-
-    joined = inner.join(summary, on=[*keys, _CHUNK], how="left")
-    outer = F.col(_OUTER)
-    at_edge = F.col(_EDGE)
-    result = joined.withColumns({
-        **{f"{prefix}{v}": F.when(at_edge, outer[f"v_{i}"]).otherwise(F.col(f"{prefix}{v}"))
-           for i, v in enumerate(values)},
-        f"{prefix}exists": F.when(at_edge, outer.isNotNull()).otherwise(F.lit(True)),
-    })
-    return result.drop(_CHUNK, _EDGE, _HEAD, _OUTER)
-
-
-def with_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-              forward: bool = True, out: str | None = None,
-              chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Fill NULLs of ``value`` from the nearest non-NULL row of the same key.
-
-    Forward: the last non-NULL value at or before each row.  Backward: the
-    first non-NULL value at or after each row.  Chunked like
-    ``with_neighbours``, so a hot key does not land in one task: the chunk's
-    last (forward) or first (backward) row already holds the chunk's fill,
-    and a window over those rows alone carries it across chunks.  To tell a
-    cleared value from a row that carries none, wrap the value in a struct.
+    ``order`` lists columns sorted ascending with NULLs first; the first must be
+    a timestamp, which decides the chunk.  Rows that tie in all of them must hold
+    equal values.  The mappings go from new column to the column it is taken from:
+
+    * ``following``, ``preceding``: the value of the next or previous row.
+      ``has_next`` and ``has_prev`` name columns that tell whether there is one.
+    * ``filled``: the last value that isn't NULL at or before the row;
+      ``filled_back``: the first one at or after it.  To tell a cleared value
+      from a row that carries none, wrap the value in a struct.
+    * ``totals``: the running total up to and including the row.
+
+    ``number`` names a column that numbers the key's rows from 1.
     """
-    keys, order = list(keys), list(order)
-    out = out or f"filled_{value}"
-    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
+    place = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    # As one struct, which is never NULL, the chunk's identity also joins rows whose key is NULL.
+    chunk = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)],
+                     time_chunk(order[0], chunk_seconds).alias("period"))
+    rows = df.withColumn(_CHUNK, chunk).repartition(_CHUNK)
+
+    up_to_here = (Window.unboundedPreceding, 0)
+    forwards = Window.partitionBy(_CHUNK).orderBy(*order)
     # A backward fill runs forward over the reversed order: a frame that starts at each row
     # and reaches to the end would be read anew for every row.
-    towards = [F.col(c).asc_nulls_first() if forward else F.col(c).desc_nulls_last() for c in (*order, _CHUNK)]
-    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*towards[:-1])
-    inner = F.last(value, ignorenulls=True).over(inner_w.rowsBetween(Window.unboundedPreceding, 0))
-    filled = chunked.withColumns({"__inner": inner, _HEAD: F.lead(F.lit(True)).over(inner_w).isNull()})
-    outer_w = Window.partitionBy(*keys).orderBy(towards[-1]).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (filled.where(F.col(_HEAD)).select(*keys, _CHUNK, "__inner")
-               .select(*keys, _CHUNK, F.last("__inner", ignorenulls=True).over(outer_w).alias(_OUTER)))
-    joined = filled.join(summary, on=[*keys, _CHUNK], how="left")
-    return (joined.withColumn(out, F.coalesce(F.col("__inner"), F.col(_OUTER)))
-            .drop(_CHUNK, "__inner", _HEAD, _OUTER))
-
-
-def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "seq",
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order``, chunked so a hot key spreads over tasks.
-
-    Rows within a chunk are numbered by a window; each chunk's offset is the
-    row count of the key's earlier chunks, read from each chunk's last row.
-    """
-    keys, order = list(keys), list(order)
-    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
-    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    numbered = chunked.withColumns({"__rn": F.row_number().over(inner_w),
-                                    _HEAD: F.lead(F.lit(True)).over(inner_w).isNull()})
-    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (numbered.where(F.col(_HEAD)).select(*keys, _CHUNK, "__rn")
-               .select(*keys, _CHUNK, F.coalesce(F.sum("__rn").over(outer_w), F.lit(0)).alias(_OUTER)))
-    joined = numbered.join(offsets, on=[*keys, _CHUNK], how="left")
-    return (joined.withColumn(out, (F.col(_OUTER) + F.col("__rn")).cast("long"))
-            .drop(_CHUNK, "__rn", _HEAD, _OUTER))
-
-
-def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Running total of ``value`` per key in ``order`` (rows up to and including each row).
-
-    Chunked like the other helpers: a window sums within (key, chunk) and the
-    totals of a key's earlier chunks, read from each chunk's last row, are
-    added, so one key with a very long sequence is spread over many tasks.
-    """
-    keys, order = list(keys), list(order)
-    chunked = df.withColumn(_CHUNK, time_chunk(order[0], chunk_seconds))
-    inner_w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    summed = chunked.withColumns({
-        "__run": F.sum(F.coalesce(F.col(value), F.lit(0))).over(inner_w.rowsBetween(Window.unboundedPreceding, 0)),
-        _HEAD: F.lead(F.lit(True)).over(inner_w).isNull(),
-    })
-    outer_w = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (summed.where(F.col(_HEAD)).select(*keys, _CHUNK, "__run")
-               .select(*keys, _CHUNK, F.coalesce(F.sum("__run").over(outer_w), F.lit(0)).alias(_OUTER)))
-    joined = summed.join(offsets, on=[*keys, _CHUNK], how="left")
-    return (joined.withColumn(out, F.col(_OUTER) + F.col("__run"))
-            .drop(_CHUNK, "__run", _HEAD, _OUTER))
+    backwards = Window.partitionBy(_CHUNK).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    chunks = Window.partitionBy(*keys)
+    in_turn = chunks.orderBy(F.col(_CHUNK)["period"])
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    after = chunks.orderBy(F.col(_CHUNK)["period"].desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+
+    # For each new column: its value within the chunk, the chunk's part in the summary,
+    # what other chunks contribute, and how the two are put together.
+    within: dict[str, Column] = {}
+    summary: dict[str, Column] = {}
+    outside: dict[str, Column] = {}
+    result: dict[str, Column] = {}
+
+    def neighbour(values: Mapping[str, str], exists: str | None, shift: Callable[..., Column],
+                  nearest: Callable[[Column], Column], name: str) -> None:
+        if not values and not exists:
+            return
+        edge, row = f"__{name}_edge", f"__{name}_row"
+        within[edge] = shift(F.lit(True)).over(forwards).isNull()
+        summary[row] = nearest(F.struct(place.alias("place"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values.values())]))
+        outside[row] = shift(F.col(row)).over(in_turn)
+        for i, (out, value) in enumerate(values.items()):
+            within[out] = shift(F.col(value)).over(forwards)
+            result[out] = F.when(F.col(edge), F.col(row)[f"v{i}"]).otherwise(F.col(out))
+        if exists:
+            result[exists] = ~F.col(edge) | F.col(row).isNotNull()
+
+    def fill(values: Mapping[str, str], window, latest: Callable[[Column], Column], others, name: str) -> None:
+        for i, (out, value) in enumerate(values.items()):
+            part = f"__{name}_{i}"
+            within[out] = F.last(value, ignorenulls=True).over(window.rowsBetween(*up_to_here))
+            summary[part] = latest(F.when(F.col(value).isNotNull(), F.struct(place.alias("place"), F.col(value).alias("v"))))["v"]
+            outside[part] = F.last(part, ignorenulls=True).over(others)
+            result[out] = F.coalesce(F.col(out), F.col(part))
+
+    neighbour(following or {}, has_next, F.lead, F.min, "next")
+    neighbour(preceding or {}, has_prev, F.lag, F.max, "prev")
+    fill(filled or {}, forwards, F.max, before, "fill")
+    fill(filled_back or {}, backwards, F.min, after, "back")
+    amounts = {out: F.coalesce(F.col(value), F.lit(0)) for out, value in (totals or {}).items()}
+    for i, (out, amount) in enumerate((amounts | ({number: F.lit(1)} if number else {})).items()):
+        part = f"__total_{i}"
+        within[out] = F.sum(amount).over(forwards.rowsBetween(*up_to_here))
+        summary[part] = F.sum(amount)
+        outside[part] = F.coalesce(F.sum(part).over(before), F.lit(0))
+        result[out] = F.col(out) + F.col(part)
+
+    # All rows of a chunk have its keys.  Taking them from the rows keeps later filters on a key above
+    # the shuffle, where they don't make the two readers of it differ.
+    per_chunk = (rows.groupBy(_CHUNK).agg(*[F.min(k).alias(k) for k in keys], *[c.alias(name) for name, c in summary.items()])
+                 .select(_CHUNK, *[c.alias(name) for name, c in outside.items()]))
+    return (rows.withColumns(within).join(per_chunk, _CHUNK, "left").withColumns(result)
+            .select(*df.columns, *[out for out in result if out not in df.columns]))

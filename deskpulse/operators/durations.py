@@ -17,16 +17,20 @@ aggregations on ``ticket_id``; no ticket is processed on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.business_time import with_business_minutes
-from deskpulse.operators.timelines import (first_reply_at, schedule_as_of, schedule_segments,
-                                           schedule_timeline, solve_milestones,
+from deskpulse.operators.timelines import (first_reply_at, schedule_as_of, schedule_timeline,
+                                           segment_minutes, solve_milestones,
                                            status_schedule_intervals, status_timeline)
 from deskpulse.functions.timecalc import minutes_between
 from deskpulse.sources.tables import HelpDeskTables
 
+#: Durations that end with a reply or a solve.
+STOP_METRICS = ("reply_time", "first_resolution_time", "full_resolution_time")
 #: Status classes of the wait-time metrics.
 AGENT_WAIT_STATUSES = ("pending",)
 REQUESTER_WAIT_STATUSES = ("new", "open", "hold")
@@ -46,76 +50,86 @@ def _tickets(t: HelpDeskTables) -> DataFrame:
     return t.ticket.select(F.col("id").alias("ticket_id"), "created_at")
 
 
-def _stops(t: HelpDeskTables, metric: str) -> tuple[DataFrame, str]:
-    if metric == "reply_time":
-        return first_reply_at(t.comment_events, t.staff_ids), "responded_at"
-    milestones = solve_milestones(t.history)
-    if metric == "first_resolution_time":
-        return milestones.select("ticket_id", "first_solved_at"), "first_solved_at"
-    if metric == "full_resolution_time":
-        return milestones.select("ticket_id", "last_solved_at"), "last_solved_at"
-    raise ValueError(f"unknown duration metric {metric}")
+def _stops(t: HelpDeskTables, metrics: Sequence[str]) -> DataFrame:
+    """One row per ticket with any of the metrics' stop events: their instants, in columns named by metric."""
+    replies = first_reply_at(t.comment_events, t.staff_ids).withColumnRenamed("responded_at", "reply_time")
+    solves = solve_milestones(t.history).withColumnsRenamed(
+        {"first_solved_at": "first_resolution_time", "last_solved_at": "full_resolution_time"})
+    if "reply_time" not in metrics:
+        found = solves
+    elif len(metrics) == 1:
+        found = replies
+    else:
+        found = replies.join(solves, "ticket_id", "full")
+    return found.select("ticket_id", *metrics)
+
+
+def _minute_columns(metrics: Sequence[str]) -> list[str]:
+    return [f"{m}_in_{kind}_minutes" for m in metrics for kind in ("calendar", "business")]
 
 
-def single_schedule_duration(t: HelpDeskTables, metric: str) -> DataFrame:
-    """Minutes from creation to the stop event, on the schedule in force before the stop.
+def single_schedule_durations(t: HelpDeskTables, metrics: Sequence[str] = STOP_METRICS) -> DataFrame:
+    """Minutes from creation to each metric's stop event, on the schedule in force before the stop.
 
     One row per ticket; NULL when the stop never happened.
     """
-    stops, stop_col = _stops(t, metric)
-    base = _tickets(t).join(stops, "ticket_id", "left")
-    calendar = F.when(F.col(stop_col).isNotNull(),
-                      F.greatest(_zero(), minutes_between("created_at", stop_col)))
-    base = base.withColumn("calendar", calendar)
-    sched = schedule_as_of(t.ticket_schedule, stops, stop_col).select("ticket_id", "schedule_id")
-    with_sched = base.join(sched, "ticket_id", "left")
-    out = with_business_minutes(with_sched, "created_at", "calendar", "schedule_id",
-                                t.slot_arrays, "business")
-    return out.select("ticket_id",
-                      F.col("calendar").alias(f"{metric}_in_calendar_minutes"),
-                      F.col("business").alias(f"{metric}_in_business_minutes"))
-
-
-def multi_schedule_duration(t: HelpDeskTables, metric: str) -> DataFrame:
-    """Minutes to the stop event summed over every assignment segment, each on its own schedule.
-
-    Reply time has a row per ticket; resolution times only for solved tickets.
+    stops = _stops(t, metrics)
+
+    def in_force(metric: str) -> Column:
+        earlier = F.when(F.col("created_at") < F.col(metric), F.struct("created_at", "schedule_id"))
+        return F.max(earlier)["schedule_id"].alias(f"__{metric}_schedule")
+
+    schedules = t.ticket_schedule.join(stops, "ticket_id").groupBy("ticket_id").agg(*map(in_force, metrics))
+    out = _tickets(t).join(stops, "ticket_id", "left").join(schedules, "ticket_id", "left")
+    for m in metrics:
+        calendar = F.when(F.col(m).isNotNull(), F.greatest(_zero(), minutes_between("created_at", m)))
+        out = with_business_minutes(out.withColumn(f"{m}_in_calendar_minutes", calendar), "created_at",
+                                    f"{m}_in_calendar_minutes", f"__{m}_schedule", t.slot_arrays, f"{m}_in_business_minutes")
+    return out.select("ticket_id", *_minute_columns(metrics))
+
+
+def multi_schedule_durations(t: HelpDeskTables, metrics: Sequence[str] = STOP_METRICS) -> DataFrame:
+    """Minutes to each metric's stop event summed over every assignment segment, each on its own schedule.
+
+    One row per ticket with any stop and an assignment; NULL where a metric's stop never happened.
     """
-    stops, stop_col = _stops(t, metric)
-    segments = schedule_segments(schedule_timeline(t.ticket_schedule), stops, stop_col)
-    measured = with_business_minutes(segments, "start_time", "calendar_minutes", "schedule_id",
-                                     t.slot_arrays, "business")
-    totals = measured.groupBy("ticket_id").agg(
-        F.sum("calendar_minutes").cast("long").alias(f"{metric}_in_calendar_minutes"),
-        F.sum("business").cast("long").alias(f"{metric}_in_business_minutes"))
-    tickets = _tickets(t).select("ticket_id")
-    if metric != "reply_time":
-        tickets = tickets.join(stops.select("ticket_id"), "ticket_id", "left_semi")
-    return tickets.join(totals, "ticket_id", "left")
+    segments = schedule_timeline(t.ticket_schedule).join(_stops(t, metrics), "ticket_id")
+    for m in metrics:
+        segments = with_business_minutes(segments.withColumn(f"{m}_in_calendar_minutes", segment_minutes(F.col(m))), "start_time",
+                                         f"{m}_in_calendar_minutes", "schedule_id", t.slot_arrays, f"{m}_in_business_minutes")
+    return segments.groupBy("ticket_id").agg(*[F.sum(c).cast("long").alias(c) for c in _minute_columns(metrics)])
+
+
+def _for_solved_tickets(t: HelpDeskTables, durations: DataFrame) -> DataFrame:
+    solved = _tickets(t).select("ticket_id").join(solve_milestones(t.history), "ticket_id", "left_semi")
+    return solved.join(durations, "ticket_id", "left")
 
 
 def reply_time_single(t: HelpDeskTables) -> DataFrame:
-    return single_schedule_duration(t, "reply_time")
+    return single_schedule_durations(t, ["reply_time"])
 
 
 def first_resolution_time_single(t: HelpDeskTables) -> DataFrame:
-    return single_schedule_duration(t, "first_resolution_time")
+    return single_schedule_durations(t, ["first_resolution_time"])
 
 
 def full_resolution_time_single(t: HelpDeskTables) -> DataFrame:
-    return single_schedule_duration(t, "full_resolution_time")
+    return single_schedule_durations(t, ["full_resolution_time"])
 
 
 def reply_time_multi(t: HelpDeskTables) -> DataFrame:
-    return multi_schedule_duration(t, "reply_time")
+    """One row per ticket."""
+    return _tickets(t).select("ticket_id").join(multi_schedule_durations(t, ["reply_time"]), "ticket_id", "left")
 
 
 def first_resolution_time_multi(t: HelpDeskTables) -> DataFrame:
-    return multi_schedule_duration(t, "first_resolution_time")
+    """Only solved tickets have a row."""
+    return _for_solved_tickets(t, multi_schedule_durations(t, ["first_resolution_time"]))
 
 
 def full_resolution_time_multi(t: HelpDeskTables) -> DataFrame:
-    return multi_schedule_duration(t, "full_resolution_time")
+    """Only solved tickets have a row."""
+    return _for_solved_tickets(t, multi_schedule_durations(t, ["full_resolution_time"]))
 
 
 def _wait_sums(pieces: DataFrame) -> list:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordered import with_fill, with_neighbours, with_sequence
+from deskpulse.functions.ordered import ordered_steps
 from deskpulse.functions.timecalc import minutes_between, month_start, utc_date
 from deskpulse.operators.activity import reopen_counts
 from deskpulse.operators.business_time import with_business_minutes
@@ -54,8 +54,7 @@ def status_transition_matrix(t: HelpDeskTables) -> DataFrame:
 def group_handoff_matrix(t: HelpDeskTables) -> DataFrame:
     """Transfers between support groups: consecutive group changes with two different integer values."""
     changes = field_changes(t.history, "group_id")
-    linked = with_neighbours(changes, ["ticket_id", "field_name"], ["updated", "value"], ["value"],
-                             direction="prev")
+    linked = ordered_steps(changes, ["ticket_id"], ["updated", "value"], preceding={"prev_value": "value"})
     pairs = linked.select("ticket_id", integer_or_null(F.col("prev_value")).alias("from_group"),
                           integer_or_null(F.col("value")).alias("to_group"))
     handoffs = pairs.where(F.col("from_group").isNotNull() & F.col("to_group").isNotNull()
@@ -66,24 +65,23 @@ def group_handoff_matrix(t: HelpDeskTables) -> DataFrame:
 
 def solve_reopen_cycles(t: HelpDeskTables) -> DataFrame:
     """Each run of consecutive 'solved' status changes, and what followed it."""
-    changes = field_changes(t.history, "status").select("ticket_id", "field_name", "value", "updated")
-    keys, order = ["ticket_id", "field_name"], ["updated", "value"]
-    prev = with_neighbours(changes, keys, order, ["value"], direction="prev")
-    both = with_neighbours(prev, keys, order, ["value", "updated"], direction="next")
+    changes = field_changes(t.history, "status")
+    keys, order = ["ticket_id"], ["updated", "value"]
+    both = ordered_steps(changes, keys, order, preceding={"prev_value": "value"},
+                         following={"next_value": "value", "next_updated": "updated"})
     solved = F.coalesce(F.col("value") == F.lit(SOLVED), F.lit(False))
     prev_solved = F.coalesce(F.col("prev_value") == F.lit(SOLVED), F.lit(False))
     next_solved = F.coalesce(F.col("next_value") == F.lit(SOLVED), F.lit(False))
     bounds = (both.where(solved & (~prev_solved | ~next_solved))
               .select(*keys, *order, (~prev_solved).alias("starts"), (~next_solved).alias("ends"),
-                      F.col("next_exists").alias("has_next"), F.col("next_value").alias("after_value"),
+                      F.col("next_value").alias("after_value"),
                       F.col("next_updated").alias("after_at")))
-    paired = with_neighbours(bounds, keys, order, ["after_value", "after_at", "has_next"], direction="next",
-                             prefix="end_")
+    paired = ordered_steps(bounds, keys, order, following={"end_after_value": "after_value", "end_after_at": "after_at"})
     runs = paired.where(F.col("starts")).select(
         "ticket_id", F.col("updated").alias("solved_at"),
         F.when(F.col("ends"), F.col("after_value")).otherwise(F.col("end_after_value")).alias("next_status"),
         F.when(F.col("ends"), F.col("after_at")).otherwise(F.col("end_after_at")).alias("next_at"))
-    numbered = with_sequence(runs, ["ticket_id"], ["solved_at"], out="cycle_number")
+    numbered = ordered_steps(runs, ["ticket_id"], ["solved_at"], number="cycle_number")
     return numbered.select("ticket_id", "cycle_number", "solved_at", "next_status", "next_at",
                            F.coalesce(F.col("next_status") == F.lit("open"), F.lit(False)).alias("reopened"))
 
@@ -92,8 +90,7 @@ def priority_escalations(t: HelpDeskTables) -> DataFrame:
     """Rises and falls between consecutive ranked priorities, and the highest ever set."""
     changes = field_changes(t.history, "priority")
     rank_map = F.create_map(*[x for k, v in PRIORITY_RANKS.items() for x in (F.lit(k), F.lit(v))])
-    linked = with_neighbours(changes, ["ticket_id", "field_name"], ["updated", "value"], ["value"],
-                             direction="prev")
+    linked = ordered_steps(changes, ["ticket_id"], ["updated", "value"], preceding={"prev_value": "value"})
     ranked = linked.select("ticket_id", "value", rank_map[F.col("value")].alias("r"),
                            rank_map[F.col("prev_value")].alias("pr"))
     both = F.col("r").isNotNull() & F.col("pr").isNotNull()
@@ -120,9 +117,8 @@ def status_time_by_group(t: HelpDeskTables, as_of: str) -> DataFrame:
         "ticket_id", "updated", "field_name", "value",
         F.when(F.col("field_name") == "status", F.struct(F.col("value").alias("v"))).alias("st"),
         F.when(F.col("field_name") == "group_id", F.struct(integer_or_null(F.col("value")).alias("v"))).alias("gr"))
-    keys, order = ["ticket_id"], ["updated", "field_name", "value"]
-    filled = with_fill(with_fill(events, keys, order, "st", out="cur_st"), keys, order, "gr", out="cur_gr")
-    linked = with_neighbours(filled, keys, order, ["updated"], direction="next")
+    linked = ordered_steps(events, ["ticket_id"], ["updated", "field_name", "value"],
+                           filled={"cur_st": "st", "cur_gr": "gr"}, following={"next_updated": "updated"})
     end = F.coalesce(F.col("next_updated"), F.to_timestamp(F.lit(as_of)))
     spans = (linked.where(F.col("cur_st").isNotNull() & F.col("cur_gr").isNotNull())
              .select("ticket_id", F.col("cur_gr.v").alias("group_id"), F.col("cur_st.v").alias("status"),
@@ -205,8 +201,7 @@ def comment_response_intervals(t: HelpDeskTables) -> DataFrame:
     replies = staff_replies(t).select("ticket_id", F.col("id").alias("comment_id"), "created",
                                       F.lit(0).alias("kind"), F.col("created").alias("reply_at"))
     stream = asks.unionByName(replies)
-    filled = with_fill(stream, ["ticket_id"], ["created", "kind", "comment_id"], "reply_at", forward=False,
-                       out="replied_at")
+    filled = ordered_steps(stream, ["ticket_id"], ["created", "kind", "comment_id"], filled_back={"replied_at": "reply_at"})
     out = filled.where(F.col("kind") == 1)
     return out.select("comment_id", "ticket_id", "created", "replied_at",
                       F.when(F.col("replied_at").isNotNull(), minutes_between("created", "replied_at"))
@@ -250,11 +245,11 @@ def agent_activity_sessions(t: HelpDeskTables, gap_minutes: int = 30) -> DataFra
                            .select("user_id", "ticket_id", F.col("created").alias("at"))))
     events = events.withColumn("__rid", F.monotonically_increasing_id())
     keys, order = ["user_id"], ["at", "ticket_id", "__rid"]
-    linked = with_neighbours(events, keys, order, ["at"], direction="prev")
+    linked = ordered_steps(events, keys, order, preceding={"prev_at": "at"}, has_prev="prev_exists")
     gap = F.unix_micros("at") - F.unix_micros("prev_at")
     starts = linked.withColumn("__start", F.when(~F.col("prev_exists") | (gap > gap_minutes * 60_000_000),
                                                  F.col("at")))
-    sessions = with_fill(starts, keys, order, "__start", out="session_start")
+    sessions = ordered_steps(starts, keys, order, filled={"session_start": "__start"})
     return (sessions.groupBy("user_id", "session_start")
             .agg(F.max("at").alias("session_end"), F.count(F.lit(1)).alias("events"),
                  F.countDistinct("ticket_id").alias("tickets")))
@@ -315,7 +310,7 @@ def ticket_lifecycle_log(t: HelpDeskTables) -> DataFrame:
         "ticket_id", F.col("time").alias("event_time"), F.lit("sla").alias("event_type"),
         F.col("metric").alias("name"), F.col("instance_id").cast("string").alias("value"), none_l.alias("actor_id"))
     events = changes.unionByName(comments).unionByName(schedules).unionByName(slas)
-    numbered = with_sequence(events, ["ticket_id"], ["event_time", "event_type", "name", "value", "actor_id"])
+    numbered = ordered_steps(events, ["ticket_id"], ["event_time", "event_type", "name", "value", "actor_id"], number="seq")
     return numbered.select("ticket_id", "seq", "event_time", "event_type", "name", "value", "actor_id")
 
 

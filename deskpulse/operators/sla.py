@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
-from deskpulse.functions.ordered import with_fill, with_neighbours, with_running_sum
+from deskpulse.functions.ordered import ordered_steps
 from deskpulse.functions.timecalc import (add_minutes, earlier_of_open, sunday_week_start,
                                           truncate_to_minute, truncated_minutes_between)
 from deskpulse.operators.business_time import dated_slots_for_weeks, weekly_capacity
@@ -113,31 +113,32 @@ def sla_target_point_in_time(t: HelpDeskTables) -> DataFrame:
                       (~F.col("target").eqNullSafe(F.col("current_target"))).alias("changed"))
 
 
-def pause_sessions(history: DataFrame) -> DataFrame:
-    """Pause sessions of both pausable metrics for every ticket with status changes.
+def pause_sessions(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pause sessions of the ``wanted`` pairs of ticket and pausable metric.
 
     ``requester_wait_time`` pauses in 'pending'; ``agent_work_time`` in
     'pending', 'hold', and in a 'solved' that precedes the ticket's latest
     status other than solved or closed.  A session runs from its first paused
     change to the next unpaused one (NULL while still paused).
     """
-    changes = field_changes(history, "status").select("ticket_id", "value", "updated")
+    changes = (field_changes(history, "status").select("ticket_id", "value", "updated")
+               .join(wanted, "ticket_id", "left_semi"))
     last_active = (changes.where(F.col("value").isNotNull() & ~F.col("value").isin(SOLVED, "closed"))
                    .groupBy("ticket_id").agg(F.max("updated").alias("__last_active")))
     v = F.col("value")
     agent_paused = (v.isin("pending", "hold")
                     | ((v == F.lit(SOLVED)) & (F.col("updated") < F.col("__last_active"))))
     per_metric = (changes.join(last_active, "ticket_id", "left")
-                  .withColumn("metric", F.explode(F.array(*[F.lit(m) for m in PAUSABLE_METRICS])))
+                  .join(wanted, "ticket_id")
                   .withColumn("paused", F.coalesce(
                       F.when(F.col("metric") == "requester_wait_time", v == F.lit("pending"))
                       .otherwise(agent_paused), F.lit(False)))
                   .select("ticket_id", "metric", "value", "updated", "paused"))
     keys, order = ["ticket_id", "metric"], ["updated", "value"]
-    linked = with_neighbours(per_metric, keys, order, ["paused"], direction="prev")
-    prev_paused = F.col("prev_exists") & F.coalesce(F.col("prev_paused"), F.lit(False))
+    linked = ordered_steps(per_metric, keys, order, preceding={"prev_paused": "paused"})
+    prev_paused = F.coalesce(F.col("prev_paused"), F.lit(False))
     boundaries = linked.where(F.col("paused") != prev_paused).select(*keys, *order, "paused")
-    paired = with_neighbours(boundaries, keys, order, ["updated"], direction="next")
+    paired = ordered_steps(boundaries, keys, order, following={"next_updated": "updated"})
     return paired.where(F.col("paused")).select(
         *keys, F.col("updated").alias("pause_time"), F.col("next_updated").alias("resume_time"))
 
@@ -146,7 +147,7 @@ def sla_pauses(t: HelpDeskTables, instances: DataFrame) -> DataFrame:
     """Pause sessions of the (ticket, metric) pairs that have a pausable SLA instance."""
     wanted = (instances.where(F.col("metric").isin(*PAUSABLE_METRICS))
               .select("ticket_id", "metric").distinct())
-    return pause_sessions(t.history).join(wanted, ["ticket_id", "metric"], "left_semi")
+    return pause_sessions(t.history, wanted)
 
 
 def sla_total_paused(pauses: DataFrame, as_of: str) -> DataFrame:
@@ -178,7 +179,7 @@ def active_intervals(pauses: DataFrame, keys_df: DataFrame) -> DataFrame:
     # Several pauses can begin in one minute, so they are put in order by the exact time.
     p = pauses.select("ticket_id", "metric", F.col("pause_time").alias("at"), truncate_to_minute("pause_time").alias("p"),
                       truncate_to_minute("resume_time").alias("r"))
-    linked = with_neighbours(p, ["ticket_id", "metric"], ["at", "r"], ["r"], direction="prev")
+    linked = ordered_steps(p, ["ticket_id", "metric"], ["at", "r"], preceding={"prev_r": "r"}, has_prev="prev_exists")
     # Before each pause: from the previous resume (or open) to the pause.
     before = linked.where(~F.col("prev_exists") | F.col("prev_r").isNotNull()).select(
         "ticket_id", "metric", F.col("prev_r").alias("active_start"), F.col("p").alias("active_end"))
@@ -280,7 +281,7 @@ def sla_time_left(t: HelpDeskTables, instances: DataFrame, horizon: DataFrame,
     counted so far, including this piece).
     """
     pieces = active_pieces(t, instances, horizon, pauses)
-    counted = with_running_sum(pieces, INSTANCE_KEY, ["piece_start"], "minutes", "__counted")
+    counted = ordered_steps(pieces, INSTANCE_KEY, ["piece_start"], totals={"__counted": "minutes"})
     return (counted.withColumn("time_left", F.col("target") - F.col("__counted"))
             .drop("__counted", "week"))
 
@@ -366,8 +367,8 @@ def sla_instance_outcomes(t: HelpDeskTables, as_of: str, targets: DataFrame | No
                      .join(t.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
                      .select("ticket_id", F.col("created").alias("at"), F.lit(True).alias("is_reply"),
                              F.col("created").alias("replied")))
-    out = with_fill(starts.unionByName(staff_replies, allowMissingColumns=True), ["ticket_id"], ["at", "is_reply"],
-                    "replied", forward=False, out="fulfilled_at").where(~F.col("is_reply"))
+    out = ordered_steps(starts.unionByName(staff_replies, allowMissingColumns=True), ["ticket_id"], ["at", "is_reply"],
+                        filled_back={"fulfilled_at": "replied"}).where(~F.col("is_reply"))
     cutoff = F.to_timestamp(F.lit(as_of))
     outcome = (F.when(F.col("breach_time").isNull(), F.lit("no_deadline"))
                .when(F.col("fulfilled_at") <= F.col("breach_time"), F.lit("met"))

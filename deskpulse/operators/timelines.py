@@ -4,15 +4,15 @@ Each function takes de-duplicated inputs (see ``HelpDeskTables``) and returns
 a lazy DataFrame.  Ordering within a ticket is always by time, then by value
 ascending with NULL first, so ties at one instant have a fixed order: all but
 the last of the tied rows get zero length.  Previous/next rows come from
-``with_neighbours``, which spreads a very busy ticket over many tasks.
+``ordered_steps``, which spreads a very busy ticket over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordered import with_fill, with_neighbours
+from deskpulse.functions.ordered import ordered_steps
 from deskpulse.functions.timecalc import earlier_of_open, minutes_between, whole_seconds_between
 
 SOLVED = "solved"
@@ -30,8 +30,8 @@ def field_value_timeline(history: DataFrame, field: str | None = None) -> DataFr
     ``end_time`` is the next change of the same ticket and field, NULL for the last.
     """
     changes = field_changes(history, field)
-    linked = with_neighbours(changes, ["ticket_id", "field_name"], ["updated", "value"],
-                             ["updated"], direction="next")
+    keys = ["ticket_id"] if field else ["ticket_id", "field_name"]
+    linked = ordered_steps(changes, keys, ["updated", "value"], following={"next_updated": "updated"})
     return linked.select("ticket_id", "field_name", "value",
                          F.col("updated").alias("start_time"),
                          F.col("next_updated").alias("end_time"))
@@ -53,8 +53,7 @@ def status_timeline(history: DataFrame, as_of: str) -> DataFrame:
 def status_transitions(history: DataFrame) -> DataFrame:
     """Every status change with the status it replaced (NULL for a ticket's first)."""
     changes = field_changes(history, "status")
-    linked = with_neighbours(changes, ["ticket_id", "field_name"], ["updated", "value"],
-                             ["value"], direction="prev")
+    linked = ordered_steps(changes, ["ticket_id"], ["updated", "value"], preceding={"prev_value": "value"})
     return linked.select("ticket_id", "updated", F.col("value").alias("status"),
                          F.col("prev_value").alias("prev_status"))
 
@@ -62,8 +61,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
 def schedule_timeline(assignments: DataFrame) -> DataFrame:
     """Schedule assignment intervals; each lasts until the next, the last is open."""
     a = assignments.select("ticket_id", "schedule_id", "created_at").distinct()
-    linked = with_neighbours(a, ["ticket_id"], ["created_at", "schedule_id"], ["created_at"],
-                             direction="next")
+    linked = ordered_steps(a, ["ticket_id"], ["created_at", "schedule_id"], following={"next_created_at": "created_at"})
     return linked.select("ticket_id", "schedule_id", F.col("created_at").alias("start_time"),
                          F.col("next_created_at").alias("end_time"))
 
@@ -105,6 +103,12 @@ def first_schedule(assignments: DataFrame) -> DataFrame:
                     F.col("m.created_at").alias("assigned_at")))
 
 
+def segment_minutes(stop: Column) -> Column:
+    """Calendar minutes of an assignment interval up to a stop instant, 0 where it starts later; NULL without a stop."""
+    stop_time = earlier_of_open(stop, F.col("end_time"))
+    return F.when(stop.isNotNull(), F.greatest(F.lit(0).cast("long"), minutes_between("start_time", stop_time)))
+
+
 def schedule_segments(timeline: DataFrame, stops: DataFrame, stop_col: str) -> DataFrame:
     """Cut assignment intervals at a stop instant and measure each in calendar minutes.
 
@@ -115,8 +119,7 @@ def schedule_segments(timeline: DataFrame, stops: DataFrame, stop_col: str) -> D
     seg = timeline.join(s, "ticket_id")
     stop_time = earlier_of_open(F.col("stop"), F.col("end_time"))
     return seg.select("ticket_id", "schedule_id", "start_time", stop_time.alias("stop_time"),
-                      F.greatest(F.lit(0).cast("long"), minutes_between("start_time", stop_time))
-                      .alias("calendar_minutes"))
+                      segment_minutes(F.col("stop")).alias("calendar_minutes"))
 
 
 def status_schedule_intervals(history: DataFrame, assignments: DataFrame, as_of: str) -> DataFrame:
@@ -141,9 +144,8 @@ def status_schedule_intervals(history: DataFrame, assignments: DataFrame, as_of:
         F.col("schedule_id").alias("sid"), F.lit(None).cast("struct<v:string>").alias("st"),
         F.struct(F.col("schedule_id").alias("v")).alias("sc"))
     events = statuses.unionByName(schedules)
-    keys, order = ["ticket_id"], ["at", "kind", "sv", "sid"]
-    filled = with_fill(with_fill(events, keys, order, "st", out="cur_st"), keys, order, "sc", out="cur_sc")
-    linked = with_neighbours(filled, keys, order, ["at"], direction="next")
+    linked = ordered_steps(events, ["ticket_id"], ["at", "kind", "sv", "sid"],
+                           filled={"cur_st": "st", "cur_sc": "sc"}, following={"next_at": "at"})
     cutoff = F.to_timestamp(F.lit(as_of))
     pieces = (linked.where(F.col("cur_st").isNotNull() & F.col("cur_sc").isNotNull())
               .select("ticket_id", F.col("cur_st.v").alias("status"), F.col("cur_sc.v").alias("schedule_id"),

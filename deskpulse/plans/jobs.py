@@ -497,7 +497,7 @@ def incremental_ticket_metrics(spark: SparkSession, location: str, cutoff: str |
 def publish_metric_views(spark: SparkSession, location: str, mode: str = "multi",
                          as_of: str | None = None) -> DataFrame:
     """Register the seven metric views for one mode and evaluation time; report each view's rows."""
-    t = _t(spark, location)
+    t = _t(spark, location).materialized()
     when = evaluation_time(spark, as_of)
     views = dict(duration_views(t, mode, when))
     views["ticket_metrics"] = ticket_metrics(t, mode, when, durations=views)

@@ -52,7 +52,8 @@ def ticket_metrics(t: HelpDeskTables, mode: str, as_of: str,
     """
     if durations is None:
         t = t.materialized()
-        durations = duration_views(t, mode, as_of)
+        durations = {"single": lambda: {"stops": D.single_schedule_durations(t), "waits": D.wait_times_single(t, as_of)},
+                     "multi": lambda: {"stops": D.multi_schedule_durations(t), "waits": D.wait_times_multi(t, as_of)}}[mode]()
     wide = ticket_activity_metrics(t)
     for df in durations.values():
         wide = wide.join(df, "ticket_id", "left")

@@ -19,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from deskpulse.functions.broadcast import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from deskpulse.functions.broadcast import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from deskpulse.functions.business import schedule_slot_arrays
 from deskpulse.functions.materialize import materialize
 from deskpulse.session import prepare_session
 from deskpulse.sources.schemas import SCHEMAS
 
-#: Size proofs of dimension tables, per (location, table), taken once per process.
-_SMALL_DIMENSIONS: dict[tuple[str, str], bool] = {}
-
 #: Roles whose public comments count as staff replies.
 STAFF_ROLES = ("agent", "admin")
 
@@ -84,6 +81,7 @@ class HelpDeskTables:
         self.names = dict(names or {})
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
+        self._proven_small: dict[str, bool] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "HelpDeskTables":
@@ -101,7 +99,7 @@ class HelpDeskTables:
         replace a shuffle per branch.
         """
         copy = HelpDeskTables(self.spark, self.location, self.names)
-        copy._raw = dict(self._raw)
+        copy._raw, copy._proven_small = dict(self._raw), self._proven_small
         for name in names:
             copy._clean[name] = materialize(getattr(self, name), name)
         return copy
@@ -186,15 +184,12 @@ class HelpDeskTables:
     def _small(self, df: DataFrame, basis: str) -> DataFrame:
         """``df`` marked for broadcast if the dimension it derives from is proven small.
 
-        The proof (a bounded count) is taken once per location and table in a
-        process; tables bound from DataFrames are always counted.
+        The proof (a bounded count) is taken once per bound set of tables, so a
+        table that has grown since is counted again.
         """
-        if self.location == "<frames>":
-            return bounded_broadcast(df)
-        key = (self.location, basis)
-        if key not in _SMALL_DIMENSIONS:
-            _SMALL_DIMENSIONS[key] = row_count_at_most(df, DEFAULT_BROADCAST_ROWS)
-        return F.broadcast(df) if _SMALL_DIMENSIONS[key] else df
+        if basis not in self._proven_small:
+            self._proven_small[basis] = row_count_at_most(df, DEFAULT_BROADCAST_ROWS)
+        return F.broadcast(df) if self._proven_small[basis] else df
 
     @cached_property
     def staff_ids(self) -> DataFrame:

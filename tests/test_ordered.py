@@ -1,4 +1,4 @@
-"""The chunked neighbour, fill and sequence helpers equal plain per-key windows.
+"""The chunked steps equal plain per-key windows.
 
 The input has one very busy key spread over many chunks, quiet keys, ties
 in time and NULL values.
@@ -10,14 +10,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordered import with_fill, with_neighbours, with_running_sum, with_sequence
+from deskpulse.functions.ordered import ordered_steps
 
 
 def _rows(seed=7):
     rng = random.Random(seed)
     base = datetime(2024, 1, 1)
     rows = []
-    for key in range(30):
+    for key in [None, *range(30)]:
         count = 400 if key == 0 else rng.randint(1, 6)
         for i in range(count):
             at = base + timedelta(minutes=rng.randint(0, 60 * 24 * 20))
@@ -35,8 +35,7 @@ def test_neighbours_match_lead_and_lag(spark):
     w = Window.partitionBy("k").orderBy("at", "v")
     expected = df.select("k", "at", "v", F.lead("v").over(w).alias("n"), F.lag("at").over(w).alias("p"),
                          F.lead(F.lit(1)).over(w).isNotNull().alias("ne"))
-    nxt = with_neighbours(df, ["k"], ["at", "v"], ["v"], direction="next", chunk_seconds=3600)
-    both = with_neighbours(nxt, ["k"], ["at", "v"], ["at"], direction="prev", chunk_seconds=3600)
+    both = ordered_steps(df, ["k"], ["at", "v"], following={"next_v": "v"}, has_next="next_exists", preceding={"prev_at": "at"})
     got = both.select("k", "at", "v", F.col("next_v").alias("n"), F.col("prev_at").alias("p"),
                       F.col("next_exists").alias("ne"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
@@ -48,8 +47,7 @@ def test_fill_matches_running_last_and_first(spark):
     expected = df.select("k", "at", "v",
                          F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("f"),
                          F.first("v", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("b"))
-    fwd = with_fill(df, ["k"], ["at", "v"], "v", forward=True, out="f", chunk_seconds=3600)
-    both = with_fill(fwd, ["k"], ["at", "v"], "v", forward=False, out="b", chunk_seconds=3600)
+    both = ordered_steps(df, ["k"], ["at", "v"], filled={"f": "v"}, filled_back={"b": "v"})
     got = both.select("k", "at", "v", "f", "b")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
@@ -58,7 +56,7 @@ def test_sequence_matches_row_number(spark):
     df = _frame(spark)
     w = Window.partitionBy("k").orderBy("at", "v")
     expected = df.select("k", "at", "v", F.row_number().over(w).cast("long").alias("seq"))
-    got = with_sequence(df, ["k"], ["at", "v"], chunk_seconds=3600).select("k", "at", "v", "seq")
+    got = ordered_steps(df, ["k"], ["at", "v"], number="seq").select("k", "at", "v", "seq")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
@@ -66,5 +64,5 @@ def test_running_sum_matches_cumulative_window(spark):
     df = _frame(spark)
     w = Window.partitionBy("k").orderBy("at", "v").rowsBetween(Window.unboundedPreceding, 0)
     expected = df.select("k", "at", "v", F.sum("i").over(w).alias("r"))
-    got = with_running_sum(df, ["k"], ["at", "v"], "i", "r", chunk_seconds=3600).select("k", "at", "v", "r")
+    got = ordered_steps(df, ["k"], ["at", "v"], totals={"r": "i"}).select("k", "at", "v", "r")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -11,6 +11,10 @@ JOBS = ["ticket_metrics_single", "ticket_metrics_multi", "wait_times_multi", "sl
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+#: Most shuffles of an ordered job where nothing is broadcast for its size.
+MOST_SHUFFLES = {"status_transitions": 5, "status_schedule_intervals": 8, "status_time_by_group": 8, "wait_times_multi": 11}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -30,3 +34,18 @@ def test_status_timeline_reads_only_needed_columns(spark):
     assert scan, plan
     assert "_synced_at" not in scan[0] and "user_id" not in scan[0]
     assert "PushedFilters" in scan[0] and "field_name" in scan[0]
+
+
+@pytest.mark.parametrize("name", MOST_SHUFFLES)
+def test_ordered_steps_shuffle_the_rows_once(spark, name):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    shuffles = [line for line in lines if line.lstrip(" :+-|").startswith("Exchange ")]
+    assert len(shuffles) <= MOST_SHUFFLES[name]
