@@ -19,6 +19,8 @@ Steps:
    with the one that has the n-gram earliest, which joins a large group of near
    copies with one pair per node.  Then all pairs that share a prefix n-gram and
    still lie in different components are compared, which makes the result whole.
+   Most of them only quote the same passage; they go before their sets are read,
+   because their n-grams spread too differently over hash ranges to be similar.
 
 Shingles are 64-bit hashes and a set's identity is 128 bits of them.
 """
@@ -41,6 +43,8 @@ from deskpulse.llm.shingles import mix, shingle_sets
 FRAGMENTS = 8
 #: An n-gram seen in this many documents, counted where a task sees it at least twice, is ordered last.
 REPEATED_FROM = 8
+#: Hash ranges in which each set's n-grams are counted.
+RANGES = 64
 #: Nodes that share a repeated n-gram are spread over this many groups.
 SPREAD = 64
 
@@ -69,12 +73,13 @@ def _profiles(repeated: np.ndarray):
                 ordered, rare = _in_order(shingles, repeated)
                 first, second = mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)
                 prefix = ordered[:len(ordered) // 5 + 1].view(np.int64)
-                rows.append((len(shingles), first.view(np.int64), second.view(np.int64), rare, prefix))
-            n, first, second, rare, prefix = zip(*rows) if rows else ((),) * 5
+                counts = np.bincount((shingles % np.uint64(RANGES)).astype(np.int64), minlength=RANGES).astype(np.int32)
+                rows.append((len(shingles), first.view(np.int64), second.view(np.int64), rare, prefix, counts))
+            n, first, second, rare, prefix, counts = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                 pa.array(rare, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_a", "set_b", "rare", "prefix"])
+                 pa.array(rare, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
+                ["id", "n_shingles", "set_a", "set_b", "rare", "prefix", "counts"])
     return run
 
 
@@ -120,6 +125,18 @@ def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
                     (F.col("x.n") + F.col("y.n")).alias("sizes")).distinct())
 
 
+def _spread_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose counts per hash range allow a link.
+
+    The counts' differences add up to at most the number of n-grams that only one
+    of the sets has, and a link allows a ninth of both sizes there.
+    """
+    counts = nodes.select("node", "counts").dropDuplicates(["node"])
+    both = (pairs.join(counts.withColumnsRenamed({"node": "a", "counts": "counts_a"}), "a")
+            .join(counts.withColumnsRenamed({"node": "b", "counts": "counts_b"}), "b"))
+    return both.where("9 * aggregate(zip_with(counts_a, counts_b, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= sizes").select(pairs.columns)
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The pairs ``a, b`` whose similarity is at least 80 %, by overlaps counted per fragment and summed."""
     wanted = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node"))
@@ -153,10 +170,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeated = bitmap_of(counted, F.col("shingle"))
 
     profiles = materialize(texts.mapInArrow(
-        _profiles(repeated), "id long, n_shingles long, set_a long, set_b long, rare long, prefix array<long>"), "profiles")
+        _profiles(repeated), "id long, n_shingles long, set_a long, set_b long, rare long, prefix array<long>, counts array<int>"), "profiles")
     nodes = (profiles.where("n_shingles > 0").groupBy("set_a", "set_b")
              .agg(F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
-                  F.first("prefix").alias("prefix")).where("node is not null"))
+                  F.first("prefix").alias("prefix"), F.first("counts").alias("counts")).where("node is not null"))
     shared = materialize(_shared_postings(nodes), "postings")
 
     earliest = shared.groupBy("shingle").agg(F.min(F.struct("pos", "n", "node")).alias("e")).select("shingle", "e.*")
@@ -167,7 +184,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = placed.join(several.select("shingle"), "shingle", "left_semi")
-    rest = materialize(_pairs(apart, apart, "x.root < y.root").join(compared, ["a", "b"], "left_anti"), "pairs")
+    rest = _pairs(apart, apart, "x.root < y.root").join(compared, ["a", "b"], "left_anti")
+    rest = materialize(_spread_alike(rest, nodes), "pairs")
     roots = connected_components(links.union(_linked(rest, texts, repeated)))
 
     groups = (nodes.select("set_a", "set_b", "node").join(roots, "node", "left")
