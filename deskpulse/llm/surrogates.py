@@ -13,7 +13,8 @@ and texts that speak of one person still do.
 
 Since such surrogates could meet, all entities of the table are checked: where
 two have the same surrogate, or one equals another entity, the later ones try
-again until all are distinct.
+again until all are distinct.  After a few tries surrogates grow, so that there
+are enough however many entities share a short format.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ GIVEN_NAMES = (
 )
 #: Letters that replace each other: vowels and consonants of Latin and Cyrillic script.
 LETTERS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгдзклмнпрст")
-#: Surrogates are tried this often before the job gives up.
-ATTEMPTS = 20
+#: Surrogates keep the entity's length in so many tries; each further try makes them one letter or digit longer.
+SAME_LENGTH_TRIES = 3
 
 _NAMES = "|".join(name for names in GIVEN_NAMES for name in names)
 _ENTITY = re.compile(rf"""(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
@@ -78,8 +79,8 @@ def _stream(key: bytes, kind: str, entity: str, attempt: int) -> random.Random:
     return random.Random(hmac.new(key, f"{kind}\0{attempt}\0{entity}".encode(), hashlib.sha256).digest())
 
 
-def _like(text: str, choose: random.Random) -> str:
-    """Other digits and letters in the same places, of the same kind, script and case."""
+def _like(text: str, choose: random.Random, more: int = 0) -> str:
+    """Other digits and letters in the same places, of the same kind, script and case, and so many ``more`` at the end."""
     out = []
     for c in text:
         if c.isdigit():
@@ -90,6 +91,11 @@ def _like(text: str, choose: random.Random) -> str:
             out.append(new.upper() if c.isupper() else new)
         else:
             out.append(c)
+    if more:
+        further = "0123456789"
+        if any(map(str.isalpha, text)):
+            further = "".join(LETTERS[2:] if any("Ѐ" <= c <= "ӿ" for c in text) else LETTERS[:2])
+        out += choose.choices(further.upper() if text.isupper() else further, k=more)
     return "".join(out)
 
 
@@ -107,15 +113,18 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         _stream(key, kind, names[0], 0).shuffle(cycle)
         return cycle[(cycle.index(entity) + 1) % len(cycle)]
     choose = _stream(key, kind, entity, attempt)
+    more = max(0, attempt + 1 - SAME_LENGTH_TRIES)
     if kind == "ip":
+        if more:  # IPv4 is crowded; IPv6 has a range for made-up addresses
+            return "2001:db8:" + ":".join(f"{choose.randrange(1, 1 << 16):x}" for _ in range(6))
         return ".".join(str(choose.randrange(1, 255)) for _ in range(4))
     if kind == "email":
         name, _, host = entity.partition("@")
-        return f"{_like(name, choose)}@{_like(host.rpartition('.')[0], choose)}.example"
+        return f"{_like(name, choose, more)}@{_like(host.rpartition('.')[0], choose)}.example"
     if kind == "phone" and entity.startswith("+"):
         country, gap, rest = re.fullmatch(r"(\+\d+)(\D?)(.*)", entity, re.DOTALL).groups()
-        return country + gap + _like(rest, choose) if rest else _like(entity, choose)
-    new = _like(entity, choose)
+        return country + gap + _like(rest, choose, more) if rest else _like(entity, choose, more)
+    new = _like(entity, choose, more)
     if kind == "number":
         digits = re.sub(r"\D", "", entity)
         if _check_digit(digits[:-1]) == digits[-1]:
@@ -132,7 +141,7 @@ def _retries(found: DataFrame, key: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, new], [*batch.schema.names, "surrogate"])
 
     tried = found.where("kind <> 'given'").select("kind", "entity", F.lit(0).alias("attempt"))
-    for _ in range(ATTEMPTS):
+    while True:
         proposed = materialize(tried.mapInArrow(propose, "kind string, entity string, attempt int, surrogate string"), "surrogates")
         claims = proposed.select(F.col("surrogate").alias("value"), F.struct("attempt", "entity", "kind").alias("claim")).union(
             proposed.select("entity", F.lit(None)))
@@ -143,7 +152,6 @@ def _retries(found: DataFrame, key: bytes) -> DataFrame:
         moved = F.col("surrogate_known") & ~F.coalesce(F.struct("attempt", "entity", "kind") == F.col("first"), F.lit(False))
         tried = (proposed.join(disputed.withColumn("surrogate_known", F.lit(True)), "surrogate", "left")
                  .select("kind", "entity", (F.col("attempt") + F.coalesce(moved, F.lit(False)).cast("int")).alias("attempt")))
-    raise RuntimeError("some surrogates are still not distinct")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text", count_column: str = "n_replaced") -> DataFrame:

@@ -1,5 +1,6 @@
 """Surrogates of personal data.  All names, addresses and numbers are made up for the test."""
 
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -42,3 +43,21 @@ def test_surrogates_stay_distinct(spark):
     got = replace_personal_data(crowded, KEY).collect()
     before = crowded.distinct().count()
     assert len(got) == 350 and len({r["text"] for r in got}) == before
+
+
+def test_more_names_than_surrogates_of_their_length(spark):
+    names = [a + b for a in "BCDFGHJKLMNPRSTVWZ" for b in "aeiou"]
+    got = replace_personal_data(spark.createDataFrame([(f"Anna {n}",) for n in names], "text string"), KEY).collect()
+    families = {r["text"].split()[1] for r in got}
+    assert len(families) == len(names) and families.isdisjoint(names)
+
+
+def test_late_tries_grow_in_kind():
+    late = {kind: surrogate(KEY, kind, entity, 6) for kind, entity in (
+        ("family", "Ли"), ("phone", "+1 555 013 77"), ("number", "4539 1488 0343 6467"), ("email", "--@a.example"), ("ip", "10.0.0.1"))}
+    assert re.fullmatch("[А-Я][а-я]{5}", late["family"])
+    assert re.fullmatch(r"\+1 \d{3} \d{3} \d{6}", late["phone"])
+    digits = late["number"].replace(" ", "")
+    assert len(digits) == 20 and surrogates._check_digit(digits[:-1]) == digits[-1]
+    assert re.fullmatch(r"--\d{4}@[aeiou]\.example", late["email"])
+    assert ipaddress.ip_address(late["ip"]).version == 6
