@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,7 @@ def take_snapshot(groups: DataFrame) -> Snapshot:
 
 
 def known_texts(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """``hash, digest, known_id`` of the groups whose text the snapshot holds already."""
+    """``hash, digest, known_id, copies`` of the groups whose text the snapshot holds already."""
     def screen(rows: pd.DataFrame, built: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or built.empty:
             return rows[["hash"]][:0]
@@ -72,19 +73,27 @@ def known_texts(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     passed = bounded_broadcast(passed)
     old = snapshot.texts.join(passed, "hash", "left_semi").select("hash", F.col("text").alias("old"), F.col("keep_id").alias("known_id"))
     return (groups.join(passed, "hash", "left_semi").join(old, "hash").where("text = old")
-            .select("hash", "digest", "known_id"))
+            .select("hash", "digest", "known_id", "copies"))
 
 
 def _id_ranges(rows: DataFrame, batches: int) -> Sequence[Column]:
-    """Conditions that cut the rows into successive ranges of ids; rows without an id come first."""
+    """Conditions that cut the rows into successive ranges of ids; rows without an id come last."""
     low, high = rows.agg(F.min("id"), F.max("id")).first()
     if low is None or batches < 2:
         return [F.lit(True)]
     cuts = sorted({low + (high - low + 1) * k // batches for k in range(1, batches)})
-    upto = [F.coalesce(F.col("id") < F.lit(cut), F.lit(True)) for cut in cuts]
+    upto = [F.coalesce(F.col("id") < F.lit(cut), F.lit(False)) for cut in cuts]
     return [upto[0], *(a & ~b for a, b in zip(upto[1:], upto)), ~upto[-1]]
 
 
+def _with_matches(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """``texts`` with the copies that later batches hold of them, and a row for each of these batches."""
+    text = ["hash", "digest", "keep_id"]
+    later = matches.groupBy(text).agg(F.sum("copies").alias("later"))
+    counted = texts.join(later, text, "left").withColumn("group_size", F.col("group_size") + F.coalesce("later", F.lit(0))).select(texts.columns)
+    return counted.union(matches.join(counted.drop("batch"), text).select(texts.columns))
+
+
 def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", batches: int = 2) -> DataFrame:
     """For every row the row that stays of its equal texts: the one with the smallest id.
 
@@ -97,24 +106,25 @@ def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), normalised(F.col(text_column)).alias("text"))
-    snapshots, found = [], []
-    for in_range in _id_ranges(rows, batches):
-        groups = materialize(group_batch(rows.where(in_range)), "texts")
-        result = groups.select("hash", "digest", "keep_id", "copies")
-        fresh = groups
+    ranges = _id_ranges(rows, batches)
+    snapshots, texts, matches = [], [], []
+    for batch, in_range in enumerate(ranges):
+        groups = fresh = materialize(group_batch(rows.where(in_range)), "texts")
         for snapshot in snapshots:
             known = materialize(known_texts(groups, snapshot), "known")
-            result = (result.join(known, ["hash", "digest"], "left")
-                      .select("hash", "digest", F.coalesce("known_id", "keep_id").alias("keep_id"), "copies"))
+            matches.append(known.select(F.lit(batch).alias("batch"), "hash", "digest", F.col("known_id").alias("keep_id"), "copies"))
             fresh = fresh.join(bounded_broadcast(known), ["hash", "digest"], "left_anti")
-        found.append(result)
-        if len(found) < batches:
-            snapshots.append(take_snapshot(fresh if fresh is groups else materialize(fresh, "texts")))
-    every = found[0]
-    for result in found[1:]:
-        every = every.union(result)
-    kept = every.groupBy("hash", "digest").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    return (rows.select("id", F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("digest"))
-            .join(kept, ["hash", "digest"])
+        last = batch + 1 == len(ranges)
+        if snapshots:
+            fresh = materialize(fresh.drop("text") if last else fresh, "texts")
+        texts.append(fresh.select(F.lit(batch).alias("batch"), "hash", "digest", "keep_id", F.col("copies").alias("group_size")))
+        if not last:
+            snapshots.append(take_snapshot(fresh))
+    kept = reduce(DataFrame.union, texts)
+    if matches:
+        kept = _with_matches(kept, reduce(DataFrame.union, matches))
+    number = F.coalesce(*(F.when(in_range, F.lit(batch)) for batch, in_range in enumerate(ranges)))
+    return (rows.select("id", number.alias("batch"), F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("digest"))
+            .join(kept, ["batch", "hash", "digest"])
             .select(F.col("id").alias(id_column), "keep_id", "group_size", F.expr("id <=> keep_id").alias("kept"),
                     F.col("digest").alias("text_sha256")))

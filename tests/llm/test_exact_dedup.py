@@ -54,3 +54,10 @@ def test_equal_hashes_do_not_make_equal_texts(spark):
     clash = spark.createDataFrame([(3, "new"), (4, "same")], "id long, text string")
     incoming = group_batch(clash).withColumn("hash", F.when(F.col("text") == "new", F.xxhash64(F.lit("old"))).otherwise(F.col("hash")))
     assert [r["known_id"] for r in known_texts(incoming, take_snapshot(stored)).collect()] == [2]
+
+
+def test_copies_of_later_batches_come_from_the_matches(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (8, "a"), (9, "a")], "doc_id long, text string")
+    assert {tuple(r)[:3] for r in find_duplicates(df).collect()} == {(i, 1, 4) for i in (1, 2, 8, 9)}
+    monkeypatch.setattr(exact_dedup, "known_texts", lambda groups, snapshot: known_texts(groups, snapshot).limit(0))
+    assert {tuple(r)[:3] for r in find_duplicates(df).collect()} == {(1, 1, 2), (2, 1, 2), (8, 8, 2), (9, 8, 2)}
