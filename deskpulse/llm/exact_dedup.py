@@ -61,15 +61,24 @@ def take_snapshot(groups: DataFrame) -> Snapshot:
     return Snapshot(groups, materialize(filters, "filters"), buckets)
 
 
+def _dealt(groups: DataFrame, snapshot: Snapshot) -> tuple[DataFrame, int]:
+    """``hash, bucket, part`` of the groups, and the number of parts into which each bucket is dealt, however few texts the snapshot has."""
+    parts = groups.count() // (snapshot.buckets * BUCKET_TEXTS) + 1
+    return groups.select("hash", F.pmod("hash", F.lit(snapshot.buckets)).alias("bucket"),
+                         F.pmod(F.shiftrightunsigned("hash", 32), F.lit(parts)).cast("long").alias("part")), parts
+
+
 def known_texts(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     """``hash, digest, known_id, copies`` of the groups whose text the snapshot holds already."""
     def screen(rows: pd.DataFrame, built: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or built.empty:
             return rows[["hash"]][:0]
-        return rows.loc[may_contain(tuple(built.iloc[0][1:]), rows["hash"].to_numpy(np.int64)), ["hash"]]
+        return rows.loc[may_contain(tuple(built.iloc[0][["seed", "segment", "segments", "slots"]]), rows["hash"].to_numpy(np.int64)), ["hash"]]
 
-    passed = materialize(groups.select("hash", F.pmod("hash", F.lit(snapshot.buckets)).alias("bucket")).groupBy("bucket")
-                         .cogroup(snapshot.filters.groupBy("bucket")).applyInPandas(screen, "hash long").distinct(), "screened")
+    dealt, parts = _dealt(groups, snapshot)
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    passed = materialize(dealt.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part"))
+                         .applyInPandas(screen, "hash long").distinct(), "screened")
     passed = bounded_broadcast(passed)
     old = snapshot.texts.join(passed, "hash", "left_semi").select("hash", F.col("text").alias("old"), F.col("keep_id").alias("known_id"))
     return (groups.join(passed, "hash", "left_semi").join(old, "hash").where("text = old")

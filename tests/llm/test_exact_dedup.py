@@ -61,3 +61,12 @@ def test_copies_of_later_batches_come_from_the_matches(spark, monkeypatch):
     assert {tuple(r)[:3] for r in find_duplicates(df).collect()} == {(i, 1, 4) for i in (1, 2, 8, 9)}
     monkeypatch.setattr(exact_dedup, "known_texts", lambda groups, snapshot: known_texts(groups, snapshot).limit(0))
     assert {tuple(r)[:3] for r in find_duplicates(df).collect()} == {(1, 1, 2), (2, 1, 2), (8, 8, 2), (9, 8, 2)}
+
+
+def test_a_small_snapshot_screens_a_large_batch_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_TEXTS", 50)
+    stored = take_snapshot(group_batch(spark.createDataFrame([(1, "7"), (2, "other")], "id long, text string")))
+    incoming = group_batch(spark.range(10, 2010).select("id", (F.col("id") - 10).cast("string").alias("text")))
+    dealt, _ = exact_dedup._dealt(incoming, stored)
+    assert max(r["count"] for r in dealt.groupBy("bucket", "part").count().collect()) < 150
+    assert [r["known_id"] for r in known_texts(incoming, stored).collect()] == [1]
