@@ -9,7 +9,7 @@ Steps:
 
 1. All n-grams get one global order: those that repeat often come last, the
    rest is ordered by hash.  The order decides only how fast the join is.
-2. Documents with equal sets become one node.  A linked pair must share an
+2. Documents with equal sets become one node, named by a row of its own.  A linked pair must share an
    n-gram among the first fifth of both sets ("prefix"), at places from which
    the rest can still reach the needed overlap.
 3. *Vertical partitioning*: the global order is cut into ``FRAGMENTS`` ranges.
@@ -65,16 +65,20 @@ def _in_order(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, i
     return np.concatenate((shingles[~often], shingles[often])), int(len(shingles) - often.sum())
 
 
+def _identity(shingles: np.ndarray) -> tuple[np.int64, np.int64]:
+    """The 128 bits that stand for a set."""
+    return mix(shingles).sum(dtype=np.uint64).view(np.int64), mix(~shingles).sum(dtype=np.uint64).view(np.int64)
+
+
 def _profiles(repeated: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch.column(1)):
                 ordered, rare = _in_order(shingles, repeated)
-                first, second = mix(shingles).sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)
                 prefix = ordered[:len(ordered) // 5 + 1].view(np.int64)
                 counts = np.bincount((shingles % np.uint64(RANGES)).astype(np.int64), minlength=RANGES).astype(np.int32)
-                rows.append((len(shingles), first.view(np.int64), second.view(np.int64), rare, prefix, counts))
+                rows.append((len(shingles), *_identity(shingles), rare, prefix, counts))
             n, first, second, rare, prefix, counts = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
@@ -88,16 +92,18 @@ def _fragments(repeated: np.ndarray, wanted: np.ndarray):
         for batch in batches:
             ids = np.nan_to_num(batch.column(0).to_numpy(zero_copy_only=False)).astype(np.int64)
             batch = batch.filter(pa.array(in_bitmap(wanted, ids.view(np.uint64))))
-            nodes, numbers, parts = [], [], []
-            for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
+            firsts, seconds, numbers, parts = [], [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                first, second = _identity(shingles)
                 often = in_bitmap(repeated, shingles)
                 ranges = (shingles >> np.uint64(62)).astype(np.int64) % (FRAGMENTS // 2) + often * (FRAGMENTS // 2)
                 for fragment in np.unique(ranges):
-                    nodes.append(node)
+                    firsts.append(first)
+                    seconds.append(second)
                     numbers.append(int(fragment))
                     parts.append(shingles[ranges == fragment].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(numbers, pa.int32()),
-                                              pa.array(parts, pa.list_(pa.int64()))], ["node", "fragment", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()), pa.array(numbers, pa.int32()),
+                                              pa.array(parts, pa.list_(pa.int64()))], ["set_a", "set_b", "fragment", "part"])
     return run
 
 
@@ -131,22 +137,23 @@ def _spread_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     The counts' differences add up to at most the number of n-grams that only one
     of the sets has, and a link allows a ninth of both sizes there.
     """
-    counts = nodes.select("node", "counts").dropDuplicates(["node"])
+    counts = nodes.select("node", "counts")
     both = (pairs.join(counts.withColumnsRenamed({"node": "a", "counts": "counts_a"}), "a")
             .join(counts.withColumnsRenamed({"node": "b", "counts": "counts_b"}), "b"))
     return both.where("9 * aggregate(zip_with(counts_a, counts_b, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= sizes").select(pairs.columns)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The pairs ``a, b`` whose similarity is at least 80 %, by overlaps counted per fragment and summed."""
-    wanted = bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node"))
-    parts = (texts.mapInArrow(_fragments(repeated, wanted), "node long, fragment int, part array<long>")
-             .dropDuplicates(["node", "fragment"]))
-    first = parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"))
-    second = parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"))
+    sets = nodes.select("node", "id", "set_a", "set_b")
+    named = materialize(pairs.join(sets.toDF("a", "id_a", "a1", "a2"), "a").join(sets.toDF("b", "id_b", "b1", "b2"), "b"), "pairs")
+    wanted = bitmap_of(named.select(F.explode(F.array("id_a", "id_b")).alias("id")), F.col("id"))
+    parts = (texts.mapInArrow(_fragments(repeated, wanted), "set_a long, set_b long, fragment int, part array<long>")
+             .dropDuplicates(["set_a", "set_b", "fragment"]))
+    first, second = parts.toDF("a1", "a2", "fragment", "part_a"), parts.toDF("b1", "b2", "fragment", "part_b")
     # With a row per fragment, both joins keep the partitioning that removing duplicates gave the parts.
-    by_fragment = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    partial = (by_fragment.join(first, ["a", "fragment"]).join(second, ["b", "fragment"])
+    by_fragment = named.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    partial = (by_fragment.join(first, ["a1", "a2", "fragment"]).join(second, ["b1", "b2", "fragment"])
                .select("a", "b", "sizes", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
     return (partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
             .where("100 * shared >= 80 * (sizes - shared)").select("a", "b"))
@@ -158,7 +165,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per row of ``docs``: the id column, ``n_shingles`` (size of
     the set) and ``component_id`` (the smallest id reachable by links).  A text
     that is NULL or has no words has 0 n-grams and is its own component.  Rows
-    that repeat an id are taken for copies of one document.  A row with a NULL
+    that repeat an id with another text are placed by their own text.  A row with a NULL
     id takes part in no link and gets the component of the equal texts, else
     NULL.  Other columns of ``docs`` are ignored; an empty table gives an empty
     result.
@@ -170,15 +177,16 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeated = bitmap_of(counted, F.col("shingle"))
 
     profiles = materialize(texts.mapInArrow(
-        _profiles(repeated), "id long, n_shingles long, set_a long, set_b long, rare long, prefix array<long>, counts array<int>"), "profiles")
+        _profiles(repeated), "id long, n_shingles long, set_a long, set_b long, rare long, prefix array<long>, counts array<int>")
+        .withColumn("row", F.monotonically_increasing_id()), "profiles")
     nodes = (profiles.where("n_shingles > 0").groupBy("set_a", "set_b")
-             .agg(F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
-                  F.first("prefix").alias("prefix"), F.first("counts").alias("counts")).where("node is not null"))
+             .agg(F.min("row").alias("node"), F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
+                  F.first("prefix").alias("prefix"), F.first("counts").alias("counts")).where("id is not null"))
     shared = materialize(_shared_postings(nodes), "postings")
 
     earliest = shared.groupBy("shingle").agg(F.min(F.struct("pos", "n", "node")).alias("e")).select("shingle", "e.*")
     compared = materialize(_pairs(shared, earliest, "x.node <> y.node"), "pairs")
-    links = materialize(_linked(compared, texts, repeated), "links")
+    links = materialize(_linked(compared, nodes, texts, repeated), "links")
     roots = connected_components(links)
 
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -186,9 +194,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart = placed.join(several.select("shingle"), "shingle", "left_semi")
     rest = _pairs(apart, apart, "x.root < y.root").join(compared, ["a", "b"], "left_anti")
     rest = materialize(_spread_alike(rest, nodes), "pairs")
-    roots = connected_components(links.union(_linked(rest, texts, repeated)))
+    roots = connected_components(links.union(_linked(rest, nodes, texts, repeated)))
 
-    groups = (nodes.select("set_a", "set_b", "node").join(roots, "node", "left")
-              .select("set_a", "set_b", F.coalesce("root", "node").alias("component")))
+    linked = nodes.select("set_a", "set_b", "node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = linked.groupBy("root").agg(F.min("id").alias("component"))
+    groups = linked.join(smallest, "root").select("set_a", "set_b", "component")
     return (profiles.select("id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))

@@ -69,3 +69,9 @@ def test_very_long_text(spark):
     text = " ".join(str(i) for i in range(300_000))
     df = spark.createDataFrame([(2, text, ""), (1, text.replace(" 77 ", " x "), "")], SCHEMA)
     assert {tuple(r) for r in similar_groups(df).collect()} == {(2, 299_996, 1), (1, 299_996, 1)}
+
+
+def test_one_id_with_different_texts(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(400)) for w in "ab")
+    df = spark.createDataFrame([(5, a, ""), (5, b, ""), (7, a + " end", ""), (9, b + " end", "")], SCHEMA)
+    assert sorted(map(tuple, similar_groups(df).collect())) == [(5, 396, 5), (5, 396, 5), (7, 397, 5), (9, 397, 5)]
