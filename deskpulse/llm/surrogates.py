@@ -23,7 +23,9 @@ import hashlib
 import hmac
 import random
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,36 +33,54 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.broadcast import bounded_broadcast
 from deskpulse.functions.materialize import materialize
+from deskpulse.llm.given_names import GIVEN_NAMES
 
-#: Given names by script and gender; surrogates come from the same list.
-GIVEN_NAMES = (
-    "Adam Carlos Daniel David Felix Hans Henri Hugo James Jean John Jorge Juan Karl Liam Louis Lucas Luis Markus Martin "
-    "Michael Miguel Oliver Oscar Pablo Paul Peter Pierre Robert Samuel Stefan Thomas William".split(),
-    "Alice Amelie Ana Anna Camille Carmen Charlotte Clara Elena Elisabeth Emily Emma Eva Greta Hannah Heidi Ingrid Isabel "
-    "Jane Julia Laura Lucia Maria Marie Mary Mia Monika Nora Olivia Pilar Sarah Sofia Sophie Teresa Ursula".split(),
-    "Александр Алексей Борис Виктор Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
-    "Анна Вера Елена Ирина Мария Марина Наталья Нина Ольга Светлана Софья Татьяна".split(),
-)
+#: Lists of given names; surrogates come from the same list.
+Names = tuple[tuple[str, ...], ...]
 #: Letters that replace each other: vowels and consonants of Latin and Cyrillic script.
 LETTERS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгдзклмнпрст")
 #: Surrogates keep the entity's length in so many tries; each further try makes them one letter or digit longer.
 SAME_LENGTH_TRIES = 3
 
-_NAMES = "|".join(name for names in GIVEN_NAMES for name in names)
-_ENTITY = re.compile(rf"""(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words that tries common beginnings once, so that long lists stay fast."""
+    rests = defaultdict(set)
+    for word in words:
+        rests[word[:1]].add(word[1:])
+    ends = bool(rests.pop("", None))
+    return "(?:" + "|".join(re.escape(c) + _any_of(rest) for c, rest in sorted(rests.items())) + ")" + "?" * ends if rests else ""
+
+
+@lru_cache(maxsize=8)
+def _patterns(given_names: Names) -> tuple[re.Pattern, re.Pattern]:
+    """What finds entities, and what tells quickly that a text may have some."""
+    names = _any_of(name for names in given_names for name in names)
+    return re.compile(rf"""(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))
     |(?P<number>(?<!\d)\d(?:[ -]?\d){{12,18}}(?!\d))
     |(?P<phone>(?<!\w)\+?\d{{0,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\w))
-    |\b(?P<given>{_NAMES})\b(?:[ ](?P<family>[^\W\d_a-zа-я][^\W\d_]+))?""", re.VERBOSE)
-_HINT = re.compile(rf"@|\d.?\d|\b(?:{_NAMES})\b")
+    |\b(?P<given>{names})\b(?:[ ](?!{names}\b)(?P<family>[^\W\d_a-zа-я][^\W\d_]+))?""", re.VERBOSE), re.compile(rf"@|\d.?\d|\b{names}\b")
 
 
-def entities(text: str | None) -> list[tuple[int, int, str, str]]:
+@lru_cache(maxsize=8)
+def _other_names(key: bytes, given_names: Names) -> dict[str, str]:
+    """The surrogate of each given name."""
+    others = {}
+    for names in given_names:
+        cycle = sorted(names)
+        _stream(key, "given", names[0], 0).shuffle(cycle)
+        others |= dict(zip(cycle, cycle[1:] + cycle[:1]))
+    return others
+
+
+def entities(text: str | None, given_names: Names = GIVEN_NAMES) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, entity`` of all personal data, in order.  A family name found once is found everywhere."""
-    if not text or not _HINT.search(text):
+    entity, hint = _patterns(given_names)
+    if not text or not hint.search(text):
         return []
     found, families = [], set()
-    for match in _ENTITY.finditer(text):
+    for match in entity.finditer(text):
         for kind, value in match.groupdict().items():
             if value and (kind != "phone" or sum(c.isdigit() for c in value) >= 8):
                 found.append((*match.span(kind), kind, value))
@@ -105,13 +125,10 @@ def _check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
-def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
+def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0, given_names: Names = GIVEN_NAMES) -> str:
     """The made-up replacement of an entity."""
     if kind == "given":
-        names = next(names for names in GIVEN_NAMES if entity in names)
-        cycle = sorted(names)
-        _stream(key, kind, names[0], 0).shuffle(cycle)
-        return cycle[(cycle.index(entity) + 1) % len(cycle)]
+        return _other_names(key, given_names)[entity]
     choose = _stream(key, kind, entity, attempt)
     more = max(0, attempt + 1 - SAME_LENGTH_TRIES)
     if kind == "ip":
@@ -154,19 +171,25 @@ def _retries(found: DataFrame, key: bytes) -> DataFrame:
                  .select("kind", "entity", (F.col("attempt") + F.coalesce(moved, F.lit(False)).cast("int")).alias("attempt")))
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text", count_column: str = "n_replaced") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text", count_column: str = "n_replaced",
+                          given_names: Iterable[Iterable[str]] = GIVEN_NAMES) -> DataFrame:
     """``docs`` with personal data in the text replaced, and the number of replacements.
 
     NULL stays NULL and has 0 replacements.  All rows and other columns stay as
-    they are, except that ``count_column`` is replaced if it exists.
+    they are, except that ``count_column`` is replaced if it exists.  People are
+    found by ``given_names``: lists of at least two names that replace each other.
     """
+    given_names = tuple(tuple(dict.fromkeys(names)) for names in given_names)
+    listed = [name for names in given_names for name in names]
+    if not all(listed) or len(set(listed)) < len(listed) or any(len(names) < 2 for names in given_names):
+        raise ValueError("each list needs two given names or more, and a name can be in one list only")
     docs = docs.drop(count_column)
     names, place = docs.columns, docs.columns.index(text_column)
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(number, kind, entity) for number, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for kind, entity in {(k, e) for *_, k, e in entities(text)}]
+                    for kind, entity in {(k, e) for *_, k, e in entities(text, given_names)}]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((),) * 3, (pa.int64(), pa.string(), pa.string()))],
                                              ["text_hash", "kind", "entity"])
 
@@ -182,9 +205,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text"
             texts, counts = [], []
             for text, again in zip(batch.column(place).to_pylist(), batch.column(len(names)).to_pylist()):
                 attempts = {(r["kind"], r["entity"]): r["attempt"] for r in again or ()}
-                parts, at, spans = [], 0, entities(text)
+                parts, at, spans = [], 0, entities(text, given_names)
                 for start, end, kind, entity in spans:
-                    parts += text[at:start], surrogate(key, kind, entity, attempts.get((kind, entity), 0))
+                    parts += text[at:start], surrogate(key, kind, entity, attempts.get((kind, entity), 0), given_names)
                     at = end
                 texts.append(text if text is None else "".join([*parts, text[at:]]))
                 counts.append(len(spans))

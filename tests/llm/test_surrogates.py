@@ -61,3 +61,11 @@ def test_late_tries_grow_in_kind():
     assert len(digits) == 20 and surrogates._check_digit(digits[:-1]) == digits[-1]
     assert re.fullmatch(r"--\d{4}@[aeiou]\.example", late["email"])
     assert ipaddress.ip_address(late["ip"]).version == 6
+
+
+def test_common_and_own_given_names(spark):
+    for text in ("Jennifer Smith", "Ahmed Hassoun", "Wei Zhang", "Екатерина Белова"):
+        assert [kind for *_, kind, _ in entities(text)] == ["given", "family"]
+    assert [kind for *_, kind, _ in entities("Anna Maria Weber")] == ["given", "given", "family"]
+    got = replace_personal_data(spark.createDataFrame([("Zaphod met Anna",)], "text string"), KEY, given_names=[["Zaphod", "Arthur"]]).first()
+    assert tuple(got) == ("Arthur met Anna", 1)
