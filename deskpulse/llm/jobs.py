@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality, secrets, surrogates, toxicity, warc
+from deskpulse.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality, secrets, simhash, surrogates, toxicity, warc
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -49,6 +49,11 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     return ngram_join.similar_groups(read_table(spark, location, "documents"))
 
 
+def similar_fingerprint_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents connected by SimHash fingerprints that differ in at most four bits."""
+    return simhash.similar_fingerprints(read_table(spark, location, "documents"))
+
+
 def documents_without_personal_data(spark: SparkSession, location: str, key: bytes = b"documents") -> DataFrame:
     """Every document's text with personal data replaced by surrogates.  Pass a secret ``key`` where the result is published."""
     return surrogates.replace_personal_data(read_table(spark, location, "documents").select("doc_id", "text"), key)
