@@ -51,10 +51,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def use_evaluation_time(as_of: str | None) -> None:
-    """Evaluate this process's jobs at ``as_of`` where they are given no other time; None: at the current time."""
+def use_evaluation_time(as_of: str | None) -> str | None:
+    """Evaluate this process's jobs at ``as_of`` where they are given no other time; None: at the current time.
+
+    Returns the time used before.
+    """
     global _process_as_of
-    _process_as_of = as_of
+    before, _process_as_of = _process_as_of, as_of
+    return before
 
 
 def evaluation_time(spark: SparkSession, as_of: str | None = None) -> str:
