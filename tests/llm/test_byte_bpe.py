@@ -34,8 +34,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, table):
 
 def test_ties_merge_from_the_left():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert merge_bytes(b"aaaa" + b"b", ranks) == (2, 4)
-    assert merge_bytes(b"aaab", ranks) == (2, 3)
+    assert merge_bytes(b"aaaa" + b"b", ranks) == [2, 4]
+    assert merge_bytes(b"aaab", ranks) == [2, 3]
 
 
 def test_unknown_ids_and_empty_table(spark, table):
