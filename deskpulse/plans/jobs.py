@@ -16,9 +16,11 @@ from deskpulse.operators import durations as D
 from deskpulse.operators import sla as S
 from deskpulse.operators import reports as R
 from deskpulse.operators import timelines as TL
+from deskpulse.operators import group_backlog, sla_ledger
+from deskpulse.operators import sla_watchlist as watch
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
 from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, duration_views, ticket_metrics
-from deskpulse.session import evaluation_time, warehouse_root
+from deskpulse.session import WATCH_SETTING, evaluation_time, warehouse_root
 from deskpulse.sources import incremental as INC
 from deskpulse.sources import quality as Q
 from deskpulse.sources.schemas import TABLE_NAMES
@@ -282,6 +284,24 @@ def sla_attainment_by_policy_month(spark: SparkSession, location: str, as_of: st
         S.sla_instance_outcomes(_t(spark, location), evaluation_time(spark, as_of)))
 
 
+def sla_deadline_ledger(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """The balance behind every business-hours deadline, one row per unbroken stretch of active opening hours."""
+    return sla_ledger.deadline_ledger(_t(spark, location), evaluation_time(spark, as_of))
+
+
+def sla_breach_minutes_by_group(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """How many of the minutes allowed for each breached reply passed while each support group held the ticket."""
+    return sla_ledger.breach_minutes_by_group(_t(spark, location), evaluation_time(spark, as_of))
+
+
+def sla_watchlist(spark: SparkSession, location: str, at: str | None = None) -> DataFrame:
+    """SLA clocks running at an instant, as known then, with the minutes left.
+
+    Without ``at`` it is the session's ``deskpulse.watch_at``, else the current time.
+    """
+    return watch.sla_watchlist(_t(spark, location), evaluation_time(spark, at, WATCH_SETTING))
+
+
 # Reports ---------------------------------------------------------------------------
 
 #: Default day range of the daily backlog and default instant of the state snapshot.
@@ -356,6 +376,17 @@ def daily_status_backlog(spark: SparkSession, location: str, first_day: str = DE
     return R.daily_status_backlog(_t(spark, location), first_day, last_day, evaluation_time(spark, as_of))
 
 
+def group_backlog_flow(spark: SparkSession, location: str, first_day: str = DEFAULT_FIRST_DAY, last_day: str = DEFAULT_LAST_DAY,
+                       store_root: str | None = None) -> DataFrame:
+    """Each group's open tickets day by day with gains and losses by cause, from the validated change log.
+
+    The change log is validated first, which also stores its unusable and usable changes.
+    """
+    quarantine_history_rows(spark, location, store_root)
+    usable = _store(spark, location, store_root).read("usable_history")
+    return group_backlog.group_backlog_flow(usable, first_day, last_day)
+
+
 def open_ticket_aging(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """Unsolved tickets with their current status and age bucket."""
     return R.open_ticket_aging(_t(spark, location), evaluation_time(spark, as_of))
@@ -448,7 +479,7 @@ def load_help_desk_tables(spark: SparkSession, location: str, store_root: str |
 def quarantine_history_rows(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
     """Changes that cannot be used, with the reason; stored as the quarantine table.
 
-    The other changes are stored as ``usable_history``, from which later jobs read.
+    The other changes are stored as ``usable_history``, which ``group_backlog_flow`` reads.
     """
     usable, failing = Q.quarantine_history(_t(spark, location))
     store = _store(spark, location, store_root)

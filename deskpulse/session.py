@@ -14,8 +14,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-#: Evaluation time of this process for jobs that are given none, see ``use_evaluation_time``.
-_process_as_of: str | None = None
+#: Evaluation times of this process for jobs that are given none, by session setting; see ``use_evaluation_time``.
+_process_times: dict[str, str | None] = {}
+
+#: Session settings that name the time at which jobs judge the data.
+AS_OF_SETTING = "deskpulse.as_of"
+WATCH_SETTING = "deskpulse.watch_at"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,24 +55,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def use_evaluation_time(as_of: str | None) -> str | None:
+def use_evaluation_time(as_of: str | None, setting: str = AS_OF_SETTING) -> str | None:
     """Evaluate this process's jobs at ``as_of`` where they are given no other time; None: at the current time.
 
     Returns the time used before.
     """
-    global _process_as_of
-    before, _process_as_of = _process_as_of, as_of
+    before, _process_times[setting] = _process_times.get(setting), as_of
     return before
 
 
-def evaluation_time(spark: SparkSession, as_of: str | None = None) -> str:
+def evaluation_time(spark: SparkSession, as_of: str | None = None, setting: str = AS_OF_SETTING) -> str:
     """The cut-off that closes open status intervals and ends open SLA pauses.
 
-    It is the argument, else the session setting ``deskpulse.as_of``, else the
-    process's time (``use_evaluation_time``), else the current time in UTC.
+    It is the argument, else the session's ``setting``, else the process's time
+    (``use_evaluation_time``), else the current time in UTC.
     """
     now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    return as_of or spark.conf.get("deskpulse.as_of", None) or _process_as_of or now
+    return as_of or spark.conf.get(setting, None) or _process_times.get(setting) or now
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -29,6 +29,11 @@ from deskpulse.sources.schemas import SCHEMAS
 STAFF_ROLES = ("agent", "admin")
 
 
+#: When the event of a row happened, for the tables that hold events.
+EVENT_TIMES = {"ticket_field_history": "updated", "ticket_comment": "created", "ticket_schedule": "created_at",
+               "sla_policy_event": "time"}
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
@@ -104,6 +109,18 @@ class HelpDeskTables:
             copy._clean[name] = materialize(getattr(self, name), name)
         return copy
 
+    def known_at(self, at: str) -> "HelpDeskTables":
+        """A copy that holds what was known at ``at``: events that had happened and been delivered by then.
+
+        The other tables count whole.
+        """
+        copy = HelpDeskTables(self.spark, self.location, self.names)
+        copy._raw, copy._proven_small = dict(self._raw), self._proven_small
+        moment = F.to_timestamp(F.lit(at))
+        for table, happened in EVENT_TIMES.items():
+            copy._raw[table] = self.raw(table).where((F.col("_synced_at") <= moment) & (F.col(happened) <= moment))
+        return copy
+
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = read_table(self.spark, self.location, table, self.names.get(table))
