@@ -112,14 +112,19 @@ def _plan(sized: DataFrame, weights: Sequence[int], share: float, seed: int) ->
     drawn = (taken.alias("b").join(_shards(taken, seed).alias("w"), _same_source() & F.expr("b.draw = w.draw"))
              .select("b.source", "block", F.struct("pass", "shard", (F.col("quota") - F.col("start")).alias("left")).alias("draw"))
              .groupBy("source", "block").agg(F.sort_array(F.collect_list("draw")).alias("draws")))
-    return materialize(placed.where("pass = 0").select("source", "block", "source_size", "target").alias("b")
+    return materialize(placed.where("pass = 0").select("source", "block", "words", "source_size", "target").alias("b")
                        .join(drawn.alias("w"), _same_source() & F.expr("b.block = w.block"), "left")
-                       .select("b.source", "b.block", "source_size", "target", "draws"), "plan")
+                       .select("b.source", "b.block", "words", "source_size", "target", "draws"), "plan")
+
+
+def _place(seed: int) -> Column:
+    """What orders the documents of a block."""
+    return F.xxhash64(F.lit(f"{seed} place"), "id")
 
 
 def _draw(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """``rows`` with the plan's columns and ``draws`` cut down to what the mix takes of each document."""
-    in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(f"{seed} place"), "id"), "id", "size")
+    in_block = Window.partitionBy("source", "block").orderBy(_place(seed), "id", "size")
     before = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     used = F.expr("""transform(filter(coalesce(draws, array()), d -> d.left > before), d -> named_struct(
         'pass', d.pass, 'shard', d.shard, 'place', xxhash64(d.pass, d.shard, id), 'words', least(size, d.left - before)))""")
@@ -145,15 +150,39 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
                     F.expr("aggregate(draws, 0L, (sum, d) -> sum + d.words)").alias("taken"), "draws"))
 
 
+def _cuts(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """``plan`` with the last document (``upto``) that each draw takes of its block; NULL where it takes them all.
+
+    Only blocks at the end of a quota, one per source and pass, are taken in part.
+    """
+    draws = plan.select("source", "block", F.explode("draws").alias("draw"), "words")
+    partly = draws.where("draw.left < words").select("source", "block", "draw")
+    order = F.struct(_place(seed).alias("place"), "id", "size")
+    within = Window.partitionBy("source", "block", "draw").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    taken = (sized.alias("b").join(bounded_broadcast(partly).alias("w"), _same_source() & F.expr("b.block = w.block")).select("b.*", "draw")
+             .withColumn("before", F.sum("size").over(within) - F.col("size")).where("before < draw.left")
+             .groupBy("source", "block", "draw").agg(F.max(order).alias("upto")))
+    cut = draws.alias("b").join(taken.alias("w"), _same_source() & F.expr("b.block = w.block and b.draw = w.draw"), "left")
+    return (cut.select("b.source", "b.block", F.struct("b.draw.pass", "b.draw.shard", "upto").alias("draw"))
+            .groupBy("source", "block").agg(F.collect_list("draw").alias("draws")))
+
+
 def mix_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                   weights: Sequence[int] = WEIGHTS, share: float = MIX_SHARE, seed: int = 17) -> DataFrame:
     """The mixed documents themselves: a row of ``docs`` for each time the plan uses it, shard by shard in random order.
 
     The columns are those of ``docs``.  A document that the plan takes in part is
-    written whole, so that no text is cut.
+    written whole, so that no text is cut.  Documents without words are taken with their block.
+
+    What is taken is decided on ids and sizes.  The documents are then read once and
+    moved once, to their place in the output.
     """
-    sizes = _in_blocks(docs, F.lit(0).alias("none"), id_column, text_column, source_column, seed)
-    plan = _plan(sizes, weights, share, seed)
+    sized = materialize(_in_blocks(docs, F.lit(0).alias("none"), id_column, text_column, source_column, seed), "sizes")
+    cuts = materialize(_cuts(sized, _plan(sized, weights, share, seed), seed), "cuts")
     rows = _in_blocks(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"), id_column, text_column, source_column, seed)
-    return (_draw(rows, plan, seed).select("row", F.explode("draws").alias("draw"))
-            .repartitionByRange("draw.shard", "draw.place").sortWithinPartitions("draw.shard", "draw.place").select("row.*"))
+    used = F.expr("filter(draws, d -> d.upto is null or struct(place, id, size) <= d.upto)")
+    return (rows.withColumn("place", _place(seed)).alias("b")
+            .join(bounded_broadcast(cuts).alias("w"), _same_source() & F.expr("b.block = w.block"))
+            .select("row", "id", F.explode(used).alias("draw"))
+            .select("row", "draw.shard", F.xxhash64("draw.pass", "draw.shard", "id").alias("place"))
+            .repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select("row.*"))

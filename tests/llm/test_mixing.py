@@ -1,8 +1,8 @@
 """Mixing: targets against step-by-step sharing, and what the documents give."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from deskpulse.llm.mixing import plan_mix
+from deskpulse.llm.mixing import mix_documents, plan_mix
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -56,3 +56,15 @@ def test_odd_tables(spark):
     same = spark.createDataFrame([(None, "a b", None, ""), (None, "a b", None, ""), (1, None, "s", ""), (1, " ", "s", "")], SCHEMA)
     got = plan_mix(same).collect()
     assert len(got) == 4 and sum(r["taken"] for r in got) == 6 and all(r["taken"] <= 4 for r in got)
+
+
+def test_documents_follow_the_plan(spark):
+    rows = [(i, f"t{i} " * (1 + i * 37 % 211), ["a", "a", "b", None][i % 4], "x") for i in range(900)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    mixed = mix_documents(df)
+    assert mixed.columns == df.columns
+    planned = {r["doc_id"]: len(r["draws"]) for r in plan_mix(df).collect() if r["draws"]}
+    got = mixed.collect()
+    assert Counter(r["doc_id"] for r in got) == planned and {tuple(r) for r in got} <= set(rows)
+    order = [r["doc_id"] for r in got]
+    assert order == [r["doc_id"] for r in mix_documents(df.repartition(3)).collect()] != sorted(order)
