@@ -208,12 +208,12 @@ def parse_ranks(table: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines())}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _vocabulary(table: bytes) -> Vocabulary:
     return Vocabulary(table)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokens(table: bytes) -> pa.Array:
     """The tokens' bytes at their ranks; NULL at ranks without a token."""
     ranks = parse_ranks(table)
@@ -229,9 +229,9 @@ def read_ranks(path: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
         return file.read()
 
 
-def _schema_with(df: DataFrame, column: str, kind: str) -> str:
-    names = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema]
-    return ", ".join([*names, f"`{column}` {kind}"])
+def _schema_with(df: DataFrame, new: list[tuple[str, str]]) -> str:
+    columns = [(f.name, f.dataType.simpleString()) for f in df.schema] + new
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns)
 
 
 def _groups(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
@@ -264,13 +264,15 @@ def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def encode_texts(docs: DataFrame, table: bytes, text_column: str = "text", ids_column: str = "token_ids",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 pattern: str = SPLIT_PATTERN, decoded_column: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids_column`` (replaced if it exists).
 
     NULL and empty texts have no ids.  All rows and other columns stay as they
-    are; an empty table gives an empty result.
+    are; an empty table gives an empty result.  ``decoded_column`` names a column for
+    the bytes that the ids stand for, to check them against the text in the same pass.
     """
-    docs = docs.drop(ids_column)
+    new = [(ids_column, "array<int>")] + ([(decoded_column, "binary")] if decoded_column else [])
+    docs = docs.drop(*[name for name, _ in new])
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,9 +283,10 @@ def encode_texts(docs: DataFrame, table: bytes, text_column: str = "text", ids_c
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, ids_column])
+                added = [lists, _decode(lists, _tokens(table))] if decoded_column else [lists]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *[name for name, _ in new]])
 
-    return docs.mapInArrow(run, _schema_with(docs, ids_column, "array<int>"))
+    return docs.mapInArrow(run, _schema_with(docs, new))
 
 
 def decode_ids(docs: DataFrame, table: bytes, ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:
@@ -302,4 +305,4 @@ def decode_ids(docs: DataFrame, table: bytes, ids_column: str = "token_ids", byt
                 decoded = _decode(batch.column(place), tokens)
                 yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, bytes_column])
 
-    return docs.mapInArrow(run, _schema_with(docs, bytes_column, "binary"))
+    return docs.mapInArrow(run, _schema_with(docs, [(bytes_column, "binary")]))

@@ -19,9 +19,8 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, location: str) -> DataFrame:
     """Encode every document and decode the ids again: token count and digests of both."""
-    table = byte_bpe.read_ranks()
-    encoded = byte_bpe.encode_texts(read_table(spark, location, "documents").select("doc_id", "text"), table)
-    return (byte_bpe.decode_ids(encoded.select("doc_id", "token_ids"), table)
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return (byte_bpe.encode_texts(docs, byte_bpe.read_ranks(), decoded_column="decoded")
             .select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))

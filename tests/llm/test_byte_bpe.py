@@ -25,8 +25,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, table):
     known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(table), special_tokens={})
     rows = [(i, t, "extra") for i, t in enumerate(texts())]
     df = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
-    got = decode_ids(encode_texts(df, table), table).collect()
-    assert len(got) == len(rows)
+    got = decode_ids(encode_texts(df, table, decoded_column="at_once"), table).collect()
+    assert len(got) == len(rows) and all(r["decoded"] == r["at_once"] for r in got)
     for r in got:
         assert r["token_ids"] == known.encode_ordinary(r["text"] or ""), r["text"][:50]
         assert bytes(r["decoded"]).decode() == (r["text"] or "")
