@@ -53,8 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
     NULL and empty texts have no ids.
     """
-    table = byte_bpe.read_ranks()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "source", "text"), table), table)
+    decoded = byte_bpe.encode_texts(docs.select("doc_id", "source", "text"), byte_bpe.read_ranks(), decoded_column="decoded")
     return decoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
