@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
-from deskpulse.llm.bitmap import bitmap_of, in_bitmap
+from deskpulse.llm.bitmap import BITMAP_BITS, bitmap_of, in_bitmap
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.shingles import mix, shingle_sets
 
@@ -43,6 +43,8 @@ from deskpulse.llm.shingles import mix, shingle_sets
 FRAGMENTS = 8
 #: An n-gram seen in this many documents, counted where a task sees it at least twice, is ordered last.
 REPEATED_FROM = 8
+#: Most n-grams that are ordered last: a sixteenth of the bits that mark them.
+MOST_REPEATED = 1 << BITMAP_BITS - 4
 #: Hash ranges in which each set's n-grams are counted.
 RANGES = 64
 #: Nodes that share a repeated n-gram are spread over this many groups.
@@ -59,6 +61,23 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(documents[again].astype(np.int64))], ["shingle", "documents"])
 
 
+def _most_repeated(texts: DataFrame) -> np.ndarray:
+    """Bitmap of the n-grams that are ordered last: the most frequent ones, at most ``MOST_REPEATED``.
+
+    In a larger corpus an n-gram must be more frequent to be among them, so the bitmap never fills up.
+    """
+    counted = materialize(texts.select("text").mapInArrow(_repeated, "shingle long, documents long")
+                          .groupBy("shingle").agg(F.sum("documents").alias("documents"))
+                          .where(F.col("documents") >= REPEATED_FROM), "repeated")
+    least, marked = REPEATED_FROM, 0
+    for power, n in counted.groupBy(F.floor(F.log2("documents")).cast("int").alias("power")).count().orderBy(F.col("power").desc()).collect():
+        marked += n
+        if marked > MOST_REPEATED:
+            least = 2 << power
+            break
+    return bitmap_of(counted.where(F.col("documents") >= least), F.col("shingle"))
+
+
 def _in_order(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
     """The set in the global order, and how many of its n-grams aren't repeated ones."""
     often = in_bitmap(repeated, shingles)
@@ -124,6 +143,11 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
 _MAY_LINK = "9 * least(x.n - x.pos, y.n - y.pos) >= 4 * (x.n + y.n)"
 
 
+#: Whether the counts per hash range allow a link: their differences add up to at most the number of n-grams that only
+#: one of the sets has, and a link allows a ninth of both sizes there.
+_SPREAD_ALIKE = "9 * aggregate(zip_with(x.counts, y.counts, (a, b) -> abs(a - b)), 0, (s, d) -> s + d) <= x.n + y.n"
+
+
 def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
     """Distinct ``a < b`` with their set sizes, of rows that share an n-gram and may link."""
     return (left.alias("x").join(right.alias("y"), F.expr(f"x.shingle = y.shingle and {condition} and {_MAY_LINK}"))
@@ -131,18 +155,6 @@ def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
                     (F.col("x.n") + F.col("y.n")).alias("sizes")).distinct())
 
 
-def _spread_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose counts per hash range allow a link.
-
-    The counts' differences add up to at most the number of n-grams that only one
-    of the sets has, and a link allows a ninth of both sizes there.
-    """
-    counts = nodes.select("node", "counts")
-    both = (pairs.join(counts.withColumnsRenamed({"node": "a", "counts": "counts_a"}), "a")
-            .join(counts.withColumnsRenamed({"node": "b", "counts": "counts_b"}), "b"))
-    return both.where("9 * aggregate(zip_with(counts_a, counts_b, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= sizes").select(pairs.columns)
-
-
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The pairs ``a, b`` whose similarity is at least 80 %, by overlaps counted per fragment and summed."""
     sets = nodes.select("node", "id", "set_a", "set_b")
@@ -171,10 +183,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    counted = (texts.select("text").mapInArrow(_repeated, "shingle long, documents long")
-               .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-               .where(F.col("documents") >= REPEATED_FROM))
-    repeated = bitmap_of(counted, F.col("shingle"))
+    repeated = _most_repeated(texts)
 
     profiles = materialize(texts.mapInArrow(
         _profiles(repeated), "id long, n_shingles long, set_a long, set_b long, rare long, prefix array<long>, counts array<int>")
@@ -191,9 +200,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = placed.join(several.select("shingle"), "shingle", "left_semi")
-    rest = _pairs(apart, apart, "x.root < y.root").join(compared, ["a", "b"], "left_anti")
-    rest = materialize(_spread_alike(rest, nodes), "pairs")
+    apart = placed.join(several.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "counts"), "node")
+    rest = materialize(_pairs(apart, apart, f"x.root < y.root and {_SPREAD_ALIKE}").join(compared, ["a", "b"], "left_anti"), "pairs")
     roots = connected_components(links.union(_linked(rest, nodes, texts, repeated)))
 
     linked = nodes.select("set_a", "set_b", "node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

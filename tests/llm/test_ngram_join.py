@@ -3,6 +3,7 @@
 import random
 import re
 
+from deskpulse.llm import ngram_join
 from deskpulse.llm.ngram_join import similar_groups
 
 SCHEMA = "doc_id long, text string, n_shingles string"
@@ -54,6 +55,13 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows)
 
 
+def test_groups_stay_the_same_when_few_ngrams_may_be_marked(spark, monkeypatch):
+    rows = documents(3)
+    monkeypatch.setattr(ngram_join, "MOST_REPEATED", 20)
+    got = similar_groups(spark.createDataFrame([(d, t, "") for d, t in rows], SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = " ".join(f"a{i}" for i in range(50))
     df = spark.createDataFrame([(7, text, ""), (7, text, ""), (None, text, ""), (9, text + " end", ""), (None, "b", "")], SCHEMA)
