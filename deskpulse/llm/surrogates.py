@@ -1,7 +1,8 @@
 """Replace personal data in texts by made-up data of the same kind.
 
-Detected are e-mail addresses, IP addresses, long card-like numbers, phone
-numbers and names that begin with a known given name.  An entity's surrogate
+Detected are e-mail addresses, IP addresses, card numbers with a correct check
+digit, phone numbers and names that begin with a known given name.  Dates, years
+and plain ids stay.  An entity's surrogate
 follows from a secret key, so the same entity gets the same surrogate everywhere
 and texts that speak of one person still do.
 
@@ -43,6 +44,13 @@ LETTERS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоу", "бвгдзклмнпр
 SAME_LENGTH_TRIES = 3
 
 
+#: International numbers, those with an area code in brackets or a leading 0, and 555-013-7713.  Dates have such forms too.
+_PHONE = r"""(?:\+1[ ]?)?\(\d{3}\)[ ]?\d{3}-\d{4}|(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?|\(\+?\d{2,5}\)[ .-]?|(?!\d\d?[./-]\d\d?[./-]\d)00?[1-9])\d+(?:[ ./-]?\d{2,})*
+    |\d{3}(?:-\d{3}-|\.\d{3}\.|[ ]\d{3}[ ])\d{4}"""
+#: Digits of a phone number.
+PHONE_DIGITS = range(8, 16)
+
+
 def _any_of(words: Iterable[str]) -> str:
     """A pattern for any of the words that tries common beginnings once, so that long lists stay fast."""
     rests = defaultdict(set)
@@ -58,8 +66,8 @@ def _patterns(given_names: Names) -> tuple[re.Pattern, re.Pattern]:
     names = _any_of(name for names in given_names for name in names)
     return re.compile(rf"""(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))
-    |(?P<number>(?<!\d)\d(?:[ -]?\d){{12,18}}(?!\d))
-    |(?P<phone>(?<!\w)\+?\d{{0,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\w))
+    |(?P<number>(?<![\w-])[2-6](?:\d{{3}}[ -](?:\d{{4}}[ -]){{2}}\d{{4}}|\d{{3}}[ -]\d{{6}}[ -]\d{{5}}|\d{{12,18}})(?![\w-]))
+    |(?P<phone>(?<![\w+])(?<!\d[.,-])(?:{_PHONE})(?!\w))
     |\b(?P<given>{names})\b(?:[ ](?!{names}\b)(?P<family>[^\W\d_a-zа-я][^\W\d_]+))?""", re.VERBOSE), re.compile(rf"@|\d.?\d|\b{names}\b")
 
 
@@ -74,6 +82,12 @@ def _other_names(key: bytes, given_names: Names) -> dict[str, str]:
     return others
 
 
+def _plausible(kind: str, value: str) -> bool:
+    """Whether a number is long enough for a phone, or has a card's check digit."""
+    digits = "".join(filter(str.isdigit, value)) if kind in ("phone", "number") else ""
+    return (kind != "phone" or len(digits) in PHONE_DIGITS) and (kind != "number" or _check_digit(digits[:-1]) == digits[-1])
+
+
 def entities(text: str | None, given_names: Names = GIVEN_NAMES) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, entity`` of all personal data, in order.  A family name found once is found everywhere."""
     entity, hint = _patterns(given_names)
@@ -82,7 +96,7 @@ def entities(text: str | None, given_names: Names = GIVEN_NAMES) -> list[tuple[i
     found, families = [], set()
     for match in entity.finditer(text):
         for kind, value in match.groupdict().items():
-            if value and (kind != "phone" or sum(c.isdigit() for c in value) >= 8):
+            if value and _plausible(kind, value):
                 found.append((*match.span(kind), kind, value))
                 families |= {value} if kind == "family" else set()
     if families:
@@ -141,11 +155,13 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0, given_names:
     if kind == "phone" and entity.startswith("+"):
         country, gap, rest = re.fullmatch(r"(\+\d+)(\D?)(.*)", entity, re.DOTALL).groups()
         return country + gap + _like(rest, choose, more) if rest else _like(entity, choose, more)
+    if kind == "phone":
+        start = re.match(r"\D*0*", entity)[0]
+        return start + _like(entity[len(start):], choose, more)
     new = _like(entity, choose, more)
     if kind == "number":
-        digits = re.sub(r"\D", "", entity)
-        if _check_digit(digits[:-1]) == digits[-1]:
-            new = new[:-1] + _check_digit(re.sub(r"\D", "", new)[:-1])
+        new = entity[0] + new[1:-1]
+        new += _check_digit(re.sub(r"\D", "", new))
     return new
 
 
@@ -197,8 +213,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_column: str = "text"
     found = materialize(docs.select(hashed, text_column).mapInArrow(detect, "text_hash long, kind string, entity string").distinct(), "entities")
     retries = materialize(_retries(found.select("kind", "entity").distinct(), key), "retries")
     by_text = (found.join(bounded_broadcast(retries), ["kind", "entity"]).groupBy("text_hash")
-               .agg(F.collect_set(F.struct("kind", "entity", "attempt")).alias("__retries")))
-    joined = docs.withColumn("__hash", hashed).join(bounded_broadcast(by_text), F.col("__hash") == F.col("text_hash"), "left").select(*names, "__retries")
+               .agg(F.collect_set(F.struct("kind", "entity", "attempt")).alias("__retries")).withColumnRenamed("text_hash", "__text_hash"))
+    joined = docs.withColumn("__text_hash", hashed).join(bounded_broadcast(by_text), "__text_hash", "left").select(*docs.columns, "__retries")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -69,3 +69,25 @@ def test_common_and_own_given_names(spark):
     assert [kind for *_, kind, _ in entities("Anna Maria Weber")] == ["given", "given", "family"]
     got = replace_personal_data(spark.createDataFrame([("Zaphod met Anna",)], "text string"), KEY, given_names=[["Zaphod", "Arthur"]]).first()
     assert tuple(got) == ("Arthur met Anna", 1)
+
+
+def test_ordinary_numbers_stay(spark):
+    text = ("On 2024-01-15, 12.05.2024 and 01.02.2024 at 08:15, in 2019 2020 2021 and 1914-1918, ticket 123456789 of 1700000000 "
+            "(ISBN 978-3-16-148410-0, order 4539148803436468) cost 12 345 678 901 or 0.12345678; see 01-02-2024.")
+    assert entities(text) == []
+    for phone in ("030 1234567", "(030) 123 45 67", "555-013-7713", "+49 30 1234567", "0049 30 1234567", "+1 (017) 555-7713"):
+        assert [(k, e) for *_, k, e in entities(f"Call, {phone}.")] == [("phone", phone)]
+    assert [k for *_, k, _ in entities("+1 (017) 555-7713 129.38.82.176")] == ["phone", "ip"]
+    df = spark.createDataFrame([(text, 5)], "text string, text_hash long")
+    assert tuple(replace_personal_data(df, KEY).first()) == (text, 5, 0)
+
+
+def test_numbers_keep_their_kind_wherever_they_stand(spark, data_root):
+    for entity, kind in (("129.38.82.176", "ip"), ("4539148803436467", "number")):
+        for text in (entity, f"at.  {entity}", f"({entity})", f"a, {entity} 86"):
+            assert [(k, e) for *_, k, e in entities(text)] == [(kind, entity)]
+    for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect():
+        for *_, kind, entity in entities(r["text"]):
+            if kind in ("ip", "number", "phone"):
+                new = surrogate(KEY, kind, entity)
+                assert [(k, e) for *_, k, e in entities(f"at {new}")] == [(kind, new)]
