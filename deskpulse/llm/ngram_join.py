@@ -143,11 +143,6 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
 _MAY_LINK = "9 * least(x.n - x.pos, y.n - y.pos) >= 4 * (x.n + y.n)"
 
 
-#: Whether the counts per hash range allow a link: their differences add up to at most the number of n-grams that only
-#: one of the sets has, and a link allows a ninth of both sizes there.
-_SPREAD_ALIKE = "9 * aggregate(zip_with(x.counts, y.counts, (a, b) -> abs(a - b)), 0, (s, d) -> s + d) <= x.n + y.n"
-
-
 def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
     """Distinct ``a < b`` with their set sizes, of rows that share an n-gram and may link."""
     return (left.alias("x").join(right.alias("y"), F.expr(f"x.shingle = y.shingle and {condition} and {_MAY_LINK}"))
@@ -155,6 +150,19 @@ def _pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
                     (F.col("x.n") + F.col("y.n")).alias("sizes")).distinct())
 
 
+def _spread_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose counts per hash range allow a link.
+
+    The counts' differences add up to at most the number of n-grams that only one
+    of the sets has, and a link allows a ninth of both sizes there.  Distinct pairs are
+    screened, because a pair may share very many n-grams.
+    """
+    counts = nodes.select("node", "counts")
+    both = (pairs.join(counts.withColumnsRenamed({"node": "a", "counts": "counts_a"}), "a")
+            .join(counts.withColumnsRenamed({"node": "b", "counts": "counts_b"}), "b"))
+    return both.where("9 * aggregate(zip_with(counts_a, counts_b, (x, y) -> abs(x - y)), 0, (s, d) -> s + d) <= sizes").select(pairs.columns)
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The pairs ``a, b`` whose similarity is at least 80 %, by overlaps counted per fragment and summed."""
     sets = nodes.select("node", "id", "set_a", "set_b")
@@ -200,8 +208,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = placed.join(several.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "counts"), "node")
-    rest = materialize(_pairs(apart, apart, f"x.root < y.root and {_SPREAD_ALIKE}").join(compared, ["a", "b"], "left_anti"), "pairs")
+    apart = placed.join(several.select("shingle"), "shingle", "left_semi")
+    rest = _pairs(apart, apart, "x.root < y.root").join(compared, ["a", "b"], "left_anti")
+    rest = materialize(_spread_alike(rest, nodes), "pairs")
     roots = connected_components(links.union(_linked(rest, nodes, texts, repeated)))
 
     linked = nodes.select("set_a", "set_b", "node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
