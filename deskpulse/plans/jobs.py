@@ -8,6 +8,8 @@ Nothing here collects data to the driver; every result is a lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from deskpulse.operators import durations as D
 from deskpulse.operators import sla as S
 from deskpulse.operators import reports as R
 from deskpulse.operators import timelines as TL
-from deskpulse.operators import group_backlog, sla_ledger
+from deskpulse.operators import group_backlog, month_close, sla_ledger, workload
 from deskpulse.operators import sla_watchlist as watch
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
 from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, duration_views, ticket_metrics
 from deskpulse.session import WATCH_SETTING, evaluation_time, warehouse_root
 from deskpulse.sources import incremental as INC
+from deskpulse.sources import partitions
 from deskpulse.sources import quality as Q
 from deskpulse.sources.schemas import TABLE_NAMES
 from deskpulse.sources.store import TableStore, source_tag
@@ -387,6 +390,22 @@ def group_backlog_flow(spark: SparkSession, location: str, first_day: str = DEFA
     return group_backlog.group_backlog_flow(usable, first_day, last_day)
 
 
+def agent_open_ticket_load(spark: SparkSession, location: str, first_day: str = DEFAULT_FIRST_DAY,
+                           last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
+    """Most and average open tickets that each assignee held at once, per day."""
+    return workload.agent_open_ticket_load(_t(spark, location).history, first_day, last_day)
+
+
+#: First-of-month times at which the monthly runs read what had been delivered.
+MONTH_CLOSES = tuple(f"{2024 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(1, 16))
+
+
+def month_close_service_report(spark: SparkSession, location: str, closes: Sequence[str] = MONTH_CLOSES,
+                               first_month: str = DEFAULT_FIRST_DAY) -> DataFrame:
+    """Solves, staff replies and missed reply deadlines per month, as reported at each close, with restated months marked."""
+    return month_close.month_close_service_report(_t(spark, location), closes, first_month)
+
+
 def open_ticket_aging(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """Unsolved tickets with their current status and age bucket."""
     return R.open_ticket_aging(_t(spark, location), evaluation_time(spark, as_of))
@@ -525,6 +544,13 @@ def incremental_ticket_metrics(spark: SparkSession, location: str, cutoff: str |
     return stored.select(*INCREMENTAL_COLUMNS)
 
 
+def ticket_metrics_partition_refresh(spark: SparkSession, location: str, cutoffs: Sequence[str] = MONTH_CLOSES,
+                                     as_of: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Bring the metrics stored by creation day up to each cutoff in turn; which partitions each run rewrote, and why."""
+    store = _store(spark, location, store_root)
+    return partitions.refresh_partitions(_t(spark, location), store, evaluation_time(spark, as_of), cutoffs).drop("run")
+
+
 def publish_metric_views(spark: SparkSession, location: str, mode: str = "multi",
                          as_of: str | None = None) -> DataFrame:
     """Register the seven metric views for one mode and evaluation time; report each view's rows."""

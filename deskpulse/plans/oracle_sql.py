@@ -585,6 +585,40 @@ JOIN versions v ON v.sla_policy_id = a.sla_policy_id AND v.metric = a.metric AND
                AND v.valid_from <= a.sla_applied_at AND (v.valid_to IS NULL OR a.sla_applied_at < v.valid_to)
 LEFT JOIN current_targets c ON c.sla_policy_id = a.sla_policy_id AND c.metric = a.metric AND c.priority = p.priority"""
 
+AGENT_OPEN_TICKET_LOAD_SQL = """
+WITH status AS (
+  SELECT ticket_id, updated, max(value) AS value FROM ticket_field_history WHERE field_name = 'status' GROUP BY ALL
+), assignee AS (
+  SELECT ticket_id, updated, max(value) AS value FROM ticket_field_history WHERE field_name = 'assignee_id' GROUP BY ALL
+), instants AS (
+  SELECT ticket_id, updated FROM status UNION SELECT ticket_id, updated FROM assignee
+), states AS (
+  SELECT i.ticket_id, i.updated AS since, s.value AS status, a.value AS assignee,
+         lead(i.updated) OVER (PARTITION BY i.ticket_id ORDER BY i.updated) AS until
+  FROM instants i
+  ASOF LEFT JOIN status s ON i.ticket_id = s.ticket_id AND i.updated >= s.updated
+  ASOF LEFT JOIN assignee a ON i.ticket_id = a.ticket_id AND i.updated >= a.updated
+), days AS (
+  SELECT CAST(d AS DATE) AS day, CAST(CAST(d AS DATE) AS TIMESTAMPTZ) AS midnight, CAST(CAST(d AS DATE) + 1 AS TIMESTAMPTZ) AS next_midnight
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-31', INTERVAL 1 DAY) g(d)
+), held AS (
+  SELECT TRY_CAST(assignee AS BIGINT) AS assignee_id, day, greatest(since, midnight) AS since,
+         CASE WHEN until < next_midnight THEN until ELSE next_midnight END AS until
+  FROM states JOIN days ON since < next_midnight AND (until IS NULL OR until > midnight)
+  WHERE status IN ('new', 'open', 'pending', 'hold') AND regexp_full_match(assignee, '-?[0-9]+')
+), counted AS (
+  SELECT h.assignee_id, h.day, h.since, count(*) AS tickets
+  FROM (SELECT DISTINCT assignee_id, day, since FROM held) h
+  JOIN held o ON o.assignee_id = h.assignee_id AND o.day = h.day AND o.since <= h.since AND o.until > h.since
+  GROUP BY ALL
+), peaks AS (
+  SELECT assignee_id, day, max(tickets) AS peak_tickets, arg_min(since, (-tickets, since)) AS peak_at FROM counted GROUP BY ALL
+), averages AS (
+  SELECT assignee_id, day, sum(epoch_us(until) - epoch_us(since)) / 86400000000.0 AS average_tickets FROM held GROUP BY ALL
+)
+SELECT assignee_id, day, peak_tickets, peak_at, average_tickets FROM peaks JOIN averages USING (assignee_id, day)
+"""
+
 ORACLES: dict[str, str] = {
     "reply_time_single": REPLY_TIME_SINGLE_SQL,
     "first_resolution_time_single": FIRST_RESOLUTION_TIME_SINGLE_SQL,
@@ -900,6 +934,7 @@ ORACLES.update({
     "top_agents_by_replies_monthly": TOP_AGENTS_BY_REPLIES_MONTHLY_SQL,
     "priority_escalations": PRIORITY_ESCALATIONS_SQL,
     "daily_status_backlog": DAILY_STATUS_BACKLOG_SQL,
+    "agent_open_ticket_load": AGENT_OPEN_TICKET_LOAD_SQL,
     "open_ticket_aging": OPEN_TICKET_AGING_SQL,
     "ticket_state_as_of": TICKET_STATE_AS_OF_SQL,
     "ticket_lifecycle_log": TICKET_LIFECYCLE_LOG_SQL,

@@ -20,14 +20,14 @@ def test_matches_sql_on_smallest_tables(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", ["wait_times_multi", "reply_time_single", "sla_pauses", "sla_horizon",
                                   "status_time_by_group", "agent_activity_sessions", "ticket_lifecycle_log",
-                                  "solve_reopen_cycles", "daily_status_backlog"])
+                                  "solve_reopen_cycles", "daily_status_backlog", "agent_open_ticket_load"])
 def test_matches_sql_on_larger_tables(spark, name):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, ORACLES[name])
 
 
 @pytest.mark.parametrize("name", ["reply_time_multi", "wait_times_single", "ticket_activity_metrics",
-                                  "comment_response_intervals", "history_quality_report"])
+                                  "comment_response_intervals", "history_quality_report", "agent_open_ticket_load"])
 def test_matches_sql_on_odd_tables(spark, name):
     folder = data_dir("odd")
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, ORACLES[name])
