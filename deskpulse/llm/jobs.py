@@ -7,11 +7,16 @@ document or page.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.materialize import materialize
 from deskpulse.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality, secrets, simhash, surrogates, toxicity, warc
 
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
@@ -59,8 +64,14 @@ def documents_without_personal_data(spark: SparkSession, location: str, key: byt
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Write all pages as WARC archives, read them back and list each page's record."""
-    records = warc.read_archives(warc.write_archives(read_table(spark, location, "pages")), with_payload=False)
+    """Write all pages as WARC archives, read them back and list each page's record.
+
+    Damaged stretches of the archives are logged as a warning with their number and size.
+    """
+    records = materialize(warc.read_archives(warc.write_archives(read_table(spark, location, "pages")), with_payload=False), "records")
+    gaps = records.where("problem is not null").agg(F.count(F.lit(1)).alias("number"), F.sum("length").alias("size")).first()
+    if gaps["number"]:
+        logger.warning("%d damaged stretches of %d bytes were set aside in the archives of %s", gaps["number"], gaps["size"], location)
     page = "cast(regexp_extract({}, 'urn:page:(-?[0-9]+)', 1) as bigint)"
     number = lambda column: F.expr(f"if({column} like '%urn:page:%', {page.format(column)}, null)")
     return (records.where("problem is null")

@@ -44,6 +44,14 @@ _SCHEMA = ("path string, offset long, length long, problem string, record_type s
            "payload_digest string, payload_bytes long, payload binary")
 
 
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location as Spark names it, and the path in it.
+
+    ``s3a`` and ``s3n`` are Hadoop's names for ``s3``.
+    """
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", location))
+
+
 def record_id(page_id: int | None) -> str:
     return f"<urn:page:{page_id}>" if page_id is not None else f"<{uuid.uuid4().urn}>"
 
@@ -72,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
     NULL payloads are empty.  Pages with a NULL id get a random record id and are
     only stored themselves where no equal page has an id.  Rows that repeat an id
     are records of their own.  Other columns are ignored.  A task that runs again
-    replaces its archives by equal ones.
+    writes archives under names of its own; those of the attempt that counts are returned.
     """
     folder = folder or f"{checkpoint_dir(pages.sparkSession).rstrip('/')}/deskpulse-warc-{uuid.uuid4().hex}"
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).cast("string").alias("url"),
@@ -84,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
               .select("id", "url", "payload", F.expr("if(id <=> stored, null, stored)").alias("refers_to")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         task, out, done = TaskContext.get(), None, []
 
@@ -95,8 +103,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_column: str =
         for batch in batches:
             for page, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None:
-                    done.append([f"pages-{task.partitionId():05d}-{len(done):03d}.warc.gz", 0])
-                    temporary = f"{root}/{done[-1][0]}.{task.taskAttemptId()}.part"
+                    done.append([f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{len(done):03d}.warc.gz", 0])
+                    temporary = f"{root}/{done[-1][0]}.part"
                     out = store.open_output_stream(temporary)
                 out.write(gzip.compress(format_record(page, url, payload, refers_to, date), mtime=0))
                 done[-1][1] += 1
@@ -202,7 +210,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            store, place = fs.FileSystem.from_uri(path)
+            store, place = file_system(path)
             with store.open_input_file(place) as file:
                 rows, held = [], 0
                 for row in salvage(file):

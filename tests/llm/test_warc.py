@@ -2,10 +2,13 @@
 
 import gzip
 import hashlib
+import logging
 
 import pyarrow as pa
+import pytest
 
-from deskpulse.llm.warc import format_record, read_archives, salvage, write_archives
+from deskpulse.llm import jobs, warc
+from deskpulse.llm.warc import file_system, format_record, read_archives, salvage, write_archives
 
 SCHEMA = "page_id long, url string, html string, payload string"
 
@@ -47,3 +50,32 @@ def test_damaged_archives():
     starts = [sum(map(len, parts[:i])) for i in range(len(parts) + 1)]
     assert [(r["offset"], r["length"]) for r in rows if "problem" in r] == [(starts[i], starts[i + 1] - starts[i]) for i in (2, 4, 6, 8)]
     assert sum(r["length"] for r in rows) == len(data)
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_spark_names_of_object_stores_are_understood(scheme, monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc.fs, "FileSystem", type("Stores", (), {"from_uri": staticmethod(asked.append)}))
+    file_system(f"{scheme}://bucket/s3a://x")
+    assert asked == ["s3://bucket/s3a://x"]
+
+
+def test_pages_in_damaged_archives_are_reported(spark, tmp_path, monkeypatch, caplog):
+    pages = [(i, "u", f"page {i} " * 200, "x") for i in range(4)] + [(9, None, None, "x"), (10, "u", "page 1 " * 200, "x")]
+    spark.createDataFrame(pages, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = {r["page_id"]: r for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert not caplog.records and len(rows) == len(pages)
+    for number, _, html, _ in pages:
+        payload, refers_to = (html or "").encode(), 10 if number == 1 else None
+        assert tuple(rows[number]) == (number, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if refers_to else "response", refers_to)
+
+    def write_and_damage(df):  # damaged on purpose, to see the gap reported
+        path = write_archives(df.coalesce(1)).first()["path"].removeprefix("file:")
+        with open(path, "r+b") as file:
+            file.write(b"damaged")
+        return spark.createDataFrame([(path,)], "path string")
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    with caplog.at_level(logging.WARNING):
+        assert jobs.archived_pages(spark, str(tmp_path)).count() == len(pages) - 1
+    assert "1 damaged stretches of" in caplog.text
