@@ -22,7 +22,7 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
@@ -150,7 +150,7 @@ def sla_pauses(t: HelpDeskTables, instances: DataFrame) -> DataFrame:
     return pause_sessions(t.history, wanted)
 
 
-def sla_total_paused(pauses: DataFrame, as_of: str) -> DataFrame:
+def sla_total_paused(pauses: DataFrame, as_of: str | Column) -> DataFrame:
     """Whole paused minutes (truncated) per ticket and metric; open sessions end at ``as_of``."""
     cutoff = F.to_timestamp(F.lit(as_of))
     end = F.least(F.coalesce(F.col("resume_time"), cutoff), cutoff)
@@ -311,7 +311,7 @@ def _no_pauses(t: HelpDeskTables) -> DataFrame:
     return t.spark.createDataFrame([], "ticket_id long, metric string, pause_time timestamp, resume_time timestamp")
 
 
-def deadline_inputs(t: HelpDeskTables, as_of: str, instances: DataFrame | None = None,
+def deadline_inputs(t: HelpDeskTables, as_of: str | Column, instances: DataFrame | None = None,
                     with_pauses: bool = True) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Instances, pause sessions, total paused minutes and horizons for the deadline steps.
 
@@ -330,7 +330,7 @@ def sla_balance(t: HelpDeskTables, as_of: str) -> DataFrame:
     return sla_time_left(t, inst, horizon, pauses)
 
 
-def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFrame | None = None,
+def sla_response_time_targets(t: HelpDeskTables, as_of: str | Column, instances: DataFrame | None = None,
                               with_pauses: bool = True) -> DataFrame:
     """The deadline of every SLA instance, in business or calendar time.
 
@@ -338,6 +338,12 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFram
     ``sla_metric_by_ticket``); ``with_pauses=False`` skips the pause walk
     when none of them belongs to a pausable metric.
     """
+    return deadlines(t, as_of, instances, with_pauses).drop("business_hours")
+
+
+def deadlines(t: HelpDeskTables, as_of: str | Column, instances: DataFrame | None = None,
+              with_pauses: bool = True) -> DataFrame:
+    """``sla_response_time_targets`` with ``business_hours``; ``as_of`` may be an expression of ``ticket_id``."""
     inst, pauses, paused, horizon = deadline_inputs(t, as_of, instances, with_pauses)
     breach = business_breach_times(active_pieces(t, inst, horizon, pauses))
     firsts = first_schedule(t.ticket_schedule).select("ticket_id", "schedule_id")
@@ -350,7 +356,7 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str, instances: DataFram
     breach_time = F.when(F.col("business_hours"), F.col("business_breach")).otherwise(calendar)
     return out.select("ticket_id", "metric", "instance_id", "sla_policy_id", "schedule_id",
                       F.col("sla_applied_at").alias("sla_start_time"), breach_time.alias("breach_time"),
-                      "target")
+                      "target", "business_hours")
 
 
 def sla_instance_outcomes(t: HelpDeskTables, as_of: str, targets: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timecalc import truncated_minutes_between
@@ -20,16 +20,20 @@ def sla_watchlist(t: HelpDeskTables, at: str) -> DataFrame:
     after its start.  ``minutes_left`` is negative once the deadline has passed.
     ``state`` is ``running``, ``overdue`` or ``no_deadline`` (such as a paused clock).
     """
-    known = t.known_at(at)
-    targets = sla.sla_response_time_targets(known, at)
+    now = F.to_timestamp(F.lit(at))
+    state = (F.when(F.col("breach_time").isNull(), "no_deadline").when(F.col("breach_time") < now, "overdue").otherwise("running"))
+    return running_clocks(t.known_at(at), at).select(
+        *sla.INSTANCE_KEY, "sla_start_time", "breach_time", truncated_minutes_between(now, "breach_time").alias("minutes_left"),
+        state.alias("state"))
+
+
+def running_clocks(known: HelpDeskTables, as_of: str | Column) -> DataFrame:
+    """Deadlines of the instances whose clock is not stopped by any event in ``known``, with the ticket's last ``status``."""
     status = (known.history.where("field_name = 'status'").groupBy("ticket_id")
               .agg(F.max(F.struct("updated", "value"))["value"].alias("status")))
-    replies = (known.comment_events.where("public").join(t.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+    replies = (known.comment_events.where("public").join(known.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
                .groupBy("ticket_id").agg(F.max("created").alias("replied")))
     ended = F.coalesce(F.col("status").isin(SOLVED, "closed"), F.lit(False))
     answered = ~F.col("metric").isin(*sla.PAUSABLE_METRICS) & F.coalesce(F.col("replied") >= F.col("sla_start_time"), F.lit(False))
-    now = F.to_timestamp(F.lit(at))
-    state = (F.when(F.col("breach_time").isNull(), "no_deadline").when(F.col("breach_time") < now, "overdue").otherwise("running"))
-    return (targets.join(status, "ticket_id", "left").join(replies, "ticket_id", "left").where(~ended & ~answered)
-            .select(*sla.INSTANCE_KEY, "sla_start_time", "breach_time", truncated_minutes_between(now, "breach_time").alias("minutes_left"),
-                    state.alias("state")))
+    return (sla.deadlines(known, as_of).join(status, "ticket_id", "left").join(replies, "ticket_id", "left")
+            .where(~ended & ~answered))

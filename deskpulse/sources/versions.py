@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
@@ -40,13 +40,19 @@ def ticket_versions(t: HelpDeskTables, cutoffs: Sequence[str], tables: Sequence[
     count = len(cutoffs)
     times = F.array(*[F.to_timestamp(F.lit(c)) for c in cutoffs])
     first_cutoff = F.size(F.filter(times, lambda c: c < F.col("_synced_at")))
-    key = {name: "id" if name == "ticket" else "ticket_id" for name in tables}
     rows = {name: t.raw(name).where(F.col("_synced_at") <= times[count - 1]).withColumn("__from", first_cutoff) for name in tables}
+    return number_versions(t, rows, count, None if after is None else F.unix_micros("_synced_at") > after)
 
+
+def number_versions(t: HelpDeskTables, rows: dict[str, DataFrame], count: int, new: Column | None = None) -> tuple[HelpDeskTables, DataFrame]:
+    """``ticket_versions`` for rows that name the first cutoff at which they count (``__from``, below ``count``).
+
+    Only rows that satisfy ``new`` make versions.
+    """
+    key = {name: "id" if name == "ticket" else "ticket_id" for name in rows}
     delivered = None
     for name, df in rows.items():
-        new = df if after is None else df.where(F.unix_micros("_synced_at") > after)
-        part = new.select(F.col(key[name]).alias("__ticket"), "__from").where("__ticket is not null")
+        part = (df if new is None else df.where(new)).select(F.col(key[name]).alias("__ticket"), "__from").where("__ticket is not null")
         delivered = part if delivered is None else delivered.unionByName(part)
     # At most one number per cutoff and ticket.
     numbers = materialize(delivered.groupBy("__ticket").agg(F.array_sort(F.collect_set("__from")).alias("__versions")), "ticket-versions")

@@ -18,9 +18,12 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from deskpulse.functions.materialize import materialize
 from deskpulse.operators.activity import ACTIVITY_COLUMNS, ticket_activity_metrics
+from deskpulse.operators.overdue_alerts import alert_timetable, alerts_until
 from deskpulse.operators.sla import sla_instance_outcomes
 from deskpulse.sources.incremental import merge_stream_batch
 from deskpulse.sources.schemas import SCHEMAS
@@ -210,3 +213,49 @@ def stream_sla_breach_alerts(spark: SparkSession, sources: dict[str, str], stati
         store.write(upsert_by_key(current, alerts, touched, ["ticket_id"]), name, watermark=batch_id, writer=stream_id)
 
     return _start(stream, apply, checkpoint, "sla_breach_alerts", available_now)
+
+
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream of the current time, one row a second."""
+    return spark.readStream.format("rate").load().select(F.col("timestamp").alias("at"))
+
+
+def stream_overdue_alerts(spark: SparkSession, sources: dict[str, str], static: HelpDeskTables, store: TableStore,
+                          checkpoint: str, first_check: str, clock: DataFrame | None = None, name: str = "overdue_alerts",
+                          available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Alerts for overdue SLA clocks that go on and off with the time, also for tickets without new rows.
+
+    ``sources`` maps ``sla_policy_event``, ``ticket_field_history``, ``ticket_comment``
+    and ``ticket_schedule`` to their stream folders; ``static`` supplies the other
+    tables.  ``clock`` is a stream of times (``at``; default: the current time).  New
+    rows revise the timetable of their tickets (``<name>__timetable``); each full hour that
+    the clock reaches moves the alerts whose time has come into the table ``name``.
+    """
+    tables = ["sla_policy_event", "ticket_field_history", "ticket_comment", "ticket_schedule"]
+    fixed = {x: static.raw(x) for x in ("ticket", "desk_user", "schedule", "time_zone", "daylight_time", "sla_policy_metric_history")}
+    job = _TicketRecompute(store, name, tables, fixed)
+    timetable = f"{name}__timetable"
+    hours = BatchLog(store, f"{name}__hours", T.StructType([T.StructField("at", T.TimestampType())]))
+    ticks = (clock if clock is not None else clock_ticks(spark)).select("at")
+    stream = _envelope(spark, {t: sources[t] for t in tables}, max_files_per_trigger).unionByName(ticks, allowMissingColumns=True)
+    latest = F.unix_micros(F.max(F.date_trunc("hour", "at"))).alias("hour")
+
+    def apply(batch: DataFrame, batch_id: int, stream_id: str) -> None:
+        before, reached = (df.agg(latest).first()["hour"] for df in (hours.read(), batch))
+        rows = batch.where("at is null")
+        revised = not rows.isEmpty()
+        if revised and not already_applied(store, timetable, batch_id, stream_id):
+            touched = materialize(job.log(rows, batch_id, stream_id), "touched-tickets")
+            current = store.read(timetable) if store.exists(timetable) else None
+            fresh = alert_timetable(job.tables_for(touched), first_check)
+            store.write(upsert_by_key(current, fresh, touched, ["ticket_id"]), timetable, watermark=batch_id, writer=stream_id)
+        later = reached is not None and (before is None or reached > before)
+        hour = reached if later else before
+        if (revised or later) and hour is not None and store.exists(timetable) and not already_applied(store, name, batch_id, stream_id):
+            due = alerts_until(store.read(timetable), F.timestamp_micros(F.lit(hour)))
+            store.write(due, name, watermark=batch_id, writer=stream_id)
+        if later:
+            # Noted last, so that a batch repeated after a stop still finds the hour new.
+            hours.append(batch.where("at is not null").select("at"), batch_id, stream_id)
+
+    return _start(stream, apply, checkpoint, "overdue_alerts", available_now)
