@@ -21,6 +21,7 @@ from deskpulse.operators import timelines as TL
 from deskpulse.operators import group_backlog, month_close, sla_ledger, workload
 from deskpulse.operators import sla_watchlist as watch
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
+from deskpulse.operators.volume_forecast import forecast_daily_volume
 from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, duration_views, ticket_metrics
 from deskpulse.session import WATCH_SETTING, evaluation_time, warehouse_root
 from deskpulse.sources import incremental as INC
@@ -396,6 +397,11 @@ def agent_open_ticket_load(spark: SparkSession, location: str, first_day: str =
     return workload.agent_open_ticket_load(_t(spark, location).history, first_day, last_day)
 
 
+def forecast_daily_ticket_volume(spark: SparkSession, location: str, weeks_ahead: int = 4) -> DataFrame:
+    """New tickets expected per group and day in the coming weeks, with the error of past forecasts."""
+    return forecast_daily_volume(_t(spark, location).ticket, weeks_ahead)
+
+
 #: First-of-month times at which the monthly runs read what had been delivered.
 MONTH_CLOSES = tuple(f"{2024 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(1, 16))
 
