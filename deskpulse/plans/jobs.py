@@ -21,6 +21,7 @@ from deskpulse.operators import timelines as TL
 from deskpulse.operators import group_backlog, month_close, sla_ledger, workload
 from deskpulse.operators import sla_watchlist as watch
 from deskpulse.operators.activity import ticket_activity_metrics as _activity
+from deskpulse.operators.breach_risk import first_reply_breach_risk
 from deskpulse.operators.volume_forecast import forecast_daily_volume
 from deskpulse.plans.ticket_metrics import DURATION_COLUMNS, duration_views, ticket_metrics
 from deskpulse.session import WATCH_SETTING, evaluation_time, warehouse_root
@@ -402,6 +403,11 @@ def forecast_daily_ticket_volume(spark: SparkSession, location: str, weeks_ahead
     return forecast_daily_volume(_t(spark, location).ticket, weeks_ahead)
 
 
+def predict_first_reply_breach(spark: SparkSession, location: str, as_of: str | None = None, days: int = 90) -> DataFrame:
+    """Risk that the first-reply clocks of the last ``days`` end in a breach, learnt from the outcomes before them."""
+    return first_reply_breach_risk(_t(spark, location), evaluation_time(spark, as_of), days)
+
+
 #: First-of-month times at which the monthly runs read what had been delivered.
 MONTH_CLOSES = tuple(f"{2024 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(1, 16))
 
