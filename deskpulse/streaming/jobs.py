@@ -137,7 +137,8 @@ class _TicketRecompute:
             log.append(rows, batch_id, stream)
             ids = rows.select("ticket_id")
             touched = ids if touched is None else touched.unionByName(ids)
-        return touched.distinct()
+        # Read from files where it is used, instead of from the batch's rows each time.
+        return materialize(touched.distinct(), "touched-tickets")
 
     def tables_for(self, touched: DataFrame) -> HelpDeskTables:
         frames = dict(self.static)
@@ -245,7 +246,7 @@ def stream_overdue_alerts(spark: SparkSession, sources: dict[str, str], static:
         rows = batch.where("at is null")
         revised = not rows.isEmpty()
         if revised and not already_applied(store, timetable, batch_id, stream_id):
-            touched = materialize(job.log(rows, batch_id, stream_id), "touched-tickets")
+            touched = job.log(rows, batch_id, stream_id)
             current = store.read(timetable) if store.exists(timetable) else None
             fresh = alert_timetable(job.tables_for(touched), first_check)
             store.write(upsert_by_key(current, fresh, touched, ["ticket_id"]), timetable, watermark=batch_id, writer=stream_id)
