@@ -38,6 +38,13 @@ def _new_watermark(batch: DataFrame, previous: int | None) -> int | None:
     return latest if previous is None else max(previous, latest)
 
 
+def _check_watermark(store: TableStore, name: str) -> None:
+    """Fail on a stored table that holds rows of unknown deliveries; an empty one needs no watermark."""
+    found = store.latest(name)
+    if found is not None and found[1] is None and not store.read(name).isEmpty():
+        raise ValueError(f"stored table {name} has no watermark; rebuild it before merging into it")
+
+
 def merge_changes(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
     """Merge newly delivered raw change rows into a clean change log.
 
@@ -77,9 +84,8 @@ def rebuild_clean_field_history(raw_history: DataFrame, store: TableStore,
 def merge_field_history_increments(t: HelpDeskTables, store: TableStore, name: str = "clean_field_history",
                                    cutoff: str | None = None) -> DataFrame:
     """One incremental run: merge rows delivered after the stored watermark, up to ``cutoff``."""
+    _check_watermark(store, name)
     found = store.latest(name)
-    if found is not None and found[1] is None:
-        raise ValueError(f"stored table {name} has no watermark; rebuild it before merging increments")
     current = store.read(name) if found else None
     watermark = found[1] if found else None
     delivered = _window(t.raw("ticket_field_history"), watermark, cutoff)
@@ -96,9 +102,8 @@ def merge_stream_batch(batch: DataFrame, batch_id: int, stream: str, store: Tabl
     the stream found when it took over the table.  Rows delivered up to that
     watermark are in the table already; later ones may come in any order.
     """
+    _check_watermark(store, name)
     found = store.latest(name)
-    if found is not None and found[1] is None:
-        raise ValueError(f"stored table {name} has no watermark; rebuild it before streaming into it")
     current, watermark = (store.read(name), found[1]) if found else (None, None)
     merged_before = watermark
     owner, *position = (store.writer(name) or "").split(".")

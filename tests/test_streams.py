@@ -63,6 +63,14 @@ def test_a_stopped_stream_continues_without_loss_or_repetition(spark, tmp_path):
     assert_clean_log(TableStore(spark, root))
 
 
+def test_a_stream_may_begin_with_an_empty_file(spark, tmp_path):
+    source, store = str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store"))
+    deliver(spark, source, until="2000-01-01 00:00:00")
+    deliver(spark, source)
+    run(stream_field_history_ingest(spark, source, store, str(tmp_path / "checkpoint")))
+    assert_clean_log(store)
+
+
 def test_a_new_stream_does_not_skip_batches_of_an_old_table(spark, tmp_path):
     source, store = str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store"))
     deliver(spark, source, until=CUTS[0])
