@@ -30,7 +30,7 @@ from deskpulse.functions.ordered import ordered_steps
 from deskpulse.functions.timecalc import (add_minutes, earlier_of_open, sunday_week_start,
                                           truncate_to_minute, truncated_minutes_between)
 from deskpulse.operators.business_time import dated_slots_for_weeks, weekly_capacity
-from deskpulse.operators.timelines import SOLVED, field_changes, first_schedule, priority_timeline
+from deskpulse.operators.timelines import SOLVED, field_changes, first_schedule
 from deskpulse.sources.tables import HelpDeskTables
 
 PAUSABLE_METRICS = ("agent_work_time", "requester_wait_time")
@@ -80,12 +80,20 @@ def sla_policy_target_timeline(policy_history: DataFrame) -> DataFrame:
 
 
 def instances_with_priority(t: HelpDeskTables) -> DataFrame:
-    """Applications with the priority in force at their start (``start <= applied < end``)."""
-    apps = sla_applications(t.sla_events)
-    prio = priority_timeline(t.history).withColumnRenamed("ticket_id", "__tid")
-    cond = ((F.col("ticket_id") == F.col("__tid")) & (F.col("start_time") <= F.col("sla_applied_at"))
-            & (F.col("end_time").isNull() | (F.col("sla_applied_at") < F.col("end_time"))))
-    return apps.join(prio, cond).drop("__tid", "start_time", "end_time")
+    """Applications with the priority in force at their start: that of the ticket's last change until then.
+
+    Starts and priority changes form one sequence per ticket, along which the priority is
+    carried forward, so no task pairs or holds all rows of a busy ticket.
+    """
+    starts = (sla_applications(t.sla_events).where("ticket_id is not null")
+              .withColumns({"at": F.col("sla_applied_at"), "is_start": F.lit(True)}))
+    changes = (field_changes(t.history, "priority").where("updated is not null")
+               .select("ticket_id", F.col("updated").alias("at"), F.lit(False).alias("is_start"), "value",
+                       F.struct("value").alias("change")))
+    linked = ordered_steps(starts.unionByName(changes, allowMissingColumns=True), ["ticket_id"], ["at", "is_start", "value"],
+                           filled={"in_force": "change"})
+    return (linked.where(F.col("is_start") & F.col("in_force").isNotNull())
+            .select("ticket_id", "metric", "instance_id", "sla_policy_id", "sla_applied_at", F.col("in_force.value").alias("priority")))
 
 
 def sla_metric_by_ticket(t: HelpDeskTables) -> DataFrame:

@@ -49,3 +49,13 @@ def test_ordered_steps_shuffle_the_rows_once(spark, name):
             spark.conf.set(key, value)
     shuffles = [line for line in lines if line.lstrip(" :+-|").startswith("Exchange ")]
     assert len(shuffles) <= MOST_SHUFFLES[name]
+
+
+def test_sla_starts_are_not_paired_with_priority_intervals(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        lines = _plan(jobs.sla_metric_by_ticket(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [line for line in lines if "Join" in line and "sla_applied_at" in line]
