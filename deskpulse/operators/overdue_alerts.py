@@ -55,7 +55,8 @@ def alert_timetable(t: HelpDeskTables, first_check: str) -> DataFrame:
         return F.timestamp_micros(F.lit(first) + check * HOUR)
 
     known, versions = number_versions(t, _known_rows(t, first), CHECKS)
-    clocks = running_clocks(known, time_of(F.pmod("ticket_id", F.lit(CHECKS)))).where("breach_time is not null")
+    last_looks = versions.select(F.col("version_id").alias("ticket_id"), time_of(F.col("until") - 1).alias("last_look"))
+    clocks = running_clocks(known, time_of(F.pmod("ticket_id", F.lit(CHECKS))), last_looks).where("breach_time is not null")
     clocks = clocks.withColumnRenamed("ticket_id", "version_id").join(versions, "version_id")
     # While agent work is paused, a calendar deadline moves on with the clock: it stays passed or stays ahead.
     moves = ~F.coalesce("business_hours", F.lit(False)) & (F.col("metric") == "agent_work_time") & F.col("status").isin("pending", "hold")

@@ -22,6 +22,8 @@ many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -350,8 +352,11 @@ def sla_response_time_targets(t: HelpDeskTables, as_of: str | Column, instances:
 
 
 def deadlines(t: HelpDeskTables, as_of: str | Column, instances: DataFrame | None = None,
-              with_pauses: bool = True) -> DataFrame:
-    """``sla_response_time_targets`` with ``business_hours``; ``as_of`` may be an expression of ``ticket_id``."""
+              with_pauses: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """``sla_response_time_targets`` with ``business_hours`` and the columns ``keep`` of ``instances``.
+
+    ``as_of`` may be an expression of ``ticket_id``.
+    """
     inst, pauses, paused, horizon = deadline_inputs(t, as_of, instances, with_pauses)
     breach = business_breach_times(active_pieces(t, inst, horizon, pauses))
     firsts = first_schedule(t.ticket_schedule).select("ticket_id", "schedule_id")
@@ -364,7 +369,7 @@ def deadlines(t: HelpDeskTables, as_of: str | Column, instances: DataFrame | Non
     breach_time = F.when(F.col("business_hours"), F.col("business_breach")).otherwise(calendar)
     return out.select("ticket_id", "metric", "instance_id", "sla_policy_id", "schedule_id",
                       F.col("sla_applied_at").alias("sla_start_time"), breach_time.alias("breach_time"),
-                      "target", "business_hours")
+                      "target", "business_hours", *keep)
 
 
 def sla_instance_outcomes(t: HelpDeskTables, as_of: str, targets: DataFrame | None = None) -> DataFrame:

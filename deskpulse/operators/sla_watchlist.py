@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.timecalc import truncated_minutes_between
+from deskpulse.functions.timecalc import add_minutes, truncate_to_minute, truncated_minutes_between
 from deskpulse.operators import sla
 from deskpulse.operators.timelines import SOLVED
 from deskpulse.sources.tables import HelpDeskTables
@@ -27,13 +27,23 @@ def sla_watchlist(t: HelpDeskTables, at: str) -> DataFrame:
         state.alias("state"))
 
 
-def running_clocks(known: HelpDeskTables, as_of: str | Column) -> DataFrame:
-    """Deadlines of the instances whose clock is not stopped by any event in ``known``, with the ticket's last ``status``."""
+def running_clocks(known: HelpDeskTables, as_of: str | Column, last_looks: DataFrame | None = None) -> DataFrame:
+    """Deadlines of the instances whose clock is not stopped by any event in ``known``, with the ticket's last ``status``.
+
+    Where ``last_looks`` gives a time (``last_look``) per ``ticket_id``, clocks are left out that
+    can't be overdue by then: no deadline comes before its target has passed in calendar time.
+    Deadlines are worked out for the remaining clocks only.
+    """
     status = (known.history.where("field_name = 'status'").groupBy("ticket_id")
               .agg(F.max(F.struct("updated", "value"))["value"].alias("status")))
     replies = (known.comment_events.where("public").join(known.staff_ids.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
                .groupBy("ticket_id").agg(F.max("created").alias("replied")))
     ended = F.coalesce(F.col("status").isin(SOLVED, "closed"), F.lit(False))
-    answered = ~F.col("metric").isin(*sla.PAUSABLE_METRICS) & F.coalesce(F.col("replied") >= F.col("sla_start_time"), F.lit(False))
-    return (sla.deadlines(known, as_of).join(status, "ticket_id", "left").join(replies, "ticket_id", "left")
-            .where(~ended & ~answered))
+    answered = ~F.col("metric").isin(*sla.PAUSABLE_METRICS) & F.coalesce(F.col("replied") >= F.col("sla_applied_at"), F.lit(False))
+    clocks = sla.sla_metric_by_ticket(known)
+    if last_looks is not None:
+        earliest = add_minutes(truncate_to_minute("sla_applied_at"), F.col("target"))
+        clocks = clocks.join(last_looks, "ticket_id").where(earliest < F.col("last_look")).drop("last_look")
+    running = (clocks.join(status, "ticket_id", "left").join(replies, "ticket_id", "left")
+               .where(~ended & ~answered).drop("replied"))
+    return sla.deadlines(known, as_of, running, keep=["status"])

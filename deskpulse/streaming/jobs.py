@@ -48,7 +48,12 @@ def _start(df: DataFrame, apply: Callable[[DataFrame, int, str], None], checkpoi
     stream: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, batch_id, stream.result())
+        # Kept while it is applied, as every use would read all source files again.
+        batch.persist()
+        try:
+            apply(batch, batch_id, stream.result())
+        finally:
+            batch.unpersist()
 
     writer = df.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

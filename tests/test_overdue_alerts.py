@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from deskpulse.operators.overdue_alerts import alert_timetable
-from deskpulse.operators.sla_watchlist import sla_watchlist
+from deskpulse.operators.sla_watchlist import running_clocks, sla_watchlist
 from deskpulse.sources.store import TableStore
 from deskpulse.sources.tables import EVENT_TIMES, load_tables
 from deskpulse.streaming.jobs import stream_overdue_alerts
@@ -33,6 +33,16 @@ def test_alerts_on_at_a_check_are_the_overdue_clocks(spark, folder, checks):
         assert all(overdue[k] == r.breach_time for k, r in on.items() if r.raised_at == at)
 
 
+def test_deadlines_are_worked_out_only_for_clocks_that_can_be_overdue(spark):
+    """A made-up ticket whose reply is due one hour after 09:30."""
+    t = build_tables(spark, tickets=[ticket(1, "2024-01-08 09:00")], history=[change(1, "priority", "2024-01-08 09:00", "high")],
+                     assignments=[assign(1, 1, "2024-01-08 09:00")], sla_events=[sla_event(1, "reply_time", "2024-01-08 09:30")],
+                     policies=[policy("first_reply_time", "high", 60)])
+    for last_look, due in ((utc("2024-01-08 10:30"), []), (utc("2024-01-08 10:31"), [utc("2024-01-08 10:30")])):
+        looks = spark.createDataFrame([(1, last_look)], "ticket_id long, last_look timestamp")
+        assert [r.breach_time for r in running_clocks(t, "2024-01-08 10:00:00", looks).collect()] == due
+
+
 def test_alerts_follow_the_clock_without_new_rows(spark, tmp_path):
     """Two made-up tickets due at 10:30; the first is solved at 13:15, the second answered at 10:00."""
     t = build_tables(
