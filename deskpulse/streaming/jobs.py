@@ -101,12 +101,17 @@ def stream_hourly_change_counts(spark: SparkSession, source: str, store: TableSt
         if already_applied(store, name, batch_id, stream_id):
             return
         log.append(batch, batch_id, stream_id)
-        windows = (batch.select(F.date_trunc("hour", "updated").alias("window_start"), "field_name").distinct())
-        everything = log.read().withColumn("window_start", F.date_trunc("hour", "updated"))
-        affected = everything.join(windows, ["window_start", "field_name"], "left_semi").drop("window_start")
-        current = store.read(name) if store.exists(name) else None
-        merged = upsert_by_key(current, _hourly_counts(affected), windows, ["window_start", "field_name"])
-        store.write(merged, name, watermark=batch_id, writer=stream_id)
+        # Only the hours from the earliest to the latest one delivered are counted again, so files
+        # of the log that hold other times are skipped.
+        hour = F.unix_micros(F.date_trunc("hour", "updated"))
+        span = batch.where("field_name is not null").agg(F.min(hour).alias("first"), F.max(hour).alias("last")).first()
+        first, last = (F.timestamp_micros(F.lit(span[x]).cast("long")) for x in ("first", "last"))
+        counts = _hourly_counts(log.read().where((F.col("updated") >= first) & (F.col("updated") < last + F.expr("interval 1 hour"))
+                                                 & F.col("field_name").isNotNull()))
+        if store.exists(name):
+            revised = F.coalesce(F.col("window_start").between(first, last), F.lit(False))
+            counts = store.read(name).where(~revised).unionByName(counts)
+        store.write(counts, name, watermark=batch_id, writer=stream_id)
 
     return _start(stream, apply, checkpoint, "hourly_change_counts", available_now)
 

@@ -9,6 +9,7 @@ from deskpulse.plans import jobs
 from deskpulse.plans.oracle_sql import ORACLES
 from deskpulse.sources.store import TableStore
 from deskpulse.sources.tables import load_tables
+from deskpulse.streaming import jobs as stream_jobs
 from deskpulse.streaming.jobs import stream_field_history_ingest, stream_hourly_change_counts
 
 CUTS = ("2024-05-01 00:00:00", "2024-09-01 00:00:00")
@@ -79,6 +80,18 @@ def test_a_new_stream_does_not_skip_batches_of_an_old_table(spark, tmp_path):
         run(stream_hourly_change_counts(spark, source, store, str(tmp_path / "second")))
 
 
+def test_hourly_counts_read_only_the_hours_that_a_batch_can_change(spark, tmp_path, monkeypatch):
+    source, store = str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store"))
+    counted, count = [], stream_jobs._hourly_counts
+    monkeypatch.setattr(stream_jobs, "_hourly_counts", lambda rows: counted.append(rows.count()) or count(rows))
+    for after, until in zip((None, *CUTS), (*CUTS, None)):
+        deliver(spark, source, after, until)
+    run(stream_hourly_change_counts(spark, source, store, str(tmp_path / "checkpoint")))
+    delivered = load_tables(spark, data_dir("sf0.001")).raw("ticket_field_history")
+    assert len(counted) == 3 and counted[-1] < delivered.count()
+    assert sorted(store.read("hourly_change_counts").collect()) == sorted(count(delivered).collect())
+
+
 def test_usable_and_quarantined_changes_make_up_the_clean_log(spark, tmp_path):
     folder, root = data_dir("odd"), str(tmp_path)
     failing = jobs.quarantine_history_rows(spark, folder, store_root=root).drop("reason")
