@@ -63,7 +63,8 @@ def refresh_partitions(t: HelpDeskTables, store: TableStore, as_of: str, cutoffs
     cutoffs = [c for c in cutoffs if after is None or micros(c) > after]
     if not cutoffs:
         return _log(store, name)
-    known, versions = ticket_versions(t, cutoffs, DELIVERED_TABLES, after if found and store.writer(f"{name}_log") == judged else None)
+    since = after if found and store.writer(f"{name}_log") == judged else None
+    known, versions = ticket_versions(t, cutoffs, DELIVERED_TABLES, since, described=True)
     days = known.ticket.select(F.col("id").alias("version_id"), utc_date("created_at").alias("created_day"))
     metrics = ticket_metrics(known, "multi", as_of).withColumnRenamed("ticket_id", "version_id")
     figures = materialize(metrics.join(days, "version_id").join(versions, "version_id")

@@ -27,7 +27,7 @@ def micros(utc_time: str) -> int:
 
 
 def ticket_versions(t: HelpDeskTables, cutoffs: Sequence[str], tables: Sequence[str],
-                    after: int | None = None) -> tuple[HelpDeskTables, DataFrame]:
+                    after: int | None = None, described: bool = False) -> tuple[HelpDeskTables, DataFrame]:
     """Tables in which each ticket version is a ticket, and the list of versions.
 
     ``cutoffs`` ascend.  Only ``tables`` are cut by delivery time; the others count
@@ -36,15 +36,19 @@ def ticket_versions(t: HelpDeskTables, cutoffs: Sequence[str], tables: Sequence[
     ``ticket_id``, ``version`` (number of its cutoff) and ``until`` (number of the
     first cutoff at which it is replaced).  Rows without a ticket or delivery time are
     left out.  A comment is taken to stay on its ticket.
+
+    With ``described``, versions from before the ticket's own row was delivered are left
+    out, for callers that need that row; a ticket's changes often arrive months before it.
     """
     count = len(cutoffs)
     times = F.array(*[F.to_timestamp(F.lit(c)) for c in cutoffs])
     first_cutoff = F.size(F.filter(times, lambda c: c < F.col("_synced_at")))
     rows = {name: t.raw(name).where(F.col("_synced_at") <= times[count - 1]).withColumn("__from", first_cutoff) for name in tables}
-    return number_versions(t, rows, count, None if after is None else F.unix_micros("_synced_at") > after)
+    return number_versions(t, rows, count, None if after is None else F.unix_micros("_synced_at") > after, described)
 
 
-def number_versions(t: HelpDeskTables, rows: dict[str, DataFrame], count: int, new: Column | None = None) -> tuple[HelpDeskTables, DataFrame]:
+def number_versions(t: HelpDeskTables, rows: dict[str, DataFrame], count: int, new: Column | None = None,
+                    described: bool = False) -> tuple[HelpDeskTables, DataFrame]:
     """``ticket_versions`` for rows that name the first cutoff at which they count (``__from``, below ``count``).
 
     Only rows that satisfy ``new`` make versions.
@@ -55,7 +59,11 @@ def number_versions(t: HelpDeskTables, rows: dict[str, DataFrame], count: int, n
         part = (df if new is None else df.where(new)).select(F.col(key[name]).alias("__ticket"), "__from").where("__ticket is not null")
         delivered = part if delivered is None else delivered.unionByName(part)
     # At most one number per cutoff and ticket.
-    numbers = materialize(delivered.groupBy("__ticket").agg(F.array_sort(F.collect_set("__from")).alias("__versions")), "ticket-versions")
+    numbers = delivered.groupBy("__ticket").agg(F.array_sort(F.collect_set("__from")).alias("__versions"))
+    if described:
+        arrivals = rows["ticket"].groupBy(F.col("id").alias("__ticket")).agg(F.min("__from").alias("__arrival"))
+        numbers = numbers.join(arrivals, "__ticket").select("__ticket", F.filter("__versions", lambda v: v >= F.col("__arrival")).alias("__versions"))
+    numbers = materialize(numbers, "ticket-versions")
 
     frames = {name: t.raw(name) for name in TABLE_NAMES if name not in rows}
     for name, df in rows.items():

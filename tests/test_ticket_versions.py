@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from builders import assign, build_tables, status, ticket
 from compare import data_dir
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from deskpulse.sources import partitions
 from deskpulse.sources.schemas import TABLE_NAMES
 from deskpulse.sources.store import TableStore
 from deskpulse.sources.tables import HelpDeskTables, load_tables
+from deskpulse.sources.versions import ticket_versions
 
 AS_OF = "2025-03-01 00:00:00"
 CUTOFFS = ("2024-04-01 00:00:00", "2024-05-01 00:00:00", "2025-04-01 00:00:00")
@@ -95,3 +97,20 @@ def test_a_stopped_refresh_continues_and_rewrites_only_changed_days(spark, tmp_p
     assert sorted(log) == sorted(expected)
     stored = partitions.read_partitions(TableStore(spark, root), "ticket_metrics_by_day").collect()
     assert len(stored) == len(before) and {r.ticket_id: (r.created_day, tuple(r)[1:]) for r in stored} == before
+
+
+def test_described_versions_begin_with_the_delivery_of_the_ticket(spark):
+    built = build_tables(spark, [ticket(7, "2024-01-08 09:00")],
+                         [status(7, f"2024-0{m}-10 09:00", value) for m, value in ((1, "new"), (2, "open"), (3, "solved"), (4, "closed"))],
+                         assignments=[assign(7, 1, "2024-01-08 09:00")])
+    frames = {n: built.raw(n) for n in TABLE_NAMES}
+    frames["ticket_field_history"] = frames["ticket_field_history"].withColumn("_synced_at", F.col("updated"))
+    frames["ticket_schedule"] = frames["ticket_schedule"].withColumn("_synced_at", F.col("created_at"))
+    frames["ticket"] = frames["ticket"].withColumn("_synced_at", F.lit("2024-03-05 00:00:00").cast("timestamp"))
+    t = HelpDeskTables.from_frames(spark, frames)
+    cutoffs = [f"2024-0{m}-01 00:00:00" for m in (2, 3, 4, 5)]
+    for described, expected in ((False, [0, 1, 2, 3]), (True, [2, 3])):
+        known, versions = ticket_versions(t, cutoffs, partitions.DELIVERED_TABLES, described=described)
+        assert sorted(r.version for r in versions.collect()) == expected
+        # Each version still holds every change delivered by then.
+        assert known.raw("ticket_field_history").count() == sum(v + 1 for v in expected)
