@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from deskpulse.functions.memory import releasing
+
 #: Pieces that the common byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory, in bytes, for the ids of words that a task has met.
@@ -34,7 +36,7 @@ REMEMBERED_BYTES = 64 << 20
 #: About what a remembered word takes beside its characters and ids.
 _ENTRY_BYTES = 200
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARACTERS = 2 << 20
+GROUP_CHARACTERS = 1 << 19
 #: Rows in each batch of decoded texts.
 BATCH_ROWS = 500
 #: Bytes of the longest pieces that are encoded together, two less than the width of their trees.
@@ -275,6 +277,7 @@ def encode_texts(docs: DataFrame, table: bytes, text_column: str = "text", ids_c
     docs = docs.drop(*[name for name, _ in new])
     place = docs.columns.index(text_column)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(_vocabulary(table), pattern)
         for whole in batches:
@@ -297,6 +300,7 @@ def decode_ids(docs: DataFrame, table: bytes, ids_column: str = "token_ids", byt
     docs = docs.drop(bytes_column)
     place = docs.columns.index(ids_column)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(table)
         for whole in batches:

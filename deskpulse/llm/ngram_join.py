@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.materialize import materialize
+from deskpulse.functions.memory import releasing
 from deskpulse.llm.bitmap import BITMAP_BITS, bitmap_of, in_bitmap
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.shingles import mix, shingle_sets
@@ -51,6 +52,7 @@ RANGES = 64
 SPREAD = 64
 
 
+@releasing
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column(0)))
@@ -90,6 +92,7 @@ def _identity(shingles: np.ndarray) -> tuple[np.int64, np.int64]:
 
 
 def _profiles(repeated: np.ndarray):
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -107,6 +110,7 @@ def _profiles(repeated: np.ndarray):
 
 
 def _fragments(repeated: np.ndarray, wanted: np.ndarray):
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.nan_to_num(batch.column(0).to_numpy(zero_copy_only=False)).astype(np.int64)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.memory import releasing
 from deskpulse.llm.linear import fit_logistic, predict
 
 #: Labelled texts used for training, at most.
@@ -41,6 +42,8 @@ FULL_SHARE = 0.01
 THRESHOLDS = (0.2, 0.8)
 #: Words whose features a worker remembers.
 REMEMBERED = 200_000
+#: Texts whose words or features a worker holds at once.
+ROWS_TOGETHER = 500
 
 _WORD = re.compile(r"\w+")
 
@@ -114,12 +117,14 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(np.clip(scores[best:best + 2].mean(), *THRESHOLDS))
 
 
+@releasing
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter(), Counter()
-    for batch in batches:
-        for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-            words = set(_WORD.findall((text or "").lower()))
-            counts[label].update({w[:n] for w in words for n in BEGINNINGS if n <= len(w)})
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS_TOGETHER):
+            for text, label in zip(*(c.to_pylist() for c in whole.slice(at, ROWS_TOGETHER).columns)):
+                words = set(_WORD.findall((text or "").lower()))
+                counts[label].update({w[:n] for w in words for n in BEGINNINGS if n <= len(w)})
     for label, found in enumerate(counts):
         yield pa.RecordBatch.from_pydict({"feature": list(found), "label": [label] * len(found), "texts": list(found.values())},
                                          pa.schema({"feature": pa.string(), "label": pa.int32(), "texts": pa.int64()}))
@@ -149,6 +154,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
                 .orderBy(apart.desc(), "feature").limit(FEATURES).collect()]
     categories = [*category_words, label_column]
 
+    @releasing
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordFeatures(features)
         for batch in batches:
@@ -174,11 +180,15 @@ def score_texts(docs: DataFrame, model: ToxicityChain | None, text_column: str =
         return docs.withColumn(verdict, F.lit(False))
 
     @F.pandas_udf("array<double>")
+    @releasing
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = _WordFeatures(model.features)
         for texts in parts:
-            x = np.array([known.vector(t) for t in texts], np.float32).reshape(len(texts), len(model.features))
-            yield pd.Series(list(model.probabilities(x).astype(np.float64)))
+            found = []
+            for at in range(0, len(texts), ROWS_TOGETHER):
+                x = np.array([known.vector(t) for t in texts[at:at + ROWS_TOGETHER]], np.float32).reshape(-1, len(model.features))
+                found += list(model.probabilities(x).astype(np.float64))
+            yield pd.Series(found, dtype=object)
 
     scores: Column = F.col("__scores")
     scored = docs.withColumn("__scores", score(F.col(text_column).cast("string")))
